@@ -212,7 +212,10 @@ def describe_categorical(tables: dict[str, tuple[DataFrame, list[str]]]) -> Data
     ``top`` is the most frequent non-null value, ties going to the smallest in binary order.
     """
     freq = value_frequencies(tables)
-    present = freq.select("table_name", "column_name").distinct()
+    spark = freq.sparkSession
+    present = spark.createDataFrame(
+        [(name, c) for name, (_, cols) in tables.items() for c in cols], "table_name string, column_name string"
+    )
     stats = (
         freq.where(F.col("value").isNotNull())
         .groupBy("table_name", "column_name")

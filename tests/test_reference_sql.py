@@ -1,0 +1,26 @@
+"""Every job that has reference SQL returns the same rows as DuckDB running that SQL."""
+
+import importlib
+
+import pytest
+
+from compare import assert_same_rows, duckdb_rows
+from panelprep.plans.sql import reference_names
+
+MODULES = [importlib.import_module(f"panelprep.plans.{m}") for m in ("checks", "gaps", "explore", "prepare", "history")]
+
+
+def job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_names())
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_matches_reference_sql(spark, request, which, name):
+    base_dir = request.getfixturevalue(which)
+    df = job(name)(spark, base_dir)
+    ref_cols, ref_rows = duckdb_rows(base_dir, name)
+    assert_same_rows(df.columns, df.collect(), ref_cols, ref_rows)
