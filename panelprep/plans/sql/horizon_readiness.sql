@@ -1,7 +1,7 @@
 -- Per horizon store: rows, span, unknown open days, history days and attribute presence.
 WITH h AS (
   SELECT store_id, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date,
-         CAST(count_if(open IS NULL) AS BIGINT) AS null_open
+         CAST(count(*) FILTER (WHERE open IS NULL) AS BIGINT) AS null_open
   FROM horizon_days WHERE store_id IS NOT NULL GROUP BY store_id
 ), hist AS (
   SELECT store_id, count(DISTINCT date) AS history_days FROM store_days GROUP BY store_id

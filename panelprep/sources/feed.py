@@ -40,7 +40,7 @@ REASONS = ["field_count", "missing_key", "bad_date", "bad_number"]
 ACCEPTED_COLUMNS = ["file_name", "line_no", *FEED_COLUMNS, "received_at"]
 REJECT_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
-_BOM = "﻿"
+_BOM = "\ufeff"  # byte-order mark some senders put before the header
 
 
 def _split_fields(text: Column) -> Column:
@@ -93,9 +93,9 @@ def bind_and_validate(data: DataFrame) -> DataFrame:
     r = {n: F.col(f"_raw_{n}") for n in FEED_COLUMNS}
 
     parsed_date = F.when(
-        r["date"].rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(r["date"], F.lit("yyyy-MM-dd")).cast("date")
+        r["date"].rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_timestamp(r["date"], F.lit("yyyy-MM-dd")).cast("date")
     )
-    counts = {n: F.when(r[n].rlike(r"^[0-9]+$"), r[n].try_cast("bigint")) for n in _COUNTS}
+    counts = {n: F.when(r[n].rlike(r"^[0-9]+\z"), r[n].try_cast("bigint")) for n in _COUNTS}
     flags = {n: F.when(r[n].isin(_FLAG_VALUES), r[n].cast("double").cast("int")) for n in _FLAGS}
 
     bad_number = F.lit(False)

@@ -12,8 +12,9 @@ MODULES = [importlib.import_module(f"panelprep.plans.{m}") for m in ("checks", "
 
 def job(name):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if fn is not None and fn.__module__ == m.__name__:
+            return fn
     raise LookupError(name)
 
 
