@@ -1,14 +1,17 @@
 """Where jobs keep tables, exports and streaming checkpoints.
 
 Jobs that must survive a lost executor or a restart write their results and checkpoints to the
-shared folder the cluster names in ``spark.checkpoint.dir``. That folder is read from the session;
-the library never invents one, so a cluster without it fails loudly instead of writing to a
+shared folder the cluster names in ``spark.checkpoint.dir``. That folder is read from the session.
+Only a local session (``local[...]`` master, one machine) without the setting gets a fresh scratch
+folder of its own; on a cluster a missing setting fails loudly instead of writing to a
 machine-local disk.
 """
 
 from __future__ import annotations
 
+import os
 import posixpath
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
     found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelprep-", dir=os.environ.get("TMPDIR")))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a shared folder (for example on the "
