@@ -54,12 +54,12 @@ def load_feed(lines: DataFrame, path: str) -> dict[str, DataFrame]:
 
 def load_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed history rows of the accepted delivery lines (the rejects are quarantined)."""
-    return load_feed(feed_lines(spark, base_dir), shared_path(spark, "tables", "feed_load"))["accepted"]
+    return load_feed(feed_lines(spark, base_dir), shared_path(spark, "tables", "sales_feed"))["accepted"]
 
 
 def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantine of the feed load: each rejected line with the first reason it fails."""
-    return load_feed(feed_lines(spark, base_dir), shared_path(spark, "tables", "feed_load"))["rejected"]
+    return load_feed(feed_lines(spark, base_dir), shared_path(spark, "tables", "feed_quarantine"))["rejected"]
 
 
 def merge_feed(history: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -77,6 +77,6 @@ def merge_feed(history: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def upsert_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the validated feed deliveries into the history table, newest version winning."""
-    loaded = load_feed(feed_lines(spark, base_dir), shared_path(spark, "tables", "feed_load"))
+    loaded = load_feed(feed_lines(spark, base_dir), shared_path(spark, "tables", "feed_for_upsert"))
     merged = merge_feed(store_days(spark, base_dir), loaded["accepted"])
     return write_keyed(merged, shared_path(spark, "tables", "history_upserted"), [KEY, DATE])

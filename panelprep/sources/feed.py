@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from panelprep.functions.columns import NULL_TOKENS
 
@@ -40,6 +41,34 @@ REASONS = ["field_count", "missing_key", "bad_date", "bad_number"]
 ACCEPTED_COLUMNS = ["file_name", "line_no", *FEED_COLUMNS, "received_at"]
 REJECT_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
+# Typed rows of accepted lines.
+ACCEPTED_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("store_id", StringType()),
+        StructField("date", DateType()),
+        StructField("sales", LongType()),
+        StructField("customers", LongType()),
+        StructField("open", IntegerType()),
+        StructField("promo", IntegerType()),
+        StructField("state_holiday", StringType()),
+        StructField("school_holiday", IntegerType()),
+        StructField("received_at", TimestampType()),
+    ]
+)
+
+# Quarantined lines with the first reason they fail.
+REJECT_SCHEMA = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("line", StringType()),
+        StructField("reason", StringType()),
+    ]
+)
+
 _BOM = "\ufeff"  # byte-order mark some senders put before the header
 
 

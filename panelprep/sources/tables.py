@@ -7,6 +7,7 @@ or reordered columns still feeds the jobs correctly.
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,3 +102,18 @@ def load_typed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def load_panel(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The three panel tables keyed by name, typed."""
     return {name: load_typed(spark, base_dir, name) for name in ("store_days", "horizon_days", "store_meta")}
+
+
+def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """One of the panel tables as a file stream with its declared schema.
+
+    A table stored as a folder of Parquet files streams the files as they appear. A table stored
+    as one local file is streamed from its folder, filtered to that file name.
+    """
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
