@@ -7,7 +7,13 @@ import pytest
 from compare import assert_same_rows, duckdb_rows
 from panelprep.plans.sql import reference_names
 
-MODULES = [importlib.import_module(f"panelprep.plans.{m}") for m in ("checks", "gaps", "explore", "prepare", "history")]
+MODULES = [
+    importlib.import_module(f"panelprep.{m}")
+    for m in (
+        "plans.checks", "plans.gaps", "plans.explore", "plans.prepare", "plans.history",
+        "streaming.daily_totals", "streaming.latest_history", "streaming.feed_load",
+    )
+]
 
 
 def job(name):
