@@ -231,32 +231,51 @@ def approx_quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75), ac
     return stats.select(F.inline(F.array(*rows)))
 
 
+def pair_values(df: DataFrame, cols: list[str], by: list[str] | None = None, pairs=None) -> DataFrame:
+    """One row per input row and pair of columns: ``(by..., col_a, col_b, x, y)``.
+
+    The long form keeps the correlation aggregate to three stable moments per group whatever the
+    number of pairs, so it stays inside whole-stage code generation (a wide aggregate of all pairs
+    at once exceeds Spark's field limit for generated code).
+    """
+    by = by or []
+    values = {c: _value(df, c).cast("double") for c in cols}
+    pairs = pairs or [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
+                values[cols[i]].alias("x"), values[cols[j]].alias("y"),
+            )
+            for i, j in pairs
+        ]
+    )
+    return df.select(*by, F.inline(entries))
+
+
 def corr_matrix(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """``([by...], col_a, col_b, corr)`` for every ordered pair of ``cols``.
 
     Each pair uses its own rows where both are non-null; a constant input or fewer than two rows
-    gives NULL. One aggregate computes the upper triangle (per group of ``by``) and the result is
-    mirrored, so the matrix is symmetric by construction.
+    gives NULL. The upper triangle is aggregated per (group, pair) and then mirrored, so the
+    matrix is symmetric by construction.
     """
     by = by or []
-    values = {c: _value(df, c).cast("double") for c in cols}
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs = [pearson(values[cols[i]], values[cols[j]]).alias(f"r{i}_{j}") for i, j in pairs]
     rows = df
     if by:
         cond = F.lit(True)
         for b in by:
             cond = cond & F.col(b).isNotNull()
         rows = df.where(cond)
-    stats = rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(
-                F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{lo}_{hi}").alias("corr"))
-            )
-    return stats.select(*by, F.inline(F.array(*entries)))
+    upper = pair_values(rows, cols, by).groupBy(*by, "col_a", "col_b").agg(pearson("x", "y").alias("corr"))
+    both = F.array(
+        F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")),
+        F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b")),
+    )
+    mirrored = upper.select(
+        *by, "corr", F.explode(F.when(F.col("col_a") == F.col("col_b"), F.slice(both, 1, 1)).otherwise(both)).alias("p")
+    )
+    return mirrored.select(*by, F.col("p.a").alias("col_a"), F.col("p.b").alias("col_b"), "corr")
 
 
 def corr_with_target(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
