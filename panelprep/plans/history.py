@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelprep.operators.versions import upsert_versions
 from panelprep.plans.common import DATE, KEY, feed_lines, latest_store_days, store_days
-from panelprep.session import shared_path
+from panelprep.session import job_path
 from panelprep.sources.feed import ACCEPTED_COLUMNS, FEED_COLUMNS, REJECT_COLUMNS, parse_feed
 
 TIE_ORDER = ["sales", "customers", "open", "promo", "state_holiday", "school_holiday"]
@@ -31,7 +31,7 @@ def write_keyed(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
 def latest_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per store and day, the latest load winning, with the number of versions seen."""
     latest = latest_store_days(store_days(spark, base_dir))
-    return write_keyed(latest, shared_path(spark, "tables", "latest_history"), [KEY, DATE])
+    return write_keyed(latest, job_path(spark, "tables", "latest_history", base_dir), [KEY, DATE])
 
 
 def load_feed(lines: DataFrame, path: str) -> dict[str, DataFrame]:
@@ -54,12 +54,12 @@ def load_feed(lines: DataFrame, path: str) -> dict[str, DataFrame]:
 
 def load_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed history rows of the accepted delivery lines (the rejects are quarantined)."""
-    return load_feed(feed_lines(spark, base_dir), shared_path(spark, "tables", "sales_feed"))["accepted"]
+    return load_feed(feed_lines(spark, base_dir), job_path(spark, "tables", "sales_feed", base_dir))["accepted"]
 
 
 def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quarantine of the feed load: each rejected line with the first reason it fails."""
-    return load_feed(feed_lines(spark, base_dir), shared_path(spark, "tables", "feed_quarantine"))["rejected"]
+    return load_feed(feed_lines(spark, base_dir), job_path(spark, "tables", "feed_quarantine", base_dir))["rejected"]
 
 
 def merge_feed(history: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -77,6 +77,6 @@ def merge_feed(history: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def upsert_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the validated feed deliveries into the history table, newest version winning."""
-    loaded = load_feed(feed_lines(spark, base_dir), shared_path(spark, "tables", "feed_for_upsert"))
+    loaded = load_feed(feed_lines(spark, base_dir), job_path(spark, "tables", "feed_for_upsert", base_dir))
     merged = merge_feed(store_days(spark, base_dir), loaded["accepted"])
-    return write_keyed(merged, shared_path(spark, "tables", "history_upserted"), [KEY, DATE])
+    return write_keyed(merged, job_path(spark, "tables", "history_upserted", base_dir), [KEY, DATE])

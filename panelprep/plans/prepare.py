@@ -27,7 +27,7 @@ from panelprep.plans.common import (
     store_days,
     store_meta,
 )
-from panelprep.session import shared_path
+from panelprep.session import job_path
 from panelprep.sources.csv import read_written_csv, write_csv
 
 
@@ -110,7 +110,7 @@ def export_sales_meta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the history with store attributes as CSV and return what was written."""
     history, meta = store_days(spark, base_dir), store_meta(spark, base_dir)
     out = enrich(history, filled_meta(meta), KEY, STORE_ATTRIBUTES)
-    path = shared_path(spark, "exports", "sales-meta")
+    path = job_path(spark, "exports", "sales-meta", base_dir)
     write_csv(out, path)
     return read_written_csv(spark, path, out.schema)
 
@@ -119,7 +119,7 @@ def export_future_meta(spark: SparkSession, base_dir: str, fill_stores: list[str
     """Write the filled horizon with store attributes as CSV and return what was written."""
     horizon, meta = horizon_days(spark, base_dir), store_meta(spark, base_dir)
     out = enrich(filled_horizon(horizon, fill_stores), filled_meta(meta), KEY, STORE_ATTRIBUTES)
-    path = shared_path(spark, "exports", "future-meta")
+    path = job_path(spark, "exports", "future-meta", base_dir)
     write_csv(out, path)
     return read_written_csv(spark, path, out.schema)
 

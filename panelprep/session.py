@@ -9,6 +9,7 @@ machine-local disk.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 import tempfile
@@ -36,3 +37,21 @@ def shared_dir(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``shared_path(spark, "tables", "latest_history")``."""
     return posixpath.join(shared_dir(spark), *parts)
+
+
+def job_path(spark: SparkSession, area: str, job: str, source: str) -> str:
+    """Output folder of a job, one per job and input folder (``area`` is tables, exports, ...).
+
+    Rerunning a job over the same input rewrites the same folder; jobs over other inputs in the
+    same session keep theirs.
+    """
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return shared_path(spark, area, f"{job}-{digest}")
+
+
+def stream_root(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of a streaming job's checkpoint and tables, one per job and source.
+
+    A restart over the same source resumes from the same checkpoint; another source gets its own.
+    """
+    return job_path(spark, "streams", job, source)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from panelprep.session import shared_path
+from panelprep.session import stream_root
 from panelprep.sources.tables import STORE_DAYS_SCHEMA, read_stream
 from panelprep.streaming.sinks import keyed_upsert_writer, latest_per_key, read_batches, run_available
 
@@ -42,6 +42,7 @@ def read_daily_totals(spark: SparkSession, table: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the history as a stream, keep running totals per date, return the totals table."""
     rows = read_stream(spark, base_dir, "store_days")
-    table = shared_path(spark, "streams", "daily_totals", "table")
-    run_daily_totals(rows, table, shared_path(spark, "streams", "daily_totals", "checkpoint"))
+    root = stream_root(spark, "daily_totals", base_dir)
+    table = f"{root}/table"
+    run_daily_totals(rows, table, f"{root}/checkpoint")
     return read_daily_totals(spark, table)

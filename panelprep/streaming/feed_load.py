@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from panelprep.session import shared_path
+from panelprep.session import stream_root
 from panelprep.sources.feed import (
     ACCEPTED_COLUMNS,
     ACCEPTED_SCHEMA,
@@ -95,6 +95,6 @@ def read_rejected(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 def stream_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the delivery lines as a stream, load them and return the accepted rows."""
-    tables = FeedTables(shared_path(spark, "streams", "feed_load"))
+    tables = FeedTables(stream_root(spark, "feed_load", base_dir))
     run_feed_load(read_stream(spark, base_dir, "feed_lines"), tables)
     return read_accepted(spark, tables)

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from panelprep.functions.columns import latest_first
 from panelprep.plans.common import DATE, KEY, VERSION_ORDER
-from panelprep.session import shared_path
+from panelprep.session import stream_root
 from panelprep.sources.tables import STORE_DAYS_SCHEMA, read_stream
 from panelprep.streaming.sinks import keyed_upsert_writer, latest_per_key, read_batches, run_available
 
@@ -46,6 +46,7 @@ def read_latest_history(spark: SparkSession, table: str) -> DataFrame:
 def stream_latest_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the history as a stream and keep the latest version of each store and day."""
     rows = read_stream(spark, base_dir, "store_days")
-    table = shared_path(spark, "streams", "latest_history", "table")
-    run_latest_history(rows, table, shared_path(spark, "streams", "latest_history", "checkpoint"))
+    root = stream_root(spark, "latest_history", base_dir)
+    table = f"{root}/table"
+    run_latest_history(rows, table, f"{root}/checkpoint")
     return read_latest_history(spark, table)
