@@ -1,19 +1,20 @@
 """Versioned rows: keep the latest version per key, merge newer versions in.
 
-The latest version is the first row of each key ordered by the version columns, greatest first
-and NULL lowest: a ``row_number`` window partitioned by the key. The key includes the day, so even
-a store re-sent into a third of all rows spreads over as many groups as it has days, and each group
-(one store-day's versions) is streamed through the sort, never collected into memory. A
-``max`` over a struct of the version columns gives the same row, but Spark can only run it as a
-sort-based aggregate (variable-width buffer), which measured twice as slow.
+The latest version is the maximum of a struct of the version columns, compared field by field
+with NULL lowest. That is an ordinary ``max`` aggregate: partial maxima are taken on the map side,
+so a key re-sent thousands of times (one hot store may hold a third of all rows) shuffles one
+row per task, and no group is ever collected into memory. Spark runs it as a sort-based aggregate
+(the struct buffer is variable-width), which spills. A ``row_number`` window measured faster on
+small groups, but its version count needs each key's whole group in one task, which a hot key
+would turn into one huge task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+from panelprep.functions.columns import latest_first
 
 
 def latest_version(
@@ -24,16 +25,17 @@ def latest_version(
 ) -> DataFrame:
     """One row per distinct key: the row greatest by ``order`` (NULL lowest), columns unchanged.
 
-    ``order`` lists the version columns, most significant first; ties on all of them are broken by
-    the remaining columns, so exact repeats collapse to one and the choice is deterministic. With
-    ``count_name`` the number of input rows per key is added.
+    ``order`` lists the version columns, most significant first; rows tied on all of them are
+    identical in those columns, so exact repeats collapse to one. With ``count_name`` the number
+    of input rows per key is added.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    w = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in order + rest])
-    ranked = df.withColumn("_rn", F.row_number().over(w))
-    if count_name:
-        ranked = ranked.withColumn(count_name, F.count(F.lit(1)).over(w.rowsBetween(*_ALL)))
-    return ranked.where(F.col("_rn") == 1).drop("_rn")
+    ordered = order + rest
+    best = F.max(latest_first(ordered)).alias("_best")
+    aggs = [best] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
+    grouped = df.groupBy(*keys).agg(*aggs)
+    cols = [F.col(k) if k in keys else F.col(f"_best.{k}").alias(k) for k in df.columns]
+    return grouped.select(*cols, *([F.col(count_name)] if count_name else []))
 
 
 def upsert_versions(
@@ -49,10 +51,9 @@ def upsert_versions(
     """Merge ``incoming`` rows into ``current``: per key the newest version wins.
 
     Both inputs carry the same columns, including ``version_col``; ``current`` may also carry
-    ``source_col`` from an earlier merge. Ties on the version time go to the incoming row, then to
-    the greatest by ``tie_order`` (NULL lowest). The result is the greatest version over the
-    union, so it does not depend on the order of rows or batches, and merging the same incoming
-    rows again changes nothing.
+    ``source_col`` from an earlier merge. Ties on the version time go to the incoming row, then to the greatest by ``tie_order`` (NULL lowest). The result is a
+    maximum over the union, so it does not depend on the order of rows or batches, and merging
+    the same incoming rows again changes nothing.
     """
     cols = [c for c in incoming.columns if c != source_col]
     rank = "_incoming"
@@ -62,6 +63,10 @@ def upsert_versions(
     else:
         current_rank = F.lit(0)
     both = current.select(*cols, current_rank.alias(rank)).unionByName(incoming.select(*cols, F.lit(1).alias(rank)))
-    kept = latest_version(both, keys, [version_col, rank, *tie_order], count_name=None)
-    source = F.when(F.col(rank) == 1, F.lit(incoming_source)).otherwise(F.lit(current_source))
-    return kept.select(*cols, source.alias(source_col))
+    order = [version_col, rank, *tie_order]
+    rest = [c for c in cols if c not in keys and c not in order]
+    grouped = both.groupBy(*keys).agg(F.max(latest_first(order + rest)).alias("_best"))
+    source = F.when(F.col(f"_best.{rank}") == 1, F.lit(incoming_source)).otherwise(F.lit(current_source))
+    return grouped.select(
+        *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in cols], source.alias(source_col)
+    )
