@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from panelprep.functions.columns import utc_date
 from panelprep.operators import profile, quality
 from panelprep.operators.clean import category_levels as levels_of
-from panelprep.operators.timeseries import date_continuity
 from panelprep.plans.common import (
     HISTORY_NUMERIC,
     KEY,
@@ -289,8 +288,14 @@ def store_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _table_checks(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
-    """n_rows, n_cols, null_cells, duplicate_rows, duplicate_keys, distinct_stores of one table."""
+def _table_checks(name: str, df: DataFrame, keys: list[str], others: list[tuple[DataFrame, str]]) -> DataFrame:
+    """One wide row of checks for one table, from a single grouping of its whole rows.
+
+    ``groups`` (distinct rows with multiplicity) gives rows, null cells and repeated rows; its
+    regrouping by key gives repeated keys, distinct stores and, per store, the date gaps; the
+    distinct store ids are compared with each ``(other table, check name)``. Each later step
+    reads the smaller result of the one before, so the table is scanned and shuffled once.
+    """
     groups = profile.row_groups(df)
     nulls = None
     for c in df.columns:
@@ -303,26 +308,29 @@ def _table_checks(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(F.sum(nulls * F.col("n")), F.lit(0)).cast("bigint").alias("null_cells"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
     )
-    keyed = groups.groupBy(*keys).agg(F.sum("n").alias("n")).agg(
+    keyed = groups.groupBy(*keys).agg(F.sum("n").alias("n"))
+    key_checks = keyed.agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_keys"),
         F.count_distinct(F.col(KEY)).alias("distinct_stores"),
     )
-    return whole.crossJoin(keyed).select(
-        F.lit(name).alias("table_name"), "*", F.lit(len(df.columns)).cast("bigint").alias("n_cols")
-    )
-
-
-def _gap_checks(df: DataFrame) -> DataFrame:
-    cont = date_continuity(df, KEY, "date")
-    return cont.agg(
-        F.count_if(F.col("missing_days") > 0).cast("bigint").alias("stores_with_gaps"),
-        F.coalesce(F.sum("missing_days"), F.lit(0)).cast("bigint").alias("missing_days"),
-    )
-
-
-def _absent_from(df: DataFrame, other: DataFrame, name: str) -> DataFrame:
-    ids = df.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-    return ids.join(other.select(KEY), KEY, "left_anti").agg(F.count(F.lit(1)).alias(name))
+    wide = whole.crossJoin(key_checks)
+    if "date" in keys:
+        per_store = (
+            keyed.where(F.col(KEY).isNotNull() & F.col("date").isNotNull())
+            .groupBy(KEY)
+            .agg((F.datediff(F.max("date"), F.min("date")) + 1 - F.count(F.lit(1))).alias("m"))
+        )
+        wide = wide.crossJoin(
+            per_store.agg(
+                F.count_if(F.col("m") > 0).cast("bigint").alias("stores_with_gaps"),
+                F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("missing_days"),
+            )
+        )
+    ids = keyed.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    for other, check in others:
+        absent = ids.join(other.select(KEY), KEY, "left_anti").agg(F.count(F.lit(1)).alias(check))
+        wide = wide.crossJoin(absent)
+    return wide.select(F.lit(name).alias("table_name"), "*", F.lit(len(df.columns)).cast("bigint").alias("n_cols"))
 
 
 def check_inputs_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,18 +341,14 @@ def check_inputs_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = panel(spark, base_dir)
     sd, hd, sm = t["store_days"], t["horizon_days"], t["store_meta"]
     base = ["n_rows", "n_cols", "null_cells", "duplicate_rows", "duplicate_keys", "distinct_stores"]
-    parts = []
-    for name, df in (("store_days", sd), ("horizon_days", hd)):
-        wide = (
-            _table_checks(name, df, [KEY, "date"])
-            .crossJoin(_gap_checks(df))
-            .crossJoin(_absent_from(df, sm, "stores_not_in_meta"))
-        )
-        checks = base + ["stores_with_gaps", "missing_days", "stores_not_in_meta"]
-        parts.append(_to_long(wide, checks))
-    wide = _table_checks("store_meta", sm, [KEY]).crossJoin(_absent_from(sm, sd, "stores_without_history"))
-    parts.append(_to_long(wide, base + ["stores_without_history"]))
-    return profile.union_all(parts)
+    facts = base + ["stores_with_gaps", "missing_days", "stores_not_in_meta"]
+    return profile.union_all(
+        [
+            _to_long(_table_checks("store_days", sd, [KEY, "date"], [(sm, "stores_not_in_meta")]), facts),
+            _to_long(_table_checks("horizon_days", hd, [KEY, "date"], [(sm, "stores_not_in_meta")]), facts),
+            _to_long(_table_checks("store_meta", sm, [KEY], [(sd, "stores_without_history")]), base + ["stores_without_history"]),
+        ]
+    )
 
 
 def _to_long(wide: DataFrame, checks: list[str]) -> DataFrame:

@@ -55,3 +55,27 @@ def stream_root(spark: SparkSession, job: str, source: str) -> str:
     A restart over the same source resumes from the same checkpoint; another source gets its own.
     """
     return job_path(spark, "streams", job, source)
+
+
+def recommended_settings(cores: int | None = None) -> dict[str, str]:
+    """Session settings the jobs are designed for; pass them to ``SparkSession.builder.config``.
+
+    Adaptive execution sizes shuffle partitions from measured data, turns a join into a broadcast
+    when one side turns out small and splits skewed join partitions; the RocksDB state store keeps
+    streaming state (one entry per store and day for the upsert) on local disk instead of the heap.
+    ``cores``, when given, sets the initial shuffle parallelism (a few tasks per core).
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+    if cores:
+        settings["spark.sql.shuffle.partitions"] = str(max(1, cores) * 2)
+    return settings
