@@ -93,3 +93,22 @@ def category_levels(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame
 def as_category(df: DataFrame, cols: list[str]) -> DataFrame:
     """Categorical columns stay text: values are unchanged, levels come from ``category_levels``."""
     return df.select([F.col(c).cast("string").alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def project(df: DataFrame, cols: list[str], rename: dict[str, str] | None = None) -> DataFrame:
+    """Pick and order columns, optionally renaming some (``{old: new}``)."""
+    out = df.select(*cols)
+    return out.withColumnsRenamed(rename) if rename else out
+
+
+def filter_equal(df: DataFrame, col: str, value) -> DataFrame:
+    """Rows whose ``col`` equals ``value`` (NULL never equals), e.g. closed days or one store."""
+    return df.where(F.col(col) == F.lit(value))
+
+
+def rows_missing(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is NULL (or NaN for a floating column)."""
+    c = F.col(col)
+    if df.schema[col].dataType.simpleString() in ("double", "float"):
+        return df.where(c.isNull() | F.isnan(c))
+    return df.where(c.isNull())

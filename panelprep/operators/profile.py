@@ -293,3 +293,52 @@ __all__ = [
     "value_frequencies",
     "value_shares",
 ]
+
+
+def null_audit(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, column_name, nulls_before, nulls_after, filled)`` for tables before and after cleaning."""
+    b = null_counts(before).withColumnRenamed("null_count", "nulls_before")
+    a = null_counts(after).withColumnRenamed("null_count", "nulls_after")
+    return b.join(a, ["table_name", "column_name"]).withColumn("filled", F.col("nulls_before") - F.col("nulls_after"))
+
+
+def key_counts(tables: dict[str, DataFrame], key: str, name: str = "n_keys") -> DataFrame:
+    """``(table_name, <name>)``: distinct non-null values of ``key`` per table, as exact text."""
+    return union_all(
+        [
+            df.agg(F.count_distinct(F.col(key)).alias(name)).select(F.lit(t).alias("table_name"), name)
+            for t, df in tables.items()
+        ]
+    )
+
+
+def rows_per_key(df: DataFrame, key: str, date_col: str, name: str = "n_rows") -> DataFrame:
+    """``(key, <name>)``: rows with a non-null ``date_col`` per non-null key, repeats included."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(date_col).alias(name))
+
+
+def count_completeness(per_key: DataFrame, count_col: str = "n_rows") -> DataFrame:
+    """Describe per-key row counts and count the keys having as many rows as the largest one.
+
+    One row: n_stores, mean, std, min, q25, q50, q75, max, stores_at_max. "Complete" only means
+    "as many rows as the longest key", not a calendar check. The largest count travels to the
+    per-key rows as a one-row broadcast.
+    """
+    n = F.col(count_col).cast("double")
+    per = per_key.select(n.alias("n"))
+    stats = per.agg(
+        F.count(F.lit(1)).alias("n_stores"),
+        F.avg("n").alias("mean"),
+        F.stddev_samp("n").alias("std"),
+        F.min("n").alias("min"),
+        F.percentile("n", [0.25, 0.5, 0.75]).alias("q"),
+        F.max("n").alias("max"),
+    )
+    at_max = per.crossJoin(F.broadcast(stats.select(F.col("max").alias("_max")))).agg(
+        F.count_if(F.col("n") == F.col("_max")).cast("bigint").alias("stores_at_max")
+    )
+    return stats.crossJoin(at_max).select(
+        "n_stores", "mean", "std", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
+        "max", "stores_at_max",
+    )

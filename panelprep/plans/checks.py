@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelprep.functions.columns import utc_date
 from panelprep.operators import profile, quality
 from panelprep.operators.clean import category_levels as levels_of
+from panelprep.operators.clean import rows_missing
 from panelprep.plans.common import (
     HISTORY_NUMERIC,
     KEY,
@@ -76,12 +77,7 @@ def store_meta_health(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct stores (exact text) in each panel table."""
-    return profile.union_all(
-        [
-            df.agg(F.count_distinct(F.col(KEY)).alias("n_stores")).select(F.lit(name).alias("table_name"), "n_stores")
-            for name, df in panel(spark, base_dir).items()
-        ]
-    )
+    return profile.key_counts(panel(spark, base_dir), KEY, "n_stores")
 
 
 def key_sets_equal(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,34 +158,17 @@ def customers_availability(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def horizon_open_missing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Horizon rows whose open flag is unknown."""
-    return horizon_days(spark, base_dir).where(F.col("open").isNull())
+    return rows_missing(horizon_days(spark, base_dir), "open")
 
 
 def horizon_rows_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Horizon days listed per store (rows with a date, repeats included)."""
-    h = horizon_days(spark, base_dir)
-    return h.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count("date").alias("n_rows"))
+    return profile.rows_per_key(horizon_days(spark, base_dir), KEY, "date")
 
 
 def horizon_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary of horizon rows per store, and how many stores have as many rows as the longest."""
-    per_store = horizon_rows_per_store(spark, base_dir).select(F.col("n_rows").cast("double").alias("n"))
-    stats = per_store.agg(
-        F.count(F.lit(1)).alias("n_stores"),
-        F.avg("n").alias("mean"),
-        F.stddev_samp("n").alias("std"),
-        F.min("n").alias("min"),
-        F.percentile("n", [0.25, 0.5, 0.75]).alias("q"),
-        F.max("n").alias("max"),
-    )
-    at_max = per_store.crossJoin(F.broadcast(stats.select(F.col("max").alias("_max")))).agg(
-        F.count_if(F.col("n") == F.col("_max")).cast("bigint").alias("stores_at_max")
-    )
-    return stats.crossJoin(at_max).select(
-        "n_stores", "mean", "std", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
-        "max", "stores_at_max",
-    )
+    return profile.count_completeness(horizon_rows_per_store(spark, base_dir))
 
 
 def horizon_readiness(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.operators import stats
-from panelprep.operators.clean import label_values
+from panelprep.operators.clean import filter_equal, label_values
 from panelprep.operators.join import enrich
 from panelprep.operators.rows import preview, recent_history, sample_n
 from panelprep.operators.timeseries import rolling_mean
@@ -199,7 +199,7 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 def recent_store_history(spark: SparkSession, base_dir: str, store: str = "store_1", n: int = 30) -> DataFrame:
     """One store's latest ``n`` days of history, oldest first."""
-    one = store_days(spark, base_dir).where(F.col(KEY) == store)
+    one = filter_equal(store_days(spark, base_dir), KEY, store)
     latest = latest_store_days(one, count_name=None)
     return recent_history(latest, DATE, n, cols=[DATE, "open", "sales", "promo"])
 

@@ -60,12 +60,8 @@ def approx_distance_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 def null_audit_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls per column of the horizon and store tables before and after cleaning."""
     h, m = horizon_days(spark, base_dir), store_meta(spark, base_dir)
-    before = profile.null_counts({"horizon_days": h, "store_meta": m}).withColumnRenamed("null_count", "nulls_before")
-    after = profile.null_counts({"horizon_days": filled_horizon(h), "store_meta": filled_meta(m)}).withColumnRenamed(
-        "null_count", "nulls_after"
-    )
-    return before.join(after, ["table_name", "column_name"]).withColumn(
-        "filled", F.col("nulls_before") - F.col("nulls_after")
+    return profile.null_audit(
+        {"horizon_days": h, "store_meta": m}, {"horizon_days": filled_horizon(h), "store_meta": filled_meta(m)}
     )
 
 

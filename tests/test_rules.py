@@ -149,3 +149,13 @@ def test_csv_binds_by_header_name_and_reads_missing_tokens(spark, tmp_path):
                          StructField("open", IntegerType()), StructField("promo", IntegerType())])
     rows = sorted(read_csv(spark, str(path), schema).collect(), key=lambda r: r.open)
     assert [tuple(r) for r in rows] == [("store_1", 12, 0, None), (" store_9 ", None, 1, None)]
+
+
+def test_projection_filters_and_missing_rows(spark):
+    from panelprep.operators.clean import filter_equal, project, rows_missing
+
+    df = spark.createDataFrame([("a", 1, None), ("b", None, float("nan")), ("c", 0, 2.0)], "k string, open int, d double")
+    assert project(df, ["d", "k"], {"k": "store"}).columns == ["d", "store"]
+    assert [r.k for r in filter_equal(df, "open", 0).collect()] == ["c"]
+    assert sorted(r.k for r in rows_missing(df, "d").collect()) == ["a", "b"]
+    assert [r.k for r in rows_missing(df, "open").collect()] == ["b"]
