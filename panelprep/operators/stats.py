@@ -268,6 +268,12 @@ def corr_matrix(df: DataFrame, cols: list[str], by: list[str] | None = None) ->
             cond = cond & F.col(b).isNotNull()
         rows = df.where(cond)
     upper = pair_values(rows, cols, by).groupBy(*by, "col_a", "col_b").agg(pearson("x", "y").alias("corr"))
+    if not by:
+        # every pair appears even when the input is empty: NULL, like too few rows
+        names = df.sparkSession.createDataFrame(
+            [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))], "col_a string, col_b string"
+        )
+        upper = names.join(upper, ["col_a", "col_b"], "left")
     both = F.array(
         F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")),
         F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b")),
