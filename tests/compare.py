@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-from panelprep.plans.sql import reference_sql
+from panelprep.plans.sql import expected_sql
 
 TABLES = ("store_days", "horizon_days", "store_meta", "feed_lines")
 
@@ -18,7 +18,7 @@ def duckdb_rows(base_dir: str, name: str):
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(base_dir, t + '.parquet')}')")
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(expected_sql(name))
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 

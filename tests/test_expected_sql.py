@@ -1,11 +1,11 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job that has an expected-result statement returns the same rows as DuckDB running it."""
 
 import importlib
 
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from panelprep.plans.sql import reference_names
+from panelprep.plans.sql import expected_names
 
 MODULES = [
     importlib.import_module(f"panelprep.{m}")
@@ -24,9 +24,9 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_names())
+@pytest.mark.parametrize("name", expected_names())
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     base_dir = request.getfixturevalue(which)
     df = job(name)(spark, base_dir)
     ref_cols, ref_rows = duckdb_rows(base_dir, name)

@@ -4,12 +4,12 @@ import importlib
 
 import pytest
 
-from panelprep.plans.sql import reference_names
+from panelprep.plans.sql import expected_names
 
 MODULES = [importlib.import_module(f"panelprep.plans.{m}") for m in ("checks", "gaps", "explore", "prepare", "forecast")]
 BATCH_JOBS = sorted(
     {name for m in MODULES for name in dir(m)
-     if name in set(reference_names()) | {"explore_sales_report", "forecast_horizon_sales", "approx_box_stats",
+     if name in set(expected_names()) | {"explore_sales_report", "forecast_horizon_sales", "approx_box_stats",
                                            "approx_sales_quantiles", "approx_promo_medians", "approx_distance_fill",
                                            "check_inputs_report", "store_quality_scorecard"}
      and getattr(m, name).__module__ == m.__name__}
