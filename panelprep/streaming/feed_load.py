@@ -98,3 +98,14 @@ def stream_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = FeedTables(stream_root(spark, "feed_load", base_dir))
     run_feed_load(read_stream(spark, base_dir, "feed_lines"), tables)
     return read_accepted(spark, tables)
+
+
+def read_waiting(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Data lines whose file's header has not arrived yet.
+
+    A stream cannot know that a header will never come, so such lines are neither accepted nor
+    quarantined; this table shows them. The batch load counts them as field-count rejects.
+    """
+    waiting = read_batches(spark, tables.waiting, WAITING_SCHEMA).drop(BATCH)
+    headers = read_batches(spark, tables.headers, HEADER_SCHEMA).select("file_name")
+    return waiting.join(headers, "file_name", "left_anti").select([f.name for f in FEED_LINES_SCHEMA.fields])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from panelprep.plans import explore, history
 from panelprep.plans.common import latest_store_days
 from panelprep.streaming.daily_totals import read_daily_totals, run_daily_totals
-from panelprep.streaming.feed_load import FeedTables, read_accepted, read_rejected, run_feed_load
+from panelprep.streaming.feed_load import FeedTables, read_accepted, read_rejected, read_waiting, run_feed_load
 from panelprep.streaming.latest_history import read_latest_history, run_latest_history
 from panelprep.sources.tables import FEED_LINES_SCHEMA, STORE_DAYS_SCHEMA
 
@@ -48,6 +48,7 @@ def test_stream_feed_load_with_late_headers(spark, small_dir, tmp_path):
         run_feed_load(stream, tables)
     _same(read_accepted(spark, tables), history.load_sales_feed(spark, small_dir))
     _same(read_rejected(spark, tables), history.feed_rejects(spark, small_dir))
+    assert read_waiting(spark, tables).count() == 0
 
 
 def test_replayed_batch_overwrites_its_own_output(spark, tmp_path):
