@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from panelprep.session import stream_root
 from panelprep.sources.tables import STORE_DAYS_SCHEMA, read_stream
-from panelprep.streaming.sinks import keyed_upsert_writer, latest_per_key, read_batches, run_available
+from panelprep.streaming.sinks import keyed_upsert_writer, read_keyed, run_available
 
 TOTALS_SCHEMA = StructType(
     [StructField("date", DateType()), StructField("total_sales", LongType()), StructField("n_rows", LongType())]
@@ -36,7 +36,7 @@ def run_daily_totals(rows: DataFrame, table: str, checkpoint: str) -> None:
 
 def read_daily_totals(spark: SparkSession, table: str) -> DataFrame:
     """The current totals: per date, the latest value any batch wrote."""
-    return latest_per_key(read_batches(spark, table, TOTALS_SCHEMA), ["date"])
+    return read_keyed(spark, table, TOTALS_SCHEMA, ["date"])
 
 
 def stream_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from panelprep.functions.columns import latest_first
 from panelprep.plans.common import DATE, KEY, VERSION_ORDER
 from panelprep.session import stream_root
 from panelprep.sources.tables import STORE_DAYS_SCHEMA, read_stream
-from panelprep.streaming.sinks import keyed_upsert_writer, latest_per_key, read_batches, run_available
+from panelprep.streaming.sinks import keyed_upsert_writer, read_keyed, run_available
 
 LATEST_SCHEMA = StructType([*STORE_DAYS_SCHEMA.fields, StructField("n_versions", LongType())])
 
@@ -38,9 +38,7 @@ def run_latest_history(rows: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def read_latest_history(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, table, LATEST_SCHEMA), [KEY, DATE]).select(
-        [f.name for f in LATEST_SCHEMA.fields]
-    )
+    return read_keyed(spark, table, LATEST_SCHEMA, [KEY, DATE]).select([f.name for f in LATEST_SCHEMA.fields])
 
 
 def stream_latest_history(spark: SparkSession, base_dir: str) -> DataFrame:

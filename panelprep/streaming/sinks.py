@@ -6,7 +6,10 @@ own earlier, possibly partial, output; a batch id that was committed is never ru
 see the union of all batch folders.
 
 For keyed results (running totals, latest versions) every batch holds the new value of each key
-it changed; the current table is, per key, the row of the greatest batch id.
+it changed; the current table is, per key, the row of the greatest batch id. ``compact_keyed``
+folds the batches so far into a snapshot (under ``_snapshots``, which file listing skips), so a
+reader combines the newest snapshot with the few batches after it instead of every batch ever
+written. Nothing is deleted: old batch folders stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -29,18 +32,9 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
-def with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(BATCH, LongType())])
-
-
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All batch folders of ``table`` with their ``batch`` id; empty when nothing was written."""
-    try:
-        return spark.read.schema(with_batch(schema)).parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], with_batch(schema))
-        raise
+    return read_partitioned(spark, table, schema, BATCH)
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,6 +44,60 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+SNAPSHOT = "upto"
+
+
+def _snapshots(table: str) -> str:
+    return posixpath.join(table, "_snapshots")
+
+
+def _latest_snapshot(spark: SparkSession, table: str, schema: StructType):
+    """``(batch id, DataFrame)`` of the newest complete snapshot, or ``(None, None)``."""
+    snaps = read_partitioned(spark, _snapshots(table), schema, SNAPSHOT)
+    newest = snaps.agg(F.max(SNAPSHOT)).first()[0]
+    if newest is None:
+        return None, None
+    return newest, snaps.where(F.col(SNAPSHOT) == newest).drop(SNAPSHOT)
+
+
+def read_partitioned(spark: SparkSession, root: str, schema: StructType, column: str) -> DataFrame:
+    """Folders ``<root>/<column>=<id>`` with ``column`` added; empty when nothing was written."""
+    full = StructType([*schema.fields, StructField(column, LongType())])
+    try:
+        return spark.read.schema(full).parquet(root)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], full)
+        raise
+
+
+def read_keyed(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The current keyed table: the newest snapshot updated by the batches written after it."""
+    upto, snapshot = _latest_snapshot(spark, table, schema)
+    batches = read_batches(spark, table, schema)
+    if upto is None:
+        return latest_per_key(batches, keys)
+    newer = batches.where(F.col(BATCH) > upto)
+    base = snapshot.withColumn(BATCH, F.lit(upto).cast("bigint"))
+    return latest_per_key(base.unionByName(newer), keys)
+
+
+def compact_keyed(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> int | None:
+    """Fold all batches written so far into a new snapshot; return its batch id (None if empty).
+
+    Safe to rerun: a snapshot is written under its own batch id and Spark commits its files only
+    when the write succeeds, so a half-written snapshot is never read.
+    """
+    upto = read_batches(spark, table, schema).agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return None
+    if _latest_snapshot(spark, table, schema)[0] == upto:
+        return upto
+    current = read_keyed(spark, table, schema, keys)
+    current.write.mode("overwrite").parquet(posixpath.join(_snapshots(table), f"{SNAPSHOT}={upto}"))
+    return upto
+
+
 def keyed_upsert_writer(table: str):
     """A ``foreachBatch`` function that stores the changed keys of each batch."""
 

@@ -61,3 +61,20 @@ def test_replayed_batch_overwrites_its_own_output(spark, tmp_path):
     write(spark.createDataFrame([("a", 3), ("b", 1)], "k string, v bigint"), 1)  # replay of batch 1
     got = latest_per_key(read_batches(spark, table, spark.createDataFrame([], "k string, v bigint").schema), ["k"])
     assert sorted(map(tuple, got.collect())) == [("a", 3), ("b", 1)]
+
+
+def test_compaction_keeps_the_current_values(spark, tmp_path):
+    from panelprep.streaming.sinks import compact_keyed, keyed_upsert_writer, read_keyed
+
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    table = str(tmp_path / "keyed")
+    write = keyed_upsert_writer(table)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert compact_keyed(spark, table, schema, ["k"]) == 1
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    got = sorted(map(tuple, read_keyed(spark, table, schema, ["k"]).collect()))
+    assert got == [("a", 2), ("b", 5), ("c", 1)]
+    assert compact_keyed(spark, table, schema, ["k"]) == 2
+    assert compact_keyed(spark, table, schema, ["k"]) == 2
+    assert sorted(map(tuple, read_keyed(spark, table, schema, ["k"]).collect())) == got
