@@ -159,3 +159,49 @@ def test_projection_filters_and_missing_rows(spark):
     assert [r.k for r in filter_equal(df, "open", 0).collect()] == ["c"]
     assert sorted(r.k for r in rows_missing(df, "d").collect()) == ["a", "b"]
     assert [r.k for r in rows_missing(df, "open").collect()] == ["b"]
+
+
+def test_reindex_aligns_to_the_listed_levels(spark):
+    from panelprep.operators.join import reindex
+
+    df = spark.createDataFrame([("Monday", 1.0), ("Funday", 9.0)], "weekday string, m double")
+    rows = reindex(spark, df, "weekday", ["Monday", "Sunday"]).collect()
+    assert [(r.position, r.weekday, r.m) for r in rows] == [(1, "Monday", 1.0), (2, "Sunday", None)]
+
+
+def test_parse_dates_is_strict_and_idempotent(spark):
+    import pytest
+
+    from panelprep.operators.clean import parse_dates
+
+    df = spark.createDataFrame([("2015-07-20",)], "d string")
+    once = parse_dates(df, ["d"])
+    assert once.first().d == dt.date(2015, 7, 20)
+    assert parse_dates(once, ["d"]).first().d == dt.date(2015, 7, 20)
+    bad = spark.createDataFrame([("2015-02-30",)], "d string")
+    with pytest.raises(Exception):
+        parse_dates(bad, ["d"]).collect()
+
+
+def test_sort_rows_puts_nulls_last_in_binary_order(spark):
+    from panelprep.operators.rows import sort_rows
+
+    df = spark.createDataFrame([("store_2",), (None,), ("store_10",)], "k string")
+    assert [r.k for r in sort_rows(df, ["k"]).collect()] == ["store_10", "store_2", None]
+    assert [r.k for r in sort_rows(df, ["k"], ascending=False).collect()] == ["store_2", "store_10", None]
+
+
+def test_table_health_and_key_agreement_laws(spark):
+    from panelprep.operators.quality import key_set_difference, key_sets_equal
+
+    meta = spark.createDataFrame([("s1", "a", None), ("s1", "a", None), ("s2", None, 3.0)], "store_id string, t string, d double")
+    r = profile.table_health(meta, "store_id").first()
+    assert (r.distinct_keys, r.null_cells, r.duplicate_rows) == (2, 3, 1)
+    tables = {
+        "a": spark.createDataFrame([("s1",), ("s2",), ("s2",), (None,)], "store_id string"),
+        "b": spark.createDataFrame([("s2",), ("S2",)], "store_id string"),
+    }
+    eq = key_sets_equal(tables, "store_id", [("a", "b")]).first()
+    diff = key_set_difference(tables, "store_id", [("a", "b"), ("b", "a")])
+    assert (eq.only_a, eq.only_b, eq.equal) == (1, 1, False)
+    assert sorted((r.table_a, r.store_id) for r in diff.collect()) == [("a", "s1"), ("b", "S2")]
