@@ -7,10 +7,10 @@ one-row broadcast, never through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelprep.functions.columns import WEEKDAYS, as_col, nan_to_null, pearson, weekday_position
+from panelprep.functions.columns import WEEKDAYS, nan_to_null, pearson, weekday_position
 
 
 def _value(df: DataFrame, col: str) -> Column:
@@ -331,13 +331,8 @@ def daily_totals(df: DataFrame, date_col: str, value: str, by: list[str] | None
     )
 
 
-def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 __all__ = [
     "approx_quantiles",
-    "as_col",
     "box_fences",
     "box_outliers",
     "box_stats",
@@ -349,5 +344,6 @@ __all__ = [
     "effect_summary",
     "grouped_stats",
     "histogram",
+    "pair_values",
     "weekday_profile",
 ]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from panelprep.session import stream_root
-from panelprep.sources.tables import STORE_DAYS_SCHEMA, read_stream
+from panelprep.sources.tables import read_stream
 from panelprep.streaming.sinks import keyed_upsert_writer, read_keyed, run_available
 
 TOTALS_SCHEMA = StructType(
