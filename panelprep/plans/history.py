@@ -23,8 +23,12 @@ TIE_ORDER = ["sales", "customers", "open", "promo", "state_holiday", "school_hol
 
 
 def write_keyed(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Write ``df`` as Parquet clustered and sorted by ``keys``; return the written table."""
-    df.repartition(keys[0]).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet with each file sorted by ``keys``; return the written table.
+
+    The deduplicating aggregate already leaves the rows hash-partitioned by the key, so no extra
+    shuffle is added; the sort lets readers skip row groups by key range.
+    """
+    df.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
