@@ -61,3 +61,52 @@ def test_correlation_matrix_is_symmetric_with_unit_diagonal(spark, data):
         assert (v is None and w is None) or abs(v - w) < 1e-12
         if x == y and v is not None:
             assert abs(v - 1.0) < 1e-9
+
+
+COLUMNS = ["store_id", "date", "sales", "customers", "open", "promo", "state_holiday", "school_holiday"]
+feed_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["store_1", "store_22", "Store_3", " store_4"]),
+        days,
+        st.one_of(st.none(), st.integers(0, 40000)),
+        st.one_of(st.none(), st.integers(0, 5000)),
+        st.sampled_from([0, 1, None]),
+        st.sampled_from([0, 1]),
+        st.sampled_from(["0", "a", "b", "c", None]),
+        st.sampled_from([0, 1]),
+    ),
+    min_size=1,
+    max_size=12,
+)
+
+
+def _field(name, value, style):
+    if value is None:
+        return ["", "NA", "N/A", "null", "NaN", "None"][style % 6]
+    if name in ("open", "promo", "school_holiday") and style % 2:
+        return f"{value}.0"
+    if name in ("sales", "customers") and style % 3 == 0:
+        return f" {value} "
+    if name == "store_id" and style % 2:
+        return f'"{value}"'
+    return str(value)
+
+
+@SETTINGS
+@given(feed_rows, st.permutations(COLUMNS), st.integers(0, 11), st.booleans())
+def test_feed_round_trip_whatever_the_header_order(spark, data, order, style, crlf):
+    from panelprep.sources.feed import accepted_rows, parse_feed
+    from panelprep.sources.tables import FEED_LINES_SCHEMA
+
+    end = "\r" if crlf else ""
+    text = [",".join(order) + end]
+    for row in data:
+        values = dict(zip(COLUMNS, row))
+        text.append(",".join(_field(c, values[c], style) for c in order) + end)
+    when = dt.datetime(2015, 6, 2)
+    lines = spark.createDataFrame(
+        [(i + 1, "incoming/f.csv", i + 1, t, when) for i, t in enumerate(text)], FEED_LINES_SCHEMA
+    )
+    got = sorted((tuple(r[c] for c in COLUMNS) for r in accepted_rows(parse_feed(lines)).collect()), key=str)
+    want = sorted(data, key=str)
+    assert got == want
