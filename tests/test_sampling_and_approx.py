@@ -69,3 +69,30 @@ def test_approximate_promo_medians_and_distance_fill(spark, medium_dir):
     assert len(fills) <= 1
     for m in fills:
         assert _rank_ok(known, m, 0.5, 0.01)
+
+
+def test_approximate_describe_stays_within_rank_error(spark, medium_dir):
+    from panelprep.operators.profile import describe_numeric
+
+    sd = spark.read.parquet(os.path.join(medium_dir, "store_days.parquet"))
+    exact = {r.column_name: r for r in describe_numeric(sd, ["sales", "customers"]).collect()}
+    approx = {r.column_name: r for r in describe_numeric(sd, ["sales", "customers"], approx=True).collect()}
+    for col in ("sales", "customers"):
+        values = _sorted_values(sd, col)
+        assert approx[col]["count"] == exact[col]["count"] and approx[col]["max"] == exact[col]["max"]
+        for p, q in ((0.25, approx[col].q25), (0.5, approx[col].q50), (0.75, approx[col].q75)):
+            assert _rank_ok(values, q, p, 0.001)
+
+
+def test_export_folders_round_trip(spark, odd_dir, tmp_path):
+    from panelprep.plans.common import horizon_days, store_days, store_meta
+    from panelprep.plans.prepare import prepare_exports, run_export
+    from panelprep.sources.csv import read_written_csv
+
+    paths = run_export(spark, odd_dir, str(tmp_path / "out"))
+    sales_meta, future_meta = prepare_exports(
+        store_days(spark, odd_dir), horizon_days(spark, odd_dir), store_meta(spark, odd_dir)
+    )
+    for key, expected in (("sales_meta", sales_meta), ("future_meta", future_meta)):
+        back = read_written_csv(spark, paths[key], expected.schema)
+        assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
