@@ -29,6 +29,7 @@ from panelprep.plans.common import (
 )
 from panelprep.session import job_path
 from panelprep.sources.csv import read_written_csv, write_csv
+from panelprep.sources.tables import load_typed
 
 
 def filled_horizon(horizon: DataFrame, fill_stores: list[str] | None = None) -> DataFrame:
@@ -86,16 +87,17 @@ def join_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_export(
-    spark: SparkSession, base_dir: str, out_dir: str, fill_stores: list[str] | None = None
+    spark: SparkSession, base_dir: str, out_dir: str, fill_stores: list[str] | None = None, fmt: str = "parquet"
 ) -> dict[str, str]:
     """The whole export job: read, fill, join, write ``sales-meta`` and ``future-meta`` CSV folders.
 
-    Each folder is replaced as a whole; Spark commits it only after every task succeeded, so a
-    rerun after a stop rewrites the same output. Returns the two paths.
+    Inputs are ``store_days``, ``horizon_days`` and ``store_meta`` under ``base_dir`` as Parquet or,
+    with ``fmt="csv"``, as raw CSV files read by column name. Each output folder is replaced as a
+    whole; Spark commits it only after every task succeeded, so a rerun after a stop rewrites the
+    same output. Returns the two paths.
     """
-    sales_meta, future_meta = prepare_exports(
-        store_days(spark, base_dir), horizon_days(spark, base_dir), store_meta(spark, base_dir), fill_stores
-    )
+    history, horizon, meta = (load_typed(spark, base_dir, n, fmt) for n in ("store_days", "horizon_days", "store_meta"))
+    sales_meta, future_meta = prepare_exports(history, horizon, meta, fill_stores)
     paths = {"sales_meta": posixpath.join(out_dir, "sales-meta"), "future_meta": posixpath.join(out_dir, "future-meta")}
     write_csv(sales_meta, paths["sales_meta"])
     write_csv(future_meta, paths["future_meta"])

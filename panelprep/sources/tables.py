@@ -80,8 +80,8 @@ SCHEMAS = {
 }
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return posixpath.join(base_dir, f"{name}.parquet")
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    return posixpath.join(base_dir, f"{name}.{fmt}")
 
 
 def load_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -94,8 +94,16 @@ def typed(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_typed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One of the four panel tables with its declared columns and types."""
+def load_typed(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One of the four panel tables with its declared columns and types.
+
+    ``fmt="csv"`` reads ``<name>.csv`` (a file or a folder of files with a header), binding columns
+    by header name and turning the usual missing-value tokens into NULL.
+    """
+    if fmt == "csv":
+        from panelprep.sources.csv import read_csv
+
+        return read_csv(spark, table_path(base_dir, name, "csv"), SCHEMAS[name])
     return typed(load_raw(spark, base_dir, name), SCHEMAS[name])
 
 

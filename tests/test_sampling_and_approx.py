@@ -96,3 +96,21 @@ def test_export_folders_round_trip(spark, odd_dir, tmp_path):
     for key, expected in (("sales_meta", sales_meta), ("future_meta", future_meta)):
         back = read_written_csv(spark, paths[key], expected.schema)
         assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_export_from_raw_csv_inputs_matches_parquet_inputs(spark, small_dir, tmp_path):
+    from panelprep.plans.common import horizon_days, store_days, store_meta
+    from panelprep.plans.prepare import run_export
+    from panelprep.sources.csv import write_csv
+
+    raw = tmp_path / "raw"
+    for name, load in (("store_days", store_days), ("horizon_days", horizon_days), ("store_meta", store_meta)):
+        write_csv(load(spark, small_dir), str(raw / f"{name}.csv"))
+    from_csv = run_export(spark, str(raw), str(tmp_path / "a"), fmt="csv")
+    from_parquet = run_export(spark, small_dir, str(tmp_path / "b"))
+    for key in from_csv:
+        schema = spark.read.option("header", "true").csv(from_parquet[key]).schema
+        a = spark.read.option("header", "true").csv(from_csv[key])
+        b = spark.read.option("header", "true").csv(from_parquet[key])
+        assert a.schema == schema
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
