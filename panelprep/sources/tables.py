@@ -107,11 +107,6 @@ def load_typed(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     return typed(load_raw(spark, base_dir, name), SCHEMAS[name])
 
 
-def load_panel(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The three panel tables keyed by name, typed."""
-    return {name: load_typed(spark, base_dir, name) for name in ("store_days", "horizon_days", "store_meta")}
-
-
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """One of the panel tables as a file stream with its declared schema.
 
