@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from panelprep.operators.versions import upsert_versions
 from panelprep.plans.common import DATE, KEY, feed_lines, latest_store_days, store_days
 from panelprep.session import job_path
-from panelprep.sources.feed import ACCEPTED_COLUMNS, FEED_COLUMNS, REJECT_COLUMNS, parse_feed
+from panelprep.sources.feed import ACCEPTED_COLUMNS, ACCEPTED_SCHEMA, FEED_COLUMNS, REJECT_COLUMNS, parse_feed
+from panelprep.streaming.sinks import read_partitioned
 
 TIE_ORDER = ["sales", "customers", "open", "promo", "state_holiday", "school_holiday"]
 
@@ -69,12 +71,14 @@ def feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_feed(history: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per store and day, the newest version from the history or the feed.
 
-    History rows are versioned by ``loaded_at``, feed rows by ``received_at``; a tie goes to the
-    feed row, then to the greatest values. Re-applying the same feed rows changes nothing.
+    History rows are versioned by ``loaded_at`` (or carry ``version_at`` and ``source`` when the
+    history is itself an earlier merge), feed rows by ``received_at``; a tie goes to the feed row,
+    then to the greatest values. Re-applying the same feed rows changes nothing.
     """
-    current = history.select(*FEED_COLUMNS, F.col("loaded_at").alias("version_at"))
     if "source" in history.columns:
         current = history.select(*FEED_COLUMNS, "version_at", "source")
+    else:
+        current = history.select(*FEED_COLUMNS, F.col("loaded_at").alias("version_at"))
     incoming = accepted.select(*FEED_COLUMNS, F.col("received_at").alias("version_at"))
     return upsert_versions(current, incoming, [KEY, DATE], "version_at", TIE_ORDER)
 
@@ -84,3 +88,41 @@ def upsert_history(spark: SparkSession, base_dir: str) -> DataFrame:
     loaded = load_feed(feed_lines(spark, base_dir), job_path(spark, "tables", "feed_for_upsert", base_dir))
     merged = merge_feed(store_days(spark, base_dir), loaded["accepted"])
     return write_keyed(merged, job_path(spark, "tables", "history_upserted", base_dir), [KEY, DATE])
+
+
+VERSION = "version"
+
+
+def current_history(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None]:
+    """``(version, table)`` of the newest committed version under ``root`` (``root/version=<n>``)."""
+    schema = merge_feed_schema()
+    versions = read_partitioned(spark, root, schema, VERSION)
+    newest = versions.agg(F.max(VERSION)).first()[0]
+    if newest is None:
+        return None, None
+    return newest, versions.where(F.col(VERSION) == newest).drop(VERSION)
+
+
+def merge_feed_schema() -> StructType:
+    """Columns of a merged history: the eight data columns, ``version_at`` and ``source``."""
+    data = [f for f in ACCEPTED_SCHEMA.fields if f.name in FEED_COLUMNS]
+    return StructType([*data, StructField("version_at", TimestampType()), StructField("source", StringType())])
+
+
+def merge_deliveries(spark: SparkSession, root: str, lines: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Merge newly delivered lines into the current history version and write the next version.
+
+    The current version is ``root/version=<n>``; the first run starts from ``initial`` (for example
+    the raw history). Rejected lines go to ``root/_quarantine/version=<n+1>``. Re-applying lines
+    that were already merged writes a version with the same rows. Returns the new version.
+    """
+    version, current = current_history(spark, root)
+    if current is None:
+        if initial is None:
+            raise ValueError("no history version yet: pass the initial history")
+        current, version = initial, -1
+    nxt = version + 1
+    loaded = load_feed(lines, f"{root}/_staging/version={nxt}")
+    loaded["rejected"].write.mode("overwrite").parquet(f"{root}/_quarantine/version={nxt}")
+    merged = merge_feed(current, loaded["accepted"])
+    return write_keyed(merged.select([f.name for f in merge_feed_schema().fields]), f"{root}/version={nxt}", [KEY, DATE])

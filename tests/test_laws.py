@@ -46,3 +46,15 @@ def test_join_keeps_rows_for_unique_stores_and_fills_are_idempotent(spark, mediu
     h = prepare.fill_horizon_open(spark, medium_dir)
     assert h.where("customers IS NOT NULL").count() == 0
     assert prepare.filled_horizon(h).exceptAll(h).count() == 0
+
+
+def test_merging_the_same_deliveries_again_changes_nothing(spark, small_dir, tmp_path):
+    from panelprep.plans.common import feed_lines
+
+    root = str(tmp_path / "history")
+    first = history.merge_deliveries(spark, root, feed_lines(spark, small_dir), initial=store_days(spark, small_dir))
+    expected = history.upsert_history(spark, small_dir)
+    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
+    second = history.merge_deliveries(spark, root, feed_lines(spark, small_dir))
+    assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
+    assert history.current_history(spark, root)[0] == 1
