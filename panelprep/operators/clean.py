@@ -35,13 +35,13 @@ def fill_median(df: DataFrame, col: str, approx: bool = False, accuracy: int = 1
     ``percentile_approx`` (rank error below ``1 / accuracy`` of the count), for tables too large
     for an exact one. With no known value, nulls stay null.
 
-    The median is a one-row aggregate joined back with a broadcast: its size is fixed at one row.
+    The median is a scalar subquery: Spark computes it once and inlines the value, so the rows
+    are neither joined nor shuffled.
     """
     v = nan_to_null(F.col(col), df.schema[col].dataType)
     stat = F.percentile_approx(v, 0.5, accuracy).cast("double") if approx else F.median(v)
-    fill = F.broadcast(df.agg(stat.alias("_fill")))
-    out = df.crossJoin(fill).withColumn(col, F.coalesce(v, F.col("_fill")))
-    return out.select(df.columns)
+    fill = df.agg(stat).scalar()
+    return df.withColumn(col, F.coalesce(v, fill))
 
 
 def parse_dates(df: DataFrame, cols: list[str], fmt: str | None = None) -> DataFrame:

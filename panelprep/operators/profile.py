@@ -321,24 +321,21 @@ def count_completeness(per_key: DataFrame, count_col: str = "n_rows") -> DataFra
     """Describe per-key row counts and count the keys having as many rows as the largest one.
 
     One row: n_stores, mean, std, min, q25, q50, q75, max, stores_at_max. "Complete" only means
-    "as many rows as the longest key", not a calendar check. The largest count travels to the
-    per-key rows as a one-row broadcast.
+    "as many rows as the longest key", not a calendar check. The largest count is a scalar
+    subquery, so everything is one aggregate over the per-key counts.
     """
     n = F.col(count_col).cast("double")
     per = per_key.select(n.alias("n"))
-    stats = per.agg(
+    largest = per.agg(F.max("n")).scalar()
+    q = F.percentile("n", [0.25, 0.5, 0.75])
+    return per.agg(
         F.count(F.lit(1)).alias("n_stores"),
         F.avg("n").alias("mean"),
         F.stddev_samp("n").alias("std"),
         F.min("n").alias("min"),
-        F.percentile("n", [0.25, 0.5, 0.75]).alias("q"),
+        q[0].alias("q25"),
+        q[1].alias("q50"),
+        q[2].alias("q75"),
         F.max("n").alias("max"),
-    )
-    at_max = per.crossJoin(F.broadcast(stats.select(F.col("max").alias("_max")))).agg(
-        F.count_if(F.col("n") == F.col("_max")).cast("bigint").alias("stores_at_max")
-    )
-    return stats.crossJoin(at_max).select(
-        "n_stores", "mean", "std", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
-        "max", "stores_at_max",
+        F.count_if(F.col("n") == largest).cast("bigint").alias("stores_at_max"),
     )

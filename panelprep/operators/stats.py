@@ -1,8 +1,8 @@
 """Statistics: group summaries, effects, distributions and correlations.
 
 Every statistic is one aggregate pass (partial aggregation on the map side, a final merge per
-group). Scalars that a second pass needs, such as histogram edges or box-plot fences, travel as a
-one-row broadcast, never through the driver.
+group). Scalars that a second pass needs, such as histogram edges or box-plot fences, are scalar
+subqueries: computed once by Spark and inlined, never joined to the rows or collected.
 """
 
 from __future__ import annotations
@@ -126,24 +126,29 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """``(bin, lower, upper, count)``: equal-width bins from the minimum to the maximum.
 
     The last bin includes the maximum and empty bins appear with 0. A constant column spans its
-    value +- 0.5. No rows when the column has no value. Two passes: the edges are a one-row
-    aggregate broadcast back to the rows.
+    value +- 0.5. No rows when the column has no value. The edges are a scalar subquery computed
+    once; the rows are binned and counted in one aggregate.
     """
     v = _value(df, col).cast("double")
     values = df.select(v.alias("x")).where(F.col("x").isNotNull())
-    edges = values.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")).where(F.col("lo0").isNotNull())
-    edges = edges.select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
+    lo0, hi0 = F.min("x"), F.max("x")
+    edges = values.agg(
+        F.struct(
+            F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
+            F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
+        )
+    ).scalar()
+    lo, hi = edges.getField("lo"), edges.getField("hi")
+    b = F.least(F.floor((F.col("x") - lo) * F.lit(float(bins)) / (hi - lo)), F.lit(bins - 1))
+    counts = values.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    frame = values.agg(F.min("x").alias("_lo")).where(F.col("_lo").isNotNull()).select(
+        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
     )
-    b = F.least(F.floor((F.col("x") - F.col("lo")) * F.lit(float(bins)) / (F.col("hi") - F.col("lo"))), F.lit(bins - 1))
-    counts = values.crossJoin(F.broadcast(edges)).groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    frame = edges.select("lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    w = (hi - lo) / F.lit(float(bins))
     return frame.join(counts, "bin", "left").select(
         F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + F.col("bin") * w).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * w).alias("upper"),
+        (lo + F.col("bin") * w).alias("lower"),
+        (lo + (F.col("bin") + 1) * w).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
 
@@ -154,46 +159,44 @@ def _quartiles(v: Column, approx: bool, accuracy: int) -> Column:
     return F.percentile(v, [0.25, 0.5, 0.75])
 
 
-def box_fences(df: DataFrame, col: str, whis: float = 1.5, approx: bool = False, accuracy: int = 10000) -> DataFrame:
-    """One row: q1, median, q3, iqr, low_fence, high_fence (NULL without values)."""
+def box_fences(df: DataFrame, col: str, whis: float = 1.5, approx: bool = False, accuracy: int = 10000) -> Column:
+    """A scalar struct: q1, median, q3, iqr, low_fence, high_fence (NULL fields without values).
+
+    It is a scalar subquery: Spark computes the quartiles once and inlines them where used.
+    """
     v = _value(df, col).cast("double")
-    q = df.agg(_quartiles(v, approx, accuracy).alias("q"))
-    return q.select(
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-    ).select(
-        "q1", "median", "q3",
-        (F.col("q3") - F.col("q1")).alias("iqr"),
-        (F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("low_fence"),
-        (F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))).alias("high_fence"),
-    )
+    q = _quartiles(v, approx, accuracy)
+    q1, med, q3 = q[0], q[1], q[2]
+    return df.agg(
+        F.struct(
+            q1.alias("q1"), med.alias("median"), q3.alias("q3"), (q3 - q1).alias("iqr"),
+            (q1 - F.lit(whis) * (q3 - q1)).alias("low_fence"),
+            (q3 + F.lit(whis) * (q3 - q1)).alias("high_fence"),
+        )
+    ).scalar()
 
 
 def box_stats(df: DataFrame, col: str, whis: float = 1.5, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Box-plot numbers: quartiles, fences, whiskers and outlier counts. One row.
 
     Whiskers are the most extreme data values within the fences, never inside the box:
-    ``lower_whisker = least(q1, min(x >= low_fence))`` and its mirror image.
+    ``lower_whisker = least(q1, min(x >= low_fence))`` and its mirror image. The fences come from
+    a scalar subquery, so the rows are read by two aggregates and never joined.
     """
     v = _value(df, col).cast("double")
-    fences = box_fences(df, col, whis, approx, accuracy)
+    f = box_fences(df, col, whis, approx, accuracy)
     x = F.col("x")
-    tail = (
-        df.select(v.alias("x"))
-        .where(x.isNotNull())
-        .crossJoin(F.broadcast(fences.select("low_fence", "high_fence")))
-        .agg(
-            F.min(F.when(x >= F.col("low_fence"), x)).alias("lo_in"),
-            F.max(F.when(x <= F.col("high_fence"), x)).alias("hi_in"),
-            F.count_if(x < F.col("low_fence")).alias("n_low"),
-            F.count_if(x > F.col("high_fence")).alias("n_high"),
-        )
+    low, high = f.getField("low_fence"), f.getField("high_fence")
+    tail = df.select(v.alias("x")).where(x.isNotNull()).agg(
+        F.min(F.when(x >= low, x)).alias("lo_in"),
+        F.max(F.when(x <= high, x)).alias("hi_in"),
+        F.count_if(x < low).alias("n_low"),
+        F.count_if(x > high).alias("n_high"),
     )
-    return fences.crossJoin(tail).select(
-        "q1", "median", "q3", "iqr", "low_fence", "high_fence",
-        F.least(F.col("q1"), F.col("lo_in")).alias("lower_whisker"),
-        F.greatest(F.col("q3"), F.col("hi_in")).alias("upper_whisker"),
+    return tail.select(
+        *[f.getField(c).alias(c) for c in ("q1", "median", "q3", "iqr", "low_fence", "high_fence")],
+        F.least(f.getField("q1"), F.col("lo_in")).alias("lower_whisker"),
+        F.greatest(f.getField("q3"), F.col("hi_in")).alias("upper_whisker"),
         F.coalesce(F.col("n_low"), F.lit(0)).cast("bigint").alias("n_low"),
         F.coalesce(F.col("n_high"), F.lit(0)).cast("bigint").alias("n_high"),
     )
@@ -201,11 +204,11 @@ def box_stats(df: DataFrame, col: str, whis: float = 1.5, approx: bool = False,
 
 def box_outliers(df: DataFrame, col: str, whis: float = 1.5, keep: list[str] | None = None) -> DataFrame:
     """Rows whose ``col`` lies strictly outside the exact box-plot fences, with ``side``."""
-    fences = F.broadcast(box_fences(df, col, whis).select("low_fence", "high_fence"))
+    f = box_fences(df, col, whis)
     v = _value(df, col).cast("double")
-    side = F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high"))
+    side = F.when(v < f.getField("low_fence"), F.lit("low")).when(v > f.getField("high_fence"), F.lit("high"))
     keep = keep or df.columns
-    return df.crossJoin(fences).select(*keep, side.alias("side")).where(F.col("side").isNotNull())
+    return df.select(*keep, side.alias("side")).where(F.col("side").isNotNull())
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:

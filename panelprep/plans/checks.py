@@ -273,7 +273,8 @@ def _table_checks(name: str, df: DataFrame, keys: list[str], others: list[tuple[
     ``groups`` (distinct rows with multiplicity) gives rows, null cells and repeated rows; its
     regrouping by key gives repeated keys, distinct stores and, per store, the date gaps; the
     distinct store ids are compared with each ``(other table, check name)``. Each later step
-    reads the smaller result of the one before, so the table is scanned and shuffled once.
+    reads the smaller result of the one before, so the table is scanned and shuffled once; the
+    one-row results are scalar subqueries assembled into the report row.
     """
     groups = profile.row_groups(df)
     nulls = None
@@ -282,34 +283,45 @@ def _table_checks(name: str, df: DataFrame, keys: list[str], others: list[tuple[
         if df.schema[c].dataType.simpleString() in ("double", "float"):
             m = m | F.isnan(c)
         nulls = m.cast("bigint") if nulls is None else nulls + m.cast("bigint")
+    values = {}
     whole = groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(nulls * F.col("n")), F.lit(0)).cast("bigint").alias("null_cells"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-    )
+        F.struct(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce(F.sum(nulls * F.col("n")), F.lit(0)).cast("bigint").alias("null_cells"),
+            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        )
+    ).scalar()
     keyed = groups.groupBy(*keys).agg(F.sum("n").alias("n"))
-    key_checks = keyed.agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_keys"),
-        F.count_distinct(F.col(KEY)).alias("distinct_stores"),
-    )
-    wide = whole.crossJoin(key_checks)
+    by_key = keyed.agg(
+        F.struct(
+            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_keys"),
+            F.count_distinct(F.col(KEY)).alias("distinct_stores"),
+        )
+    ).scalar()
+    for c in ("n_rows", "null_cells", "duplicate_rows"):
+        values[c] = whole.getField(c)
+    for c in ("duplicate_keys", "distinct_stores"):
+        values[c] = by_key.getField(c)
     if "date" in keys:
         per_store = (
             keyed.where(F.col(KEY).isNotNull() & F.col("date").isNotNull())
             .groupBy(KEY)
             .agg((F.datediff(F.max("date"), F.min("date")) + 1 - F.count(F.lit(1))).alias("m"))
         )
-        wide = wide.crossJoin(
-            per_store.agg(
+        gaps = per_store.agg(
+            F.struct(
                 F.count_if(F.col("m") > 0).cast("bigint").alias("stores_with_gaps"),
                 F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("missing_days"),
             )
-        )
+        ).scalar()
+        values["stores_with_gaps"] = gaps.getField("stores_with_gaps")
+        values["missing_days"] = gaps.getField("missing_days")
     ids = keyed.where(F.col(KEY).isNotNull()).select(KEY).distinct()
     for other, check in others:
-        absent = ids.join(other.select(KEY), KEY, "left_anti").agg(F.count(F.lit(1)).alias(check))
-        wide = wide.crossJoin(absent)
-    return wide.select(F.lit(name).alias("table_name"), "*", F.lit(len(df.columns)).cast("bigint").alias("n_cols"))
+        values[check] = ids.join(other.select(KEY), KEY, "left_anti").agg(F.count(F.lit(1))).scalar()
+    values["n_cols"] = F.lit(len(df.columns)).cast("bigint")
+    # one row assembled from scalar subqueries, each computed once
+    return df.sparkSession.range(1).select(F.lit(name).alias("table_name"), *[v.alias(k) for k, v in values.items()])
 
 
 def check_inputs_report(spark: SparkSession, base_dir: str) -> DataFrame:

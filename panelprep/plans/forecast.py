@@ -30,10 +30,9 @@ def forecast_sales(history: DataFrame, horizon: DataFrame, meta: DataFrame, look
 
     ``history`` is the latest history (one row per store and day); ``meta`` the store attributes.
     """
-    end = history.agg(F.max(DATE).alias("_end"))
+    end = history.agg(F.max(DATE)).scalar()
     recent = (
-        history.crossJoin(F.broadcast(end))
-        .where(F.col(DATE) > F.date_sub("_end", lookback_days))
+        history.where(F.col(DATE) > F.date_sub(end, lookback_days))
         .where((F.col("open") == 1) & F.col("sales").isNotNull() & F.col("promo").isNotNull())
         .select(KEY, weekday_position(DATE).alias("weekday"), "promo", F.col("sales").cast("double").alias("sales"))
     )
