@@ -27,7 +27,8 @@ from panelprep.llm.tables import saved
 from panelprep.session import shared_path
 
 MAGIC = b"WAVELET1"
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 6 << 20
+KNOWN_WORDS = 1 << 19
 WORD_BITS = 64
 
 
@@ -44,7 +45,7 @@ class WaveletMatrix:
         digits = max(1, int(ids.max(initial=0)).bit_length())
         planes = []
         for digit in range(digits - 1, -1, -1):
-            ones = (ids >> digit & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << digit)) != 0
             packed = np.packbits(ones, bitorder="little")
             planes.append(np.pad(packed, (0, -len(packed) % 8)).view("<u8"))
             ids = np.concatenate([ids[~ones], ids[ones]])
@@ -147,16 +148,32 @@ def _splits(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(space & ((before > 32) & (before < 127) | latin)) + 1
 
 
-def encode(model: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def _word_ids(model: Tokenizer, words: list[str], known: dict[str, bytes]) -> list[bytes]:
+    """Ids of every word as 32-bit integers; ``known`` keeps those of earlier words and is emptied when it grows too large."""
+    fresh = [word for word in words if word not in known]
+    if len(known) + len(fresh) > KNOWN_WORDS:
+        known.clear()
+        fresh = words
+    for start in range(0, len(fresh), 4096):
+        lot = fresh[start : start + 4096]
+        known.update(zip(lot, (np.array(code.ids, np.uint32).tobytes() for code in model.encode_batch_fast(lot, add_special_tokens=False))))
+    return [known[word] for word in words]
+
+
+def encode(model: Tokenizer, texts: pa.Array, end_id: int, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, ``end_id`` after each, and the end place of each text. Every distinct word is tokenized once."""
     data, offsets = text_bytes(texts)
-    bounds = np.unique(np.concatenate([_splits(data), offsets])) if len(data) else offsets[:1]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    cut[_splits(data)] = True
+    bounds = np.flatnonzero(cut)
     ids, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     if len(bounds) > 1:
         words = span_strings(data, bounds).dictionary_encode()
-        found = [code.ids for code in model.encode_batch(words.dictionary.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
+        found = _word_ids(model, words.dictionary.cast(pa.large_string()).to_pylist(), known)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((x for part in found for x in part), np.uint32, int(sizes.sum()))
+        flat = np.frombuffer(b"".join(found), np.uint32)
+        sizes //= 4
         codes = words.indices.to_numpy(zero_copy_only=False)
         counts = sizes[codes]
         ids = flat[ragged((np.cumsum(sizes) - sizes)[codes], counts)]
@@ -180,7 +197,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str
 
     def write(batches):
         part, shard = TaskContext.get().partitionId(), 0
-        model = tokenizer(tokenizer_file)
+        model, known = tokenizer(tokenizer_file), {}
         store, root = _store(folder)
         store.create_dir(root)
         for batch in batches:
@@ -188,7 +205,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str
             for texts in slices(batch.column("text"), SHARD_BYTES):
                 keys = batch.column("key").slice(at, len(texts)).to_numpy(zero_copy_only=False)
                 at += len(texts)
-                ids, ends = encode(model, texts, end_id)
+                ids, ends = encode(model, texts, end_id, known)
                 name = posixpath.join(root, f"{part:06d}-{shard:06d}.tokens")
                 fresh = f"{name}.{uuid.uuid4().hex}"
                 with store.open_output_stream(fresh) as file:
