@@ -13,6 +13,7 @@ segmentations in any batch, partition or retry.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,8 @@ from panelprep.llm.spans import ragged, slices, span_strings, text_bytes
 
 #: A run without spaces is cut after this many bytes, at a character; no piece reaches over the cut.
 LONGEST_RUN = 96
+#: Ids decoded at a time.
+DECODE_LOT = 1 << 19
 SAMPLE = "ids:array<int>,log_prob:double,inclusion:double"
 
 
@@ -273,6 +276,15 @@ def sample(vocab: Vocabulary, texts: pa.Array, keys: np.ndarray, k: int) -> list
     return result
 
 
+def _as_lists(rows: list[list[tuple[np.ndarray, float, float]]]) -> pa.Array:
+    """Segmentations of every text as an Arrow list of structs."""
+    flat = [drawn for row in rows for drawn in row]
+    ends = lambda sizes: np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    ids = pa.ListArray.from_arrays(ends([len(ids) for ids, _, _ in flat]), np.concatenate([ids for ids, _, _ in flat]).astype(np.int32))
+    scores = [pa.array([drawn[i] for drawn in flat], pa.float64()) for i in (1, 2)]
+    return pa.ListArray.from_arrays(ends([len(row) for row in rows]), pa.StructArray.from_arrays([ids, *scores], names=["ids", "log_prob", "inclusion"]))
+
+
 def sampler(model_file: str, k: int = 2):
     """Column function of (text, integer key): array of ``k`` distinct segmentations, best perturbed score first.
 
@@ -281,25 +293,14 @@ def sampler(model_file: str, k: int = 2):
     empty text has one, without pieces. A null key counts as 0; equal rows get equal samples.
     """
 
-    def run(texts: pa.Array, keys: pa.Array) -> pa.Array:
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         vocab = vocabulary(model_file)
-        parts, at = [], 0
-        for part in slices(texts):
-            own = keys.slice(at, len(part)).fill_null(0).to_numpy(zero_copy_only=False)
-            at += len(part)
-            rows = sample(vocab, part, own, k)
-            flat = [drawn for row in rows for drawn in row]
-            sizes = np.array([len(ids) for ids, _, _ in flat])
-            ids = pa.ListArray.from_arrays(
-                np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), np.concatenate([ids for ids, _, _ in flat]).astype(np.int32)
-            )
-            found = pa.StructArray.from_arrays(
-                [ids, pa.array([score for _, score, _ in flat], pa.float64()), pa.array([chance for _, _, chance in flat], pa.float64())],
-                names=["ids", "log_prob", "inclusion"],
-            )
-            parts.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32), found))
-        kind = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("inclusion", pa.float64())]))
-        return pa.concat_arrays([part.cast(kind) for part in parts]) if parts else pa.array([], kind)
+        for texts, keys in batches:
+            at = 0
+            for part in slices(texts):
+                own = keys.slice(at, len(part)).fill_null(0).to_numpy(zero_copy_only=False)
+                at += len(part)
+                yield _as_lists(sample(vocab, part, own, k))
 
     return arrow_udf(run, f"array<struct<{SAMPLE}>>")
 
@@ -307,14 +308,24 @@ def sampler(model_file: str, k: int = 2):
 def decoder(model_file: str):
     """Column function: piece ids to text; the space put before each text on encoding is taken off. Null stays null."""
 
-    def run(lists: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = vocabulary(model_file)
-        ids = lists.flatten().to_numpy(zero_copy_only=False)
-        sizes = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-        lengths = vocab.lengths[ids]
-        raw = vocab.letters[ragged(vocab.starts[ids], lengths)].tobytes()
-        ends = np.concatenate([[0], np.cumsum(lengths)])[sizes]
-        texts = [raw[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        for lists in batches:
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            start = 0
+            while start < len(lists):
+                end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + DECODE_LOT, "right")))
+                yield _decoded(vocab, lists.slice(start, end - start))
+                start = end
 
     return arrow_udf(run, "string")
+
+
+def _decoded(vocab: Vocabulary, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    sizes = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    lengths = vocab.lengths[ids]
+    raw = vocab.letters[ragged(vocab.starts[ids], lengths)].tobytes()
+    ends = np.concatenate([[0], np.cumsum(lengths)])[sizes]
+    texts = [raw[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))

@@ -4,6 +4,8 @@ An Arrow string column is one byte buffer plus offsets, so a whole batch can be
 without making a Python string per text.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,9 +54,10 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES):
 def text_function(function, schema: str):
     """A column function that applies ``function(texts) -> Arrow array`` to slices of each batch."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [function(part) for part in slices(texts)] or [function(texts)]
-        return pa.concat_arrays(parts)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts):
+                yield function(part)
 
     return arrow_udf(run, schema)
 
