@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.llm import decontaminate, language, pieces, queries, simhash, toxicity
+from panelprep.llm import decontaminate, language, pieces, simhash, toxicity
 from panelprep.llm.tables import fold, saved, table
 
 FOUND = "__found"
@@ -20,8 +20,8 @@ FOUND = "__found"
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that their nearest labelled examples don't show to be toxic (score below 0.5)."""
-    learned = queries.labelled_documents(spark, sf_dir, "toxic", fold(F.col("labelled_id"), 5) != 0)
-    score = toxicity.scorer(toxicity.learn_examples(learned, "doc_id"))
+    labels = table(spark, sf_dir, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    score = toxicity.scorer(toxicity.learn_examples(table(spark, sf_dir, "documents"), labels, "doc_id"))
     return docs.withColumn(FOUND, score(docs["text"])).where(F.col(f"{FOUND}.score") < 0.5).drop(FOUND)
 
 

@@ -5,20 +5,13 @@ from __future__ import annotations
 import os
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.llm import decontaminate, embeddings, language, licenses, pages, pieces, quality, simhash, token_store, toxicity
 from panelprep.llm.tables import fold, table
 
 
-def labelled_documents(spark: SparkSession, base_dir: str, column: str, learned: Column) -> DataFrame:
-    """Documents with a label column, only where ``learned`` holds for ``labelled_id``."""
-    labels = table(spark, base_dir, "labels").select(F.col("doc_id").alias("labelled_id"), column).where(learned)
-    docs = table(spark, base_dir, "documents").select("doc_id", "text")
-    return docs.join(labels, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id")
-
-
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document. A third of the documents, ``held_out``, is never learned from."""
     docs = table(spark, base_dir, "documents")
@@ -31,22 +24,20 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document. A third of the documents, ``held_out``, is never learned from."""
-    learned = labelled_documents(spark, base_dir, "quality", fold(F.col("labelled_id"), 3) != 1)
-    score = quality.scorer(quality.learn_quality(learned, "doc_id"))
+    docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    score = quality.scorer(quality.learn_quality(docs, labels.where(fold(F.col("doc_id"), 3) != 1), "doc_id"))
     return (
-        table(spark, base_dir, "documents")
-        .select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), score("text").alias("score"))
+        docs.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), score("text").alias("score"))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document with its nearest labelled examples. A fifth, ``held_out``, is never learned from."""
-    learned = labelled_documents(spark, base_dir, "toxic", fold(F.col("labelled_id"), 5) != 0)
-    score = toxicity.scorer(toxicity.learn_examples(learned, "doc_id"))
+    docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    score = toxicity.scorer(toxicity.learn_examples(docs, labels.where(fold(F.col("doc_id"), 5) != 0), "doc_id"))
     return (
-        table(spark, base_dir, "documents")
-        .select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), score("text").alias("found"))
+        docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), score("text").alias("found"))
         .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence")
     )
 

@@ -33,3 +33,14 @@ def fold(key: Column, folds: int) -> Column:
 def bounded_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows in an order that depends only on the key, the same for any partitioning."""
     return frame.orderBy(F.xxhash64(F.lit(17), F.col(key)), F.col(key)).limit(rows)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text_col: str, label_col: str, rows: int) -> DataFrame:
+    """Texts of at most ``rows`` labelled keys as (key, text, label), without null texts.
+
+    The keys are drawn from the small label table, so the texts are filtered in one scan and not shuffled.
+    """
+    known = labels.where(F.col(label_col).isNotNull()).select(F.col(key).alias("key"), (F.col(label_col) == 1).alias("label"))
+    chosen = F.broadcast(bounded_sample(known, "key", rows))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(key).alias("own"), F.col(text_col).alias("text"))
+    return texts.join(chosen, F.col("own") == F.col("key")).select("key", "text", "label")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.llm.spans import letter_bytes, text_function, word_runs
-from panelprep.llm.tables import bounded_sample, saved
+from panelprep.llm.tables import labelled_sample, saved
 
 STEMS = (4, 5, 6)
 BLOCK = 64
@@ -114,7 +114,7 @@ def _vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray):
     return text, term, weight / norm[text]
 
 
-def learn_examples(labelled: DataFrame, key: str, text_col: str = "text", label_col: str = "toxic", rows: int = 12000, most_terms: int = 4000) -> Examples:
+def learn_examples(docs: DataFrame, labels: DataFrame, key: str, text_col: str = "text", label_col: str = "toxic", rows: int = 6000, most_terms: int = 4000) -> Examples:
     """Choose terms and index examples from at most ``rows`` labelled texts; rows without text or label are left out.
 
     A term is chosen when toxic documents hold it more often and the log-likelihood ratio of that
@@ -122,14 +122,8 @@ def learn_examples(labelled: DataFrame, key: str, text_col: str = "text", label_
     Near copies hold the same longest word, and documents that do count once, so that a text repeated
     with small changes does not lend weight to all its words.
     """
-    usable = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    chosen = F.broadcast(bounded_sample(usable.select(F.col(key).alias("chosen")), "chosen", rows))
-    taken = saved(
-        usable.join(chosen, usable[key] == chosen.chosen, "left_semi").select(
-            F.col(key).alias("key"), F.col(text_col).alias("text"), (F.col(label_col) == 1).cast("long").alias("toxic")
-        ),
-        "examples",
-    )
+    taken = labelled_sample(docs, labels, key, text_col, label_col, rows)
+    taken = saved(taken.select("key", "text", F.col("label").cast("long").alias("toxic")), "examples")
     total, bad = taken.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not bad or bad == total:
         return Examples(pa.array([], pa.large_string()), np.zeros(0), None, bad / total if total else 0.0)
