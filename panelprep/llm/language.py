@@ -162,7 +162,7 @@ def predictor(net: Network):
         starts, lengths, owner = _windows(offsets)
         padded = np.concatenate([data, np.zeros(WINDOW, np.uint8)])
         steps = np.arange(WINDOW)[:, None]
-        for lot in range(0, len(starts), LANES):
+        for lot in range(0, len(starts) if net.languages else 0, LANES):
             part = slice(lot, lot + LANES)
             inside = steps < lengths[part]
             codes = padded[starts[part] + steps] * inside
