@@ -19,7 +19,7 @@ from panelprep.operators.versions import upsert_versions
 from panelprep.plans.common import DATE, KEY, feed_lines, latest_store_days, store_days
 from panelprep.session import job_path
 from panelprep.sources.feed import ACCEPTED_COLUMNS, ACCEPTED_SCHEMA, FEED_COLUMNS, REJECT_COLUMNS, parse_feed
-from panelprep.streaming.sinks import read_partitioned
+from panelprep.streaming.sinks import newest_committed
 
 TIE_ORDER = ["sales", "customers", "open", "promo", "state_holiday", "school_holiday"]
 
@@ -95,12 +95,7 @@ VERSION = "version"
 
 def current_history(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None]:
     """``(version, table)`` of the newest committed version under ``root`` (``root/version=<n>``)."""
-    schema = merge_feed_schema()
-    versions = read_partitioned(spark, root, schema, VERSION)
-    newest = versions.agg(F.max(VERSION)).first()[0]
-    if newest is None:
-        return None, None
-    return newest, versions.where(F.col(VERSION) == newest).drop(VERSION)
+    return newest_committed(spark, root, merge_feed_schema(), VERSION)
 
 
 def merge_feed_schema() -> StructType:

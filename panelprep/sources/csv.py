@@ -7,6 +7,8 @@ name (never by position), the usual missing-value tokens become NULL, and an int
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -56,24 +58,43 @@ def _cast_text(c: Column, dtype) -> Column:
     return trimmed.try_cast(dtype)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Files of a folder, together where their header lines are equal."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value")
+    lines = lines.withColumn("order", F.monotonically_increasing_id()).where("at = 0")
+    first = lines.groupBy("file").agg(F.min_by("value", "order").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [row.files for row in groups.orderBy("header").collect()]
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files with a header.
+    """Read a CSV file, or a folder of them, each with a header.
 
-    With a schema, each schema column is taken by its header name, missing-value tokens become
-    NULL and the text is cast to the declared type (a value that does not parse becomes NULL).
-    A schema column absent from the header comes back as NULL. Without a schema, types are
-    inferred over the whole input.
+    With a schema, each schema column is taken by its name in the header of its own file, so files may
+    order their columns differently. Missing-value tokens become NULL and the text is cast to the
+    declared type; a value that does not parse, such as an impossible date, fails the read and is
+    named in the error. A schema column absent from a header comes back as NULL. Without a schema,
+    types are inferred over the whole input.
     """
     reader = spark.read.options(**_TEXT_OPTIONS)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     raw = reader.option("inferSchema", "false").csv(path)
+    if len(raw.inputFiles()) < 2:
+        return _typed(raw, schema)
+    parts = [_typed(reader.option("inferSchema", "false").csv(files), schema) for files in _files_by_header(spark, path)]
+    return reduce(DataFrame.unionAll, parts) if parts else _typed(raw, schema)
+
+
+def _typed(raw: DataFrame, schema: StructType) -> DataFrame:
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
         if field.name in present:
             text = _null_tokens(F.col(f"`{field.name}`"))
-            cols.append(_cast_text(text, field.dataType).alias(field.name))
+            wrong = F.raise_error(F.concat(F.lit(f"{field.name}: not a {field.dataType.simpleString()}: "), text))
+            value = F.coalesce(_cast_text(text, field.dataType), F.when(text.isNotNull(), wrong).cast(field.dataType))
+            cols.append(value.alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(cols)

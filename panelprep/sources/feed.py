@@ -109,13 +109,14 @@ def bind_and_validate(data: DataFrame) -> DataFrame:
     """Typed fields and the first failing reason for data lines joined to their ``header``.
 
     ``data`` carries ``text`` and ``header`` (NULL when the file's header is unknown, which counts
-    as a field-count mismatch).
+    as a field-count mismatch). Only numeric fields are trimmed, before anything else, so a padded
+    missing-value token in one of them is missing too; a padded date is a bad date.
     """
     fields = _split_fields(F.col("text"))
     raw = {}
     for name in FEED_COLUMNS:
         value = F.get(fields, F.array_position(F.col("header"), F.lit(name)).cast("int") - 1)
-        raw[name] = _null_token(value) if name in _TEXT else _null_token(F.trim(value))
+        raw[name] = _null_token(F.trim(value) if name in _COUNTS + _FLAGS else value)
     bound = data.withColumn("fields", fields).select(
         "*", *[raw[n].alias(f"_raw_{n}") for n in FEED_COLUMNS]
     )

@@ -90,7 +90,11 @@ def read_accepted(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 
 def read_rejected(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return read_batches(spark, tables.rejected, REJECT_SCHEMA).drop(BATCH)
+    """The quarantine so far. Lines whose file has no header yet count as field-count rejects, as in
+    the batch load, until the header arrives."""
+    rejected = read_batches(spark, tables.rejected, REJECT_SCHEMA).drop(BATCH)
+    waiting = read_waiting(spark, tables).withColumn("reason", F.lit("field_count"))
+    return rejected.unionByName(waiting.select(rejected.columns))
 
 
 def stream_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,8 +107,7 @@ def stream_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_waiting(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Data lines whose file's header has not arrived yet.
 
-    A stream cannot know that a header will never come, so such lines are neither accepted nor
-    quarantined; this table shows them. The batch load counts them as field-count rejects.
+    A stream cannot know that a header will never come, so such lines stay here to be parsed once it does.
     """
     waiting = read_batches(spark, tables.waiting, WAITING_SCHEMA).drop(BATCH)
     headers = read_batches(spark, tables.headers, HEADER_SCHEMA).select("file_name")

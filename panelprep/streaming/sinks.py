@@ -53,11 +53,21 @@ def _snapshots(table: str) -> str:
 
 def _latest_snapshot(spark: SparkSession, table: str, schema: StructType):
     """``(batch id, DataFrame)`` of the newest complete snapshot, or ``(None, None)``."""
-    snaps = read_partitioned(spark, _snapshots(table), schema, SNAPSHOT)
-    newest = snaps.agg(F.max(SNAPSHOT)).first()[0]
-    if newest is None:
+    return newest_committed(spark, _snapshots(table), schema, SNAPSHOT)
+
+
+def newest_committed(spark: SparkSession, root: str, schema: StructType, column: str):
+    """``(id, DataFrame)`` of the greatest ``<root>/<column>=<id>`` whose write was committed, or ``(None, None)``.
+
+    Spark puts a ``_SUCCESS`` file into a folder when all tasks of its write are done, so a folder
+    that a stopped job left half-written is passed over.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(root, f"{column}=*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    done = [int(status.getPath().getParent().getName().split("=")[1]) for status in found or []]
+    if not done:
         return None, None
-    return newest, snaps.where(F.col(SNAPSHOT) == newest).drop(SNAPSHOT)
+    return max(done), spark.read.schema(schema).parquet(posixpath.join(root, f"{column}={max(done)}"))
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: StructType, column: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from panelprep.functions.columns import utc_date
+
 from panelprep.plans import explore, history
 from panelprep.plans.common import latest_store_days
 from panelprep.streaming.daily_totals import read_daily_totals, run_daily_totals
 from panelprep.streaming.feed_load import FeedTables, read_accepted, read_rejected, read_waiting, run_feed_load
 from panelprep.streaming.latest_history import read_latest_history, run_latest_history
+from panelprep.streaming.sinks import newest_committed
+from panelprep.streaming.watermarked import read_closed_daily_totals, run_closed_daily_totals
 from panelprep.sources.tables import FEED_LINES_SCHEMA, STORE_DAYS_SCHEMA
 
 
@@ -78,3 +83,34 @@ def test_compaction_keeps_the_current_values(spark, tmp_path):
     assert compact_keyed(spark, table, schema, ["k"]) == 2
     assert compact_keyed(spark, table, schema, ["k"]) == 2
     assert sorted(map(tuple, read_keyed(spark, table, schema, ["k"]).collect())) == got
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/London"])
+def test_closed_days_drop_late_rows_across_restarts_and_growth(spark, small_dir, tmp_path, zone):
+    sd = spark.read.parquet(os.path.join(small_dir, "store_days.parquet")).select([f.name for f in STORE_DAYS_SCHEMA.fields])
+    kept_zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        part = F.when(utc_date("loaded_at") < "2014-03-31", 0).when(utc_date("loaded_at") < "2015-02-01", 1).otherwise(2)
+        src, table = str(tmp_path / "arrivals"), str(tmp_path / "closed")
+        for _ in _deliver_in_parts(spark, sd, part, 3, src):
+            rows = spark.readStream.schema(STORE_DAYS_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+            run_closed_daily_totals(rows, table, str(tmp_path / "cp"))
+            run_closed_daily_totals(rows, table, str(tmp_path / "cp"))
+        in_time = sd.where(F.datediff(utc_date("loaded_at"), "date") <= 7)
+        assert 0 < in_time.count() < sd.count()
+        expected = in_time.where(F.col("date") < F.lit("2015-07-23").cast("date")).groupBy("date").agg(
+            F.coalesce(F.sum("sales"), F.lit(0)).alias("total_sales"), F.count("*").alias("n_rows")
+        )
+        _same(read_closed_daily_totals(spark, table), expected)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", kept_zone)
+
+
+def test_half_written_snapshot_is_passed_over(spark, tmp_path):
+    schema = spark.range(1).schema
+    spark.range(5).write.parquet(str(tmp_path / "version=0"))
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(tmp_path / "version=1"))
+    version, rows = newest_committed(spark, str(tmp_path), schema, "version")
+    assert version == 0 and rows.count() == 5
+    assert newest_committed(spark, str(tmp_path / "none"), schema, "version") == (None, None)
