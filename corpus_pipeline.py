@@ -46,9 +46,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two sampled segmentations of each document, with the text that the first decodes to."""
+    """Two sampled segmentations of each document, with the text that the first decodes to once it is written."""
     model = posixpath.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     drawn = docs.select("doc_id", "lang", "source", pieces.sampler(model, 2)(docs["text"], docs["doc_id"]).alias("segmentations"))
+    drawn = saved(drawn, "segmentations")
     return drawn.withColumn("text", pieces.decoder(model)(F.col("segmentations")[0]["ids"]))
 
 

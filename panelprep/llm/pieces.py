@@ -25,8 +25,9 @@ from panelprep.llm.spans import ragged, slices, span_strings, text_bytes
 
 #: A run without spaces is cut after this many bytes, at a character; no piece reaches over the cut.
 LONGEST_RUN = 96
-#: Ids decoded at a time.
-DECODE_LOT = 1 << 19
+#: Bytes of text sampled, and ids decoded, at a time.
+SAMPLE_BYTES = 1 << 20
+DECODE_LOT = 1 << 18
 SAMPLE = "ids:array<int>,log_prob:double,inclusion:double"
 
 
@@ -297,7 +298,7 @@ def sampler(model_file: str, k: int = 2):
         vocab = vocabulary(model_file)
         for texts, keys in batches:
             at = 0
-            for part in slices(texts):
+            for part in slices(texts, SAMPLE_BYTES):
                 own = keys.slice(at, len(part)).fill_null(0).to_numpy(zero_copy_only=False)
                 at += len(part)
                 yield _as_lists(sample(vocab, part, own, k))

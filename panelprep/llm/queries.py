@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelprep.llm import decontaminate, embeddings, language, licenses, pages, pieces, quality, simhash, token_store, toxicity
-from panelprep.llm.tables import fold, table
+from panelprep.llm.tables import fold, saved, table
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,10 +78,14 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document, and whether each decodes to the document's text."""
+    """Two distinct sampled segmentations of every document, and whether each decodes to the document's text.
+
+    The segmentations are written first and decoded from the written table, in a step of its own.
+    """
     model = posixpath.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    drawn = docs.select("doc_id", "text", F.posexplode(pieces.sampler(model, 2)("text", "doc_id")).alias("draw", "found"))
+    drawn = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.posexplode(pieces.sampler(model, 2)("text", "doc_id")).alias("draw", "found"))
+    drawn = saved(drawn.select("doc_id", "mark", "draw", "found.*"), "pieces")
     return drawn.select(
-        "doc_id", "draw", "found.ids", "found.log_prob", "found.inclusion", (pieces.decoder(model)("found.ids") == F.col("text")).alias("exact")
+        "doc_id", "draw", "ids", "log_prob", "inclusion", (F.xxhash64(pieces.decoder(model)("ids")) == F.col("mark")).alias("exact")
     )
