@@ -21,7 +21,22 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def hand_over_in_small_batches(spark: SparkSession, rows: int = 512) -> None:
+    """Let Spark hand at most ``rows`` rows at a time to Python, unless the session has a smaller number.
+
+    Spark's default of 10,000 is meant for short values; with texts or token lists every copy of such
+    a batch, in the JVM and in Python, takes tens of megabytes per core. Results don't change.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, rows)
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One of the tables of a folder, in a session set up for long texts."""
+    hand_over_in_small_batches(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -27,7 +27,7 @@ from panelprep.llm.tables import saved
 from panelprep.session import shared_path
 
 MAGIC = b"WAVELET1"
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 KNOWN_WORDS = 1 << 19
 WORD_BITS = 64
 
