@@ -132,7 +132,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame, key: str, text_col: str =
     part = lambda n, of: F.when(n > 0, n * F.log(n / of)).otherwise(0.0)
     excess = 2 * (part(hit, df * share) + part(df - hit, df * (1 - share)))
     words = taken.select(text_function(_terms, "array<string>")("text").alias("terms"), "toxic")
-    words = words.select(F.try_element_at("terms", F.lit(1)).alias("longest"), "toxic", F.explode("terms").alias("term")).distinct()
+    words = words.select(F.try_element_at("terms", F.lit(1)).alias("longest"), "toxic", "terms")
+    words = words.select("longest", "toxic", F.explode("terms").alias("term")).distinct()
     counts = saved(words.groupBy("term").agg(F.count("*").alias("df"), F.sum("toxic").alias("hit")).where("df > 2"), "terms")
     least = 2 * math.log(max(2, counts.count())) + 2
     found = counts.where((hit > df * share) & (excess > least)).orderBy(excess.desc(), "term").limit(most_terms).collect()
