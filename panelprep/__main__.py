@@ -28,6 +28,8 @@ JOB_MODULES = (
     "panelprep.plans.prepare",
     "panelprep.plans.history",
     "panelprep.plans.forecast",
+    "panelprep.plans.trading",
+    "panelprep.plans.deliveries",
     "panelprep.streaming.daily_totals",
     "panelprep.streaming.latest_history",
     "panelprep.streaming.feed_load",

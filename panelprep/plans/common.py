@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelprep.operators.versions import latest_version
 from panelprep.sources.tables import load_raw, load_typed
@@ -55,3 +56,12 @@ def raw_tables(spark: SparkSession, base_dir: str, names=("store_days", "horizon
 def latest_store_days(history: DataFrame, count_name: str | None = "n_versions") -> DataFrame:
     """History reduced to the latest version of each store and day."""
     return latest_version(history, [KEY, DATE], VERSION_ORDER, count_name=count_name)
+
+
+def one_row_per_store(meta: DataFrame) -> DataFrame:
+    """Store attributes with one row per store: the smallest by type, assortment and distance, NULLs last."""
+    order = []
+    for c in STORE_ATTRIBUTES:
+        order += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    best = meta.groupBy(KEY).agg(F.min(F.struct(*order)).alias("_a"))
+    return best.select(KEY, *[F.col(f"_a.{c}").alias(c) for c in STORE_ATTRIBUTES])

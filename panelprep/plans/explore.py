@@ -218,9 +218,9 @@ def _long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
 def explore_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The data behind every chart of the sales exploration, as one long table.
 
-    Sections: sales histogram, box plot, correlations with sales, customers against sales, daily
-    trend with its rolling mean, weekday profiles (all and open days), promotion effect and
-    holiday means. Each section is one of the jobs above, reshaped to
+    Sections: sales histogram, box plot, correlations with sales, correlation matrix, customers
+    against sales, daily trend with its rolling mean, weekday profiles (all and open days), promotion
+    effect, promotion means and holiday means (all and open days). Each section is one of the jobs above, reshaped to
     ``(section, item, metric, value)`` so the report is a single small table.
     """
     parts = [
@@ -228,11 +228,13 @@ def explore_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
         _long(sales_box_stats(spark, base_dir), "box_plot", F.lit("sales"),
               ["q1", "median", "q3", "lower_whisker", "upper_whisker", "n_low", "n_high"]),
         _long(corr_with_sales(spark, base_dir), "corr_with_sales", F.col("column_name"), ["corr", "rank"]),
+        _long(corr_matrix(spark, base_dir), "corr_matrix", F.concat_ws(" ", "col_a", "col_b"), ["corr"]),
         _long(corr_customers_sales(spark, base_dir), "customers_vs_sales", F.lit("customers"), ["corr", "n_pairs"]),
         _long(rolling_mean_daily_totals(spark, base_dir), "daily_trend", F.col(DATE), ["total_sales", "rolling_mean"]),
         _long(weekday_profile_all_days(spark, base_dir), "weekday_all_days", F.col("weekday"), ["n_values", "mean_sales"]),
         _long(weekday_profile_open_days(spark, base_dir), "weekday_open_days", F.col("weekday"), ["n_values", "mean_sales"]),
         _long(promo_effect(spark, base_dir), "promo_effect", F.col("label"), ["n_sales", "mean_sales", "median_sales", "std_sales"]),
+        _long(promo_conditional_means(spark, base_dir), "promo_means", F.col("promo"), ["mean_all", "mean_open"]),
         _long(holiday_conditional_means(spark, base_dir), "holiday_means", F.col("state_holiday"),
               ["n_rows", "open_rows", "mean_all", "mean_open"]),
     ]

@@ -11,14 +11,14 @@ folder only after all its tasks succeed, so a rerun after a stop neither loses n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from panelprep.operators.versions import upsert_versions
 from panelprep.plans.common import DATE, KEY, feed_lines, latest_store_days, store_days
 from panelprep.session import job_path
-from panelprep.sources.feed import ACCEPTED_COLUMNS, ACCEPTED_SCHEMA, FEED_COLUMNS, REJECT_COLUMNS, parse_feed
+from panelprep.sources.feed import ACCEPTED_SCHEMA, FEED_COLUMNS, REJECT_COLUMNS, parse_feed
 from panelprep.streaming.sinks import newest_committed
 
 TIE_ORDER = ["sales", "customers", "open", "promo", "state_holiday", "school_holiday"]
@@ -40,20 +40,22 @@ def latest_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_keyed(latest, job_path(spark, "tables", "latest_history", base_dir), [KEY, DATE])
 
 
-def load_feed(lines: DataFrame, path: str) -> dict[str, DataFrame]:
+def load_feed(
+    lines: DataFrame, path: str, columns: list[str] = FEED_COLUMNS, file_keys: list[str] | None = None
+) -> dict[str, DataFrame]:
     """Parse delivery lines and write accepted rows and rejects in one pass.
 
     The parsed data lines are written once, partitioned by ``outcome``; the typed table and the
     quarantine are the two partitions, read back with partition pruning.
     """
-    parsed = parse_feed(lines).where(F.col("kind") == "data")
+    parsed = parse_feed(lines, columns, file_keys).where(F.col("kind") == "data")
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    cols = ["line_id", "line", "reason", *ACCEPTED_COLUMNS]
-    staged = parsed.select(*cols, outcome.alias("outcome"))
+    accepted = ["file_name", "line_no", *columns, *(c for c in ("received_at",) if c in lines.columns)]
+    staged = parsed.select("line_id", "line", "reason", *accepted, outcome.alias("outcome"))
     staged.write.mode("overwrite").partitionBy("outcome").parquet(path)
     written = lines.sparkSession.read.schema(staged.schema).parquet(path)
     return {
-        "accepted": written.where(F.col("outcome") == "accepted").select(ACCEPTED_COLUMNS),
+        "accepted": written.where(F.col("outcome") == "accepted").select(accepted),
         "rejected": written.where(F.col("outcome") == "rejected").select(REJECT_COLUMNS),
     }
 
@@ -90,6 +92,22 @@ def upsert_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_keyed(merged, job_path(spark, "tables", "history_upserted", base_dir), [KEY, DATE])
 
 
+def history_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each store and day with the span in which it was current.
+
+    A load that repeats the values before it starts no version, so exact re-sends leave no trace; of
+    several rows loaded at the same time the greatest counts. ``valid_to`` is NULL for the current version.
+    """
+    values = F.struct(*TIE_ORDER)
+    loads = store_days(spark, base_dir).groupBy(KEY, DATE, "loaded_at").agg(F.max(values).alias("v"))
+    w = Window.partitionBy(KEY, DATE).orderBy("loaded_at")
+    changed = loads.withColumn("same", F.col("v").eqNullSafe(F.lag("v").over(w))).where(~F.col("same"))
+    return changed.select(
+        KEY, DATE, F.row_number().over(w).cast("int").alias("version_no"), "v.*",
+        F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(w).alias("valid_to"),
+    )
+
+
 VERSION = "version"
 
 

@@ -24,6 +24,7 @@ from panelprep.plans.common import (
     STORE_ATTRIBUTES,
     horizon_days,
     latest_store_days,
+    one_row_per_store,
     store_days,
     store_meta,
 )
@@ -138,13 +139,5 @@ def store_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("total_sales"),
         F.avg(F.when(is_open, F.col("sales"))).alias("mean_open_sales"),
     )
-    order = []
-    for c in STORE_ATTRIBUTES:
-        order += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
-    attrs = (
-        filled_meta(store_meta(spark, base_dir))
-        .groupBy(KEY)
-        .agg(F.min(F.struct(*order)).alias("_a"))
-        .select(KEY, *[F.col(f"_a.{c}").alias(c) for c in STORE_ATTRIBUTES])
-    )
+    attrs = one_row_per_store(filled_meta(store_meta(spark, base_dir)))
     return summary.join(attrs, KEY, "left")

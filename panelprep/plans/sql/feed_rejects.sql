@@ -13,12 +13,12 @@ WITH l AS (
   SELECT *,
          CASE WHEN (CASE WHEN coalesce(list_position(header, 'store_id'), 0) > 0 THEN fields[list_position(header, 'store_id')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE (CASE WHEN coalesce(list_position(header, 'store_id'), 0) > 0 THEN fields[list_position(header, 'store_id')] END) END AS r_store_id,
          CASE WHEN (CASE WHEN coalesce(list_position(header, 'date'), 0) > 0 THEN fields[list_position(header, 'date')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE (CASE WHEN coalesce(list_position(header, 'date'), 0) > 0 THEN fields[list_position(header, 'date')] END) END AS r_date,
-         CASE WHEN trim(CASE WHEN coalesce(list_position(header, 'sales'), 0) > 0 THEN fields[list_position(header, 'sales')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'sales'), 0) > 0 THEN fields[list_position(header, 'sales')] END) END AS r_sales,
-         CASE WHEN trim(CASE WHEN coalesce(list_position(header, 'customers'), 0) > 0 THEN fields[list_position(header, 'customers')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'customers'), 0) > 0 THEN fields[list_position(header, 'customers')] END) END AS r_customers,
-         CASE WHEN trim(CASE WHEN coalesce(list_position(header, 'open'), 0) > 0 THEN fields[list_position(header, 'open')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'open'), 0) > 0 THEN fields[list_position(header, 'open')] END) END AS r_open,
-         CASE WHEN trim(CASE WHEN coalesce(list_position(header, 'promo'), 0) > 0 THEN fields[list_position(header, 'promo')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'promo'), 0) > 0 THEN fields[list_position(header, 'promo')] END) END AS r_promo,
+         CASE WHEN (CASE WHEN coalesce(list_position(header, 'sales'), 0) > 0 THEN fields[list_position(header, 'sales')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'sales'), 0) > 0 THEN fields[list_position(header, 'sales')] END) END AS r_sales,
+         CASE WHEN (CASE WHEN coalesce(list_position(header, 'customers'), 0) > 0 THEN fields[list_position(header, 'customers')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'customers'), 0) > 0 THEN fields[list_position(header, 'customers')] END) END AS r_customers,
+         CASE WHEN (CASE WHEN coalesce(list_position(header, 'open'), 0) > 0 THEN fields[list_position(header, 'open')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'open'), 0) > 0 THEN fields[list_position(header, 'open')] END) END AS r_open,
+         CASE WHEN (CASE WHEN coalesce(list_position(header, 'promo'), 0) > 0 THEN fields[list_position(header, 'promo')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'promo'), 0) > 0 THEN fields[list_position(header, 'promo')] END) END AS r_promo,
          CASE WHEN (CASE WHEN coalesce(list_position(header, 'state_holiday'), 0) > 0 THEN fields[list_position(header, 'state_holiday')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE (CASE WHEN coalesce(list_position(header, 'state_holiday'), 0) > 0 THEN fields[list_position(header, 'state_holiday')] END) END AS r_state_holiday,
-         CASE WHEN trim(CASE WHEN coalesce(list_position(header, 'school_holiday'), 0) > 0 THEN fields[list_position(header, 'school_holiday')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'school_holiday'), 0) > 0 THEN fields[list_position(header, 'school_holiday')] END) END AS r_school_holiday
+         CASE WHEN (CASE WHEN coalesce(list_position(header, 'school_holiday'), 0) > 0 THEN fields[list_position(header, 'school_holiday')] END) IN ('', 'NA', 'N/A', 'null', 'NaN', 'None') THEN NULL ELSE trim(CASE WHEN coalesce(list_position(header, 'school_holiday'), 0) > 0 THEN fields[list_position(header, 'school_holiday')] END) END AS r_school_holiday
   FROM d
 ), p AS (
   SELECT *,

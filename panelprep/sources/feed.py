@@ -13,11 +13,14 @@ Rules:
 * one leading byte-order mark is removed from line 1, one trailing carriage return from every line;
 * lines that are empty after that are skipped;
 * fields split on commas; a field wholly inside double quotes loses them;
-* the tokens in ``NULL_TOKENS`` (exact case) mean NULL; numeric fields are first trimmed of spaces;
+* a field equal to one of ``NULL_TOKENS`` (exact case, no padding) is NULL; other numeric fields are trimmed of spaces;
 * a data line is rejected, with the first reason that applies, for ``field_count`` (a field count
   other than the header's), ``missing_key`` (no store_id or date), ``bad_date`` (not a valid
   ``yyyy-MM-dd`` calendar date) or ``bad_number`` (sales or customers not plain digits, a flag not
-  0, 1, 0.0 or 1.0).
+  0, 1, 0.0 or 1.0, a distance not digits with an optional decimal part).
+
+The same rules read the other files a chain delivers, the plan of coming days and the store attributes,
+which differ only in their columns.
 """
 
 from __future__ import annotations
@@ -30,8 +33,10 @@ from panelprep.functions.columns import NULL_TOKENS
 
 # The eight data columns a delivery carries, in the order of the typed output.
 FEED_COLUMNS = ["store_id", "date", "sales", "customers", "open", "promo", "state_holiday", "school_holiday"]
-_TEXT = ["store_id", "state_holiday"]
+HORIZON_COLUMNS = ["store_id", "date", "customers", "open", "promo", "state_holiday", "school_holiday"]
+STORE_COLUMNS = ["store_id", "store_type", "assortment", "competition_distance"]
 _COUNTS = ["sales", "customers"]
+_DISTANCES = ["competition_distance"]
 _FLAGS = ["open", "promo", "school_holiday"]
 _FLAG_VALUES = ["0", "1", "0.0", "1.0"]
 
@@ -98,75 +103,73 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", text).withColumn("kind", kind)
 
 
-def file_headers(cleaned: DataFrame) -> DataFrame:
+def file_headers(cleaned: DataFrame, file_keys: list[str] | None = None) -> DataFrame:
     """One row per file: its header field names."""
     return cleaned.where(F.col("kind") == "header").select(
-        "file_name", _split_fields(F.col("text")).alias("header")
+        *(file_keys or ["file_name"]), _split_fields(F.col("text")).alias("header")
     )
 
 
-def bind_and_validate(data: DataFrame) -> DataFrame:
+def _typed_field(name: str, raw: Column) -> Column:
+    """The value of a field, NULL where its text does not fit the column."""
+    number = F.trim(raw)
+    if name == "date":
+        day = F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).cast("date")
+        return F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}\z"), day)
+    if name in _COUNTS:
+        return F.when(number.rlike(r"^[0-9]+\z"), number.try_cast("bigint"))
+    if name in _FLAGS:
+        return F.when(number.isin(_FLAG_VALUES), number.try_cast("double").cast("int"))
+    if name in _DISTANCES:
+        return F.when(number.rlike(r"^[0-9]+(\.[0-9]+)?\z"), number.try_cast("double"))
+    return raw
+
+
+def bind_and_validate(data: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
     """Typed fields and the first failing reason for data lines joined to their ``header``.
 
     ``data`` carries ``text`` and ``header`` (NULL when the file's header is unknown, which counts
-    as a field-count mismatch). Only numeric fields are trimmed, before anything else, so a padded
-    missing-value token in one of them is missing too; a padded date is a bad date.
+    as a field-count mismatch). A padded missing-value token is no missing value: it makes a bad number
+    or a bad date.
     """
     fields = _split_fields(F.col("text"))
-    raw = {}
-    for name in FEED_COLUMNS:
-        value = F.get(fields, F.array_position(F.col("header"), F.lit(name)).cast("int") - 1)
-        raw[name] = _null_token(F.trim(value) if name in _COUNTS + _FLAGS else value)
-    bound = data.withColumn("fields", fields).select(
-        "*", *[raw[n].alias(f"_raw_{n}") for n in FEED_COLUMNS]
-    )
-    r = {n: F.col(f"_raw_{n}") for n in FEED_COLUMNS}
-
-    parsed_date = F.when(
-        r["date"].rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_timestamp(r["date"], F.lit("yyyy-MM-dd")).cast("date")
-    )
-    counts = {n: F.when(r[n].rlike(r"^[0-9]+\z"), r[n].try_cast("bigint")) for n in _COUNTS}
-    flags = {n: F.when(r[n].isin(_FLAG_VALUES), r[n].cast("double").cast("int")) for n in _FLAGS}
-
-    bad_number = F.lit(False)
-    for n in _COUNTS:
-        bad_number = bad_number | (r[n].isNotNull() & counts[n].isNull())
-    for n in _FLAGS:
-        bad_number = bad_number | (r[n].isNotNull() & flags[n].isNull())
-
-    reason = (
-        F.when(F.col("header").isNull() | (F.size("fields") != F.size("header")), F.lit("field_count"))
-        .when(r["store_id"].isNull() | r["date"].isNull(), F.lit("missing_key"))
-        .when(parsed_date.isNull(), F.lit("bad_date"))
-        .when(bad_number, F.lit("bad_number"))
-    )
-    typed_cols = {
-        "store_id": r["store_id"],
-        "date": parsed_date,
-        "sales": counts["sales"],
-        "customers": counts["customers"],
-        "open": flags["open"],
-        "promo": flags["promo"],
-        "state_holiday": r["state_holiday"],
-        "school_holiday": flags["school_holiday"],
+    raw = {
+        name: _null_token(F.get(fields, F.array_position(F.col("header"), F.lit(name)).cast("int") - 1)) for name in columns
     }
-    keep = [c for c in data.columns if c not in ("header",)]
-    return bound.select(*keep, *[typed_cols[n].alias(n) for n in FEED_COLUMNS], reason.alias("reason"))
+    bound = data.withColumn("fields", fields).select("*", *[raw[n].alias(f"_raw_{n}") for n in columns])
+    r = {n: F.col(f"_raw_{n}") for n in columns}
+    value = {n: _typed_field(n, r[n]) for n in columns}
+
+    no_key, bad_number = F.lit(False), F.lit(False)
+    for n in columns:
+        if n in ("store_id", "date"):
+            no_key = no_key | r[n].isNull()
+        elif n in _COUNTS + _FLAGS + _DISTANCES:
+            bad_number = bad_number | (r[n].isNotNull() & value[n].isNull())
+    reason = F.when(F.col("header").isNull() | (F.size("fields") != F.size("header")), F.lit("field_count")).when(
+        no_key, F.lit("missing_key")
+    )
+    if "date" in columns:
+        reason = reason.when(value["date"].isNull(), F.lit("bad_date"))
+    reason = reason.when(bad_number, F.lit("bad_number"))
+    keep = [c for c in data.columns if c != "header"]
+    return bound.select(*keep, *[value[n].alias(n) for n in columns], reason.alias("reason"))
 
 
-def parse_feed(lines: DataFrame) -> DataFrame:
+def parse_feed(lines: DataFrame, columns: list[str] = FEED_COLUMNS, file_keys: list[str] | None = None) -> DataFrame:
     """Classify and parse every delivered line.
 
-    Returns the input columns plus ``kind`` ('header', 'blank' or 'data'), the eight typed data
-    columns and ``reason`` (NULL for an accepted data line and for headers and blank lines).
+    Returns the input columns plus ``kind`` ('header', 'blank' or 'data'), the typed data ``columns``
+    and ``reason`` (NULL for an accepted data line and for headers and blank lines). ``file_keys`` tell
+    one file from another: its name, or name and arrival where files come again under their name.
     """
     cleaned = clean_lines(lines)
-    headers = file_headers(cleaned)
-    data = cleaned.where(F.col("kind") == "data").join(headers, "file_name", "left")
-    parsed = bind_and_validate(data)
+    headers = file_headers(cleaned, file_keys)
+    data = cleaned.where(F.col("kind") == "data").join(headers, file_keys or ["file_name"], "left")
+    parsed = bind_and_validate(data, columns)
     others = cleaned.where(F.col("kind") != "data").select(
         *cleaned.columns,
-        *[F.lit(None).cast(parsed.schema[n].dataType).alias(n) for n in FEED_COLUMNS],
+        *[F.lit(None).cast(parsed.schema[n].dataType).alias(n) for n in columns],
         F.lit(None).cast("string").alias("reason"),
     )
     return parsed.select(others.columns).unionByName(others)

@@ -25,6 +25,8 @@ FILE_A = [
     "# totals\r",
     "2015-06-01,,1,0,5,5,0,0\r",
     "2015-06-01, store_10,1,0,0,0,0,a\r",
+    "2015-06-01,store_11,1,0, null ,5,0,0\r",
+    " 2015-06-01 ,store_11,1,0,5,5,0,0\r",
 ]
 FILE_B_WITHOUT_HEADER = ["store_1,2015-06-01,1,1,1,1,0,0"]
 
@@ -47,9 +49,9 @@ def test_parse_binds_by_header_and_quarantines_with_first_reason(spark):
     assert (ok[3].store_id, ok[3].sales, ok[3].customers, ok[3].state_holiday) == ("store_8", None, None, None)
     assert ok[13].store_id == " store_10" and ok[13].state_holiday == "a"
     reasons = {r.line_no: r.reason for r in rejected_lines(parsed).collect() if r.file_name == "incoming/a.csv"}
-    assert set(reasons) == {4, 5, 6, 7, 8, 9, 11, 12}
+    assert set(reasons) == {4, 5, 6, 7, 8, 9, 11, 12, 14, 15}
     assert reasons[4] == reasons[5] == reasons[6] == "bad_date"
-    assert reasons[7] == reasons[8] == "bad_number"
+    assert reasons[7] == reasons[8] == reasons[14] == "bad_number" and reasons[15] == "bad_date"
     assert reasons[9] == reasons[11] == "field_count"
     assert reasons[12] == "missing_key"
     b_lines = [r for r in rejected_lines(parsed).collect() if r.file_name == "incoming/b.csv"]
