@@ -14,10 +14,11 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     """Write the frame below the session's shared checkpoint folder and read it back.
 
     Later steps start from the files, so a lost executor costs a re-read, not a recomputation.
+    Token lists and texts take a third less room with zstd than with Spark's default.
     """
     spark = frame.sparkSession
     path = shared_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
