@@ -37,7 +37,7 @@ def spellings(names: pa.Array) -> list[pa.Array]:
 
 
 def _terms(texts: pa.Array) -> pa.Array:
-    """Distinct terms of every text, the longest first."""
+    """Distinct terms of every text in order."""
     owner, codes, names = word_runs(texts, letter_bytes())
     found, count = [], max(1, len(names))
     seen = np.unique(owner * count + codes)
@@ -45,8 +45,7 @@ def _terms(texts: pa.Array) -> pa.Array:
     for terms in spellings(names):
         found.append(pa.table({"text": owner, "term": terms.take(pa.array(codes))}))
     table = pa.concat_tables(found).filter(pc.field("term").is_valid()).group_by(["text", "term"]).aggregate([])
-    table = table.append_column("length", pc.binary_length(table["term"]))
-    table = table.sort_by([("text", "ascending"), ("length", "descending"), ("term", "ascending")])
+    table = table.sort_by([("text", "ascending"), ("term", "ascending")])
     sizes = np.bincount(table["text"].to_numpy(), minlength=len(texts))
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     values = table["term"].combine_chunks()
@@ -119,21 +118,22 @@ def learn_examples(docs: DataFrame, labels: DataFrame, key: str, text_col: str =
 
     A term is chosen when toxic documents hold it more often and the log-likelihood ratio of that
     excess beats what the best of so many random terms would reach; at most the ``most_terms`` strongest.
-    Near copies hold the same longest word, and documents that do count once, so that a text repeated
-    with small changes does not lend weight to all its words.
+    Documents with the same list of terms are copies and count once, so that a repeated text does not
+    lend weight to all its words.
     """
     taken = labelled_sample(docs, labels, key, text_col, label_col, rows)
     taken = saved(taken.select("key", "text", F.col("label").cast("long").alias("toxic")), "examples")
     total, bad = taken.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not bad or bad == total:
         return Examples(pa.array([], pa.large_string()), np.zeros(0), None, bad / total if total else 0.0)
+    words = taken.select(text_function(_terms, "array<string>")("text").alias("terms"), "toxic")
+    words = saved(words.withColumn("copy", F.xxhash64("terms")).dropDuplicates(["copy", "toxic"]), "words")
+    total, bad = words.agg(F.count("*"), F.sum("toxic")).first()
     share = bad / total
     df, hit = F.col("df").cast("double"), F.col("hit").cast("double")
     part = lambda n, of: F.when(n > 0, n * F.log(n / of)).otherwise(0.0)
     excess = 2 * (part(hit, df * share) + part(df - hit, df * (1 - share)))
-    words = taken.select(text_function(_terms, "array<string>")("text").alias("terms"), "toxic")
-    words = words.select(F.try_element_at("terms", F.lit(1)).alias("longest"), "toxic", "terms")
-    words = words.select("longest", "toxic", F.explode("terms").alias("term")).distinct()
+    words = words.select("toxic", F.explode("terms").alias("term"))
     counts = saved(words.groupBy("term").agg(F.count("*").alias("df"), F.sum("toxic").alias("hit")).where("df > 2"), "terms")
     least = 2 * math.log(max(2, counts.count())) + 2
     found = counts.where((hit > df * share) & (excess > least)).orderBy(excess.desc(), "term").limit(most_terms).collect()

@@ -54,6 +54,23 @@ def test_nearest_examples_are_exact():
         assert np.allclose(scores, expected) and np.allclose((dense @ query)[near], scores)
 
 
+def toxic_scores(spark, labelled, texts):
+    """Scores of texts after learning from (text, toxic) pairs."""
+    rows = spark.createDataFrame([(i, text, toxic) for i, (text, toxic) in enumerate(labelled)], "doc_id long, text string, toxic int")
+    examples = toxicity.learn_examples(rows.drop("toxic"), rows.drop("text"), "doc_id")
+    new = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [row[0] for row in new.orderBy("doc_id").select(toxicity.scorer(examples)("text")["score"]).collect()]
+
+
+def test_short_toxic_texts_with_the_same_longest_word(spark):
+    """The insult is made up for the test."""
+    short = [a + b for a in "bcdfgklm" for b in "aeiou"]
+    labelled = [(f"{word} grumblesnout {other}", 1) for word, other in zip(short, short[7:])]
+    labelled += [(f"{word} garden {other} flowers", 0) for word in short[:10] for other in short[10:20]]
+    bad, good = toxic_scores(spark, labelled, ["zu grumblesnout zo", "zu garden zo flowers"])
+    assert bad > 0.5 > good
+
+
 def test_odd_texts_and_missing_labels(spark, docs):
     rows = docs(ODD)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int, lang string, text string")
