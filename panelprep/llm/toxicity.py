@@ -1,15 +1,14 @@
 """Toxicity by nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over terms that labelled documents show to be
-tied to toxicity: whole words and word beginnings, so that inflected forms meet. The examples lie in an
-inverted index whose postings are cut into blocks; the largest weight of each block bounds what it
+Texts are compared by the cosine of their TF-IDF vectors over all terms of the labelled examples: whole
+words and word beginnings, so that inflected forms meet. A term weighs more the closer labels follow it.
+The examples lie in an inverted index cut into blocks; the largest weights of each block bound what it
 can add, and blocks that cannot reach the best ``k`` are skipped, which leaves the result exact.
 Examples vote with their similarity.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelprep.llm.spans import letter_bytes, text_function, word_runs
+from panelprep.llm.spans import letter_bytes, ragged, text_function, word_runs
 from panelprep.llm.tables import labelled_sample, saved
 
 STEMS = (4, 5, 6)
 BLOCK = 64
+COMMON = 8
 
 
 def spellings(names: pa.Array) -> list[pa.Array]:
@@ -53,34 +53,47 @@ def _terms(texts: pa.Array) -> pa.Array:
 
 
 class Index:
-    """TF-IDF vectors of labelled examples as block-max postings."""
+    """TF-IDF vectors of labelled examples in blocks, with the largest weight of each common term in a block.
+
+    Postings of rare terms are short and are added up whole. Terms that more than one in ``COMMON``
+    examples hold are stored as full rows of each block and read only in blocks that can reach the best ``k``.
+    """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, toxic: np.ndarray, keys: np.ndarray, size: int):
+        self.toxic, self.keys = toxic, keys
+        self.blocks = -(-max(1, len(toxic)) // BLOCK)
+        common = np.bincount(terms, minlength=size) * COMMON > len(toxic)
+        self.place = np.where(common, np.cumsum(common) - 1, -1)
+        full = common[terms]
+        self.common = np.zeros((self.blocks, int(common.sum()), BLOCK), np.float32)
+        self.common[rows[full] // BLOCK, self.place[terms[full]], rows[full] % BLOCK] = weights[full]
+        self.most = self.common.max(2)
+        rows, terms, weights = rows[~full], terms[~full], weights[~full]
         order = np.lexsort((rows, terms))
-        self.rows, self.weights, self.toxic, self.keys = rows[order], weights[order], toxic, keys
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
         self.starts = np.searchsorted(terms[order], np.arange(size + 1))
-        self.blocks = -(-max(1, len(toxic)) // BLOCK)
-        self.most = np.zeros((size, self.blocks), np.float32)
-        np.maximum.at(self.most, (terms, rows // BLOCK), np.nextafter(weights.astype(np.float32), np.float32(np.inf)))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples with the largest positive cosine, ties to the earlier example, and their cosines."""
-        bound = weights @ self.most[terms]
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        at = ragged(self.starts[terms], sizes)
+        sums = np.bincount(self.rows[at], self.weights[at] * np.repeat(weights, sizes), self.blocks * BLOCK).reshape(-1, BLOCK)
+        place = self.place[terms]
+        full = np.zeros(self.most.shape[1], np.float32)
+        full[place[place >= 0]] = weights[place >= 0]
+        bound = (sums.max(1) + self.most @ full) * (1 + 1e-5)
         order = np.argsort(-bound, kind="stable")
         rows, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        lots = [(self.rows[self.starts[t] : self.starts[t + 1]], self.weights[self.starts[t] : self.starts[t + 1]]) for t in terms]
-        step = 4
+        step = 8
         for first in range(0, len(order), step):
             chosen = order[first : first + step]
-            if bound[chosen[0]] <= 0 or len(rows) == k and bound[chosen[0]] * (1 + 1e-6) < least:
+            chosen = chosen[(bound[chosen] > 0) & (bound[chosen] >= least)]
+            if not len(chosen):
                 break
-            for block in chosen:
-                sums = np.zeros(BLOCK)
-                for (own, values), weight in zip(lots, weights):
-                    a, b = np.searchsorted(own, (block * BLOCK, (block + 1) * BLOCK))
-                    sums[own[a:b] - block * BLOCK] += weight * values[a:b]
-                hit = np.flatnonzero(sums)
-                rows, scores = np.concatenate([rows, hit + block * BLOCK]), np.concatenate([scores, sums[hit]])
+            found = sums[chosen] + np.stack([full @ self.common[block] for block in chosen])
+            block, inside = np.nonzero((found > 0) & (found >= least))
+            rows = np.concatenate([rows, chosen[block] * BLOCK + inside])
+            scores = np.concatenate([scores, found[block, inside]])
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
             least = scores[-1] if len(scores) == k else 0.0
@@ -89,37 +102,41 @@ class Index:
 
 @dataclass
 class Examples:
-    """What scoring needs: chosen terms with their weights, the index, and the toxic share without any term."""
+    """What scoring needs: all terms with their weights, the index, and the toxic share without any term."""
 
     terms: pa.Array
-    idf: np.ndarray
+    strength: np.ndarray
     index: Index | None
     base: float
 
 
-def _vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray):
+def _vectors(texts: pa.Array, terms: pa.Array, strength: np.ndarray):
     """Unit TF-IDF vectors as parallel arrays (text, term, weight), by text; texts without a term have no row."""
     owner, codes, names = word_runs(texts, letter_bytes())
     size = max(1, len(terms))
     found = []
-    for spelled in spellings(names):
-        known = pc.index_in(spelled, terms).fill_null(-1).to_numpy(zero_copy_only=False)
-        term = known[codes] if len(codes) else np.zeros(0, np.int64)
+    known = pc.index_in(pa.concat_arrays(spellings(names)), terms, skip_nulls=True).fill_null(-1).to_numpy(zero_copy_only=False)
+    for spelled in known.reshape(1 + len(STEMS), len(names)):
+        term = spelled[codes].astype(np.int64)
         found.append(owner[term >= 0] * size + term[term >= 0])
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     text, term = cells // size, cells % size
-    weight = (1 + np.log(counts)) * idf[term] if len(cells) else np.zeros(0)
+    weight = (1 + np.log(counts)) * strength[term] if len(cells) else np.zeros(0)
     norm = np.sqrt(np.bincount(text, weight**2, len(texts)))
     return text, term, weight / norm[text]
 
 
-def learn_examples(docs: DataFrame, labels: DataFrame, key: str, text_col: str = "text", label_col: str = "toxic", rows: int = 6000, most_terms: int = 4000) -> Examples:
-    """Choose terms and index examples from at most ``rows`` labelled texts; rows without text or label are left out.
+def _tie(part: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """One side of the log-likelihood ratio: n log(n / expected), 0 for n = 0."""
+    return part * np.log(np.maximum(part, 1) / expected)
+
+
+def learn_examples(docs: DataFrame, labels: DataFrame, key: str, text_col: str = "text", label_col: str = "toxic", rows: int = 6000) -> Examples:
+    """Index at most ``rows`` labelled texts with all their terms; rows without text or label are left out.
 
-    A term is chosen when toxic documents hold it more often and the log-likelihood ratio of that
-    excess beats what the best of so many random terms would reach; at most the ``most_terms`` strongest.
-    Documents with the same list of terms are copies and count once, so that a repeated text does not
-    lend weight to all its words.
+    A term weighs its IDF times one plus the log-likelihood ratio between its toxic share and that of all
+    documents: everyday words alone say little about toxicity, and rare ones still count. Documents with
+    the same list of terms are copies and count once, so that a repeated text does not lend weight to all its words.
     """
     taken = labelled_sample(docs, labels, key, text_col, label_col, rows)
     taken = saved(taken.select("key", "text", F.col("label").cast("long").alias("toxic")), "examples")
@@ -130,42 +147,42 @@ def learn_examples(docs: DataFrame, labels: DataFrame, key: str, text_col: str =
     words = saved(words.withColumn("copy", F.xxhash64("terms")).dropDuplicates(["copy", "toxic"]), "words")
     total, bad = words.agg(F.count("*"), F.sum("toxic")).first()
     share = bad / total
-    df, hit = F.col("df").cast("double"), F.col("hit").cast("double")
-    part = lambda n, of: F.when(n > 0, n * F.log(n / of)).otherwise(0.0)
-    excess = 2 * (part(hit, df * share) + part(df - hit, df * (1 - share)))
-    words = words.select("toxic", F.explode("terms").alias("term"))
-    counts = saved(words.groupBy("term").agg(F.count("*").alias("df"), F.sum("toxic").alias("hit")).where("df > 2"), "terms")
-    least = 2 * math.log(max(2, counts.count())) + 2
-    found = counts.where((hit > df * share) & (excess > least)).orderBy(excess.desc(), "term").limit(most_terms).collect()
-    terms = pa.array([row.term for row in found], pa.large_string())
-    idf = np.array([math.log(1 + total / row.df) for row in found])
+    counts = words.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"), F.sum("toxic").alias("hit"))
+    counts = counts.toArrow().sort_by("term")
+    terms = counts["term"].cast(pa.large_string()).combine_chunks()
+    df, hit = counts["df"].to_numpy(), counts["hit"].to_numpy()
+    strength = np.log(1 + total / df) * (1 + 2 * (_tie(hit, df * share) + _tie(df - hit, df * (1 - share))))
 
     def vectors(texts: pa.Array) -> pa.Array:
-        text, term, weight = _vectors(texts, terms, idf)
+        text, term, weight = _vectors(texts, terms, strength)
         offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
-        pairs = pa.StructArray.from_arrays([pa.array(term.astype(np.int32)), pa.array(weight)], names=["term", "weight"])
+        pairs = pa.StructArray.from_arrays([pa.array(term.astype(np.int32)), pa.array(weight.astype(np.float32))], names=["term", "weight"])
         return pa.ListArray.from_arrays(offsets, pairs)
 
-    held = taken.select("key", "toxic", text_function(vectors, "array<struct<term:int,weight:double>>")("text").alias("v"))
-    held = held.select("key", "toxic", F.col("v.term").alias("term"), F.col("v.weight").alias("weight")).collect()
-    held.sort(key=lambda row: (row.key, row.toxic))
-    without = [row.toxic for row in held if not row.term]
-    held = [row for row in held if row.term]
-    base = (sum(without) + share) / (len(without) + 1)
-    sizes = [len(row.term) for row in held]
-    join = lambda lists, kind: np.fromiter((x for values in lists for x in values), kind, sum(sizes))
-    index = Index(
-        np.repeat(np.arange(len(held)), sizes), join((row.term for row in held), np.int64), join((row.weight for row in held), float),
-        np.array([row.toxic for row in held]), np.array([row.key for row in held]), len(found),
-    )
-    return Examples(terms, idf, index, base)
+    held = taken.select("key", "toxic", text_function(vectors, "array<struct<term:int,weight:float>>")("text").alias("v")).toArrow()
+    sizes = pc.list_value_length(held["v"]).to_numpy()
+    without = held["toxic"].to_numpy()[sizes == 0]
+    base = (without.sum() + share) / (len(without) + 1)
+    held, sizes = held.filter(pa.array(sizes > 0)), sizes[sizes > 0]
+    if not len(sizes):
+        return Examples(terms, strength, None, base)
+    pairs = pc.list_flatten(held["v"]).combine_chunks()
+    term, weight = (pairs.field(name).to_numpy() for name in ("term", "weight"))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    first = term[np.lexsort((term, weight, owner))[np.cumsum(sizes) - 1]]
+    keys, toxic = held["key"].to_numpy(), held["toxic"].to_numpy()
+    # Examples with the same strongest term share blocks, which keeps the bounds of other blocks low.
+    order = np.lexsort((toxic, keys, first))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return Examples(terms, strength, Index(place[owner], term, weight, toxic[order], keys[order], len(terms)), base)
 
 
 def scorer(examples: Examples, k: int = 15):
     """Column function: text to struct(score, evidence).
 
     ``score`` is the similarity-weighted toxic share of the ``k`` nearest examples, with the share among
-    documents free of any chosen term as one more vote; null and empty texts get that share alone.
+    documents free of any known term as one more vote; null and empty texts get that share alone.
     ``evidence`` holds the keys of the three nearest examples, the nearest first.
     """
 
@@ -173,7 +190,7 @@ def scorer(examples: Examples, k: int = 15):
         scores = np.full(len(texts), examples.base)
         evidence = [[] for _ in range(len(texts))]
         if examples.index is not None and len(examples.terms):
-            text, term, weight = _vectors(texts, examples.terms, examples.idf)
+            text, term, weight = _vectors(texts, examples.terms, examples.strength)
             starts = np.searchsorted(text, np.arange(len(texts) + 1))
             for row in np.flatnonzero(np.diff(starts)):
                 own = slice(starts[row], starts[row + 1])

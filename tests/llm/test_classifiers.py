@@ -45,6 +45,7 @@ def test_nearest_examples_are_exact():
     rng = np.random.default_rng(8)
     dense = np.where(rng.random((300, 20)) < 0.2, rng.random((300, 20)), 0)
     dense[50:60] = dense[50]
+    dense[:, :6] *= rng.random((300, 6)) < 0.2
     rows, terms = np.nonzero(dense)
     index = toxicity.Index(rows, terms, dense[rows, terms], np.zeros(300), np.arange(300), 20)
     for query in dense[:80]:
@@ -71,6 +72,12 @@ def test_short_toxic_texts_with_the_same_longest_word(spark):
     assert bad > 0.5 > good
 
 
+def test_rare_terms_find_their_example(spark):
+    """Two documents hold the insult, which is made up for the test; the second document shares no other term."""
+    labelled = [("voll quarzelwicht hier", 1), ("quarzelwicht", 1)] + [(f"garden {a}{b} flowers", 0) for a in "bcdfgklm" for b in "aeiou"]
+    assert toxic_scores(spark, labelled, ["so quarzelwicht da"])[0] > 0.5
+
+
 def test_odd_texts_and_missing_labels(spark, docs):
     rows = docs(ODD)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int, lang string, text string")
