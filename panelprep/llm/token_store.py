@@ -132,9 +132,7 @@ def unpack(content: bytes) -> tuple[WaveletMatrix, np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> Tokenizer:
-    model = Tokenizer.from_file(path)
-    model.encode_special_tokens = True
-    return model
+    return Tokenizer.from_file(path)
 
 
 def _splits(data: np.ndarray) -> np.ndarray:

@@ -4,8 +4,9 @@ import os
 import zlib
 
 import numpy as np
+from tokenizers import Tokenizer
 
-from panelprep.llm.token_store import WaveletMatrix, pack, token_digest, tokenizer, unpack
+from panelprep.llm.token_store import WaveletMatrix, pack, token_digest, unpack
 
 
 def test_matrix():
@@ -19,12 +20,13 @@ def test_matrix():
 
 
 def test_documents(docs, tokenizer_dir):
-    texts = ["One text, one text.", None, "", "  two\n  spaces 　 é ü ", "tab\t x  y   z\n\n", "<|endoftext|> it's 12 34", "word " * 9000, "梦😀 a"]
+    texts = ["One text, one text.", None, "", "  two\n  spaces 　 é ü ", "tab\t x  y   z\n\n", "<|endoftext|> it's 12 34", "one <|endoftext|> two", "a  <|endoftext|><|endoftext|>  b<|endoftext|>", "word " * 9000, "梦😀 a"]
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     found = {row.doc_id: row for row in token_digest(docs(texts), path).collect()}
-    start = 0
+    start, model = 0, Tokenizer.from_file(path)
+    assert 50256 in model.encode("one <|endoftext|> two", add_special_tokens=False).ids
     for number, text in enumerate(texts):
-        ids = np.array([*tokenizer(path).encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        ids = np.array([*model.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert tuple(found[number]) == (number, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
 
