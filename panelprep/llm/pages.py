@@ -125,18 +125,22 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The article of one page, its blocks joined by line feeds; empty for a null page or one without text."""
+    """The article of one page, its blocks joined by line feeds; empty for a null page or one without text.
+
+    Where marked articles hold a third of the page's plain words or more, words outside them cost as much as
+    they would add elsewhere.
+    """
     found = blocks(html or "")
+    plain = [(len(text.split()), article) for text, _, aside, _, article in found if not aside]
+    marked = 3 * sum(words for words, article in plain if article) >= max(1, sum(words for words, _ in plain))
     scores = []
     for text, near, aside, tags, article in found:
         words = len(text.split())
         lean = sum(weights.get(feature, 0.0) for feature in near) / max(1, len(near))
         value = max(0.2, 1 + 0.3 * max(-2.0, min(2.0, lean)))
-        scores.append((-words - 2 if aside else words * value * (4 if article else 1)) - 0.5 * min(tags, 6))
+        sign = (4 if article else -1) if marked else 1
+        scores.append((-words - 2 if aside else words * value * sign) - 0.5 * min(tags, 6))
     start, end = best_run(scores)
-    if any(article for *_, article in found[start:end]):
-        kept = [i for i, block in enumerate(found) if block[4] and not block[2]]
-        return "\n".join(found[i][0] for i in kept)
     return "\n".join(text for text, _, aside, _, _ in found[start:end] if not aside)
 
 

@@ -18,6 +18,12 @@ def test_main_text(html, text):
     assert main_text(html, {}) == text
 
 
+def test_the_best_run_decides_between_marked_articles():
+    """A teaser far from the article is marked like it, but the words between them cost more than it adds."""
+    page = f"<article>{BODY}</article><div>{'other words ' * 40}</div><article><p>Short teaser</p></article>"
+    assert main_text(page.replace("plain words", "plain words " * 20), {}) == WANTED.replace("plain words", ("plain words " * 20).strip())
+
+
 def test_best_run_is_the_largest_sum():
     scores = [1, -3, 4, -1, 2, -6, 5, 0, -1]
     runs = {(a, b): sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)}
