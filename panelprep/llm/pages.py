@@ -30,6 +30,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset("article main".split())
+#: What a block that is left out anyway costs a run, whatever its length.
+ASIDE_COST = 1.0
 #: Elements that hold no article text.
 ASIDE = frozenset("nav footer aside form button select dialog menu head script style noscript template iframe".split())
 #: Words of class, id and role values that mark page furniture.
@@ -139,7 +141,7 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
         lean = sum(weights.get(feature, 0.0) for feature in near) / max(1, len(near))
         value = max(0.2, 1 + 0.3 * max(-2.0, min(2.0, lean)))
         sign = (4 if article else -1) if marked else 1
-        scores.append((-words - 2 if aside else words * value * sign) - 0.5 * min(tags, 6))
+        scores.append(-ASIDE_COST if aside else words * value * sign - 0.5 * min(tags, 6))
     start, end = best_run(scores)
     return "\n".join(text for text, _, aside, _, _ in found[start:end] if not aside)
 

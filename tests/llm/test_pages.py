@@ -24,6 +24,12 @@ def test_the_best_run_decides_between_marked_articles():
     assert main_text(page.replace("plain words", "plain words " * 20), {}) == WANTED.replace("plain words", ("plain words " * 20).strip())
 
 
+def test_long_furniture_does_not_end_the_article():
+    first, last = "plain words " * 50, "closing words " * 10
+    page = f"<div><p>{first}</p><div class='ad'>{'buy this ' * 60}</div><p>{last}</p></div>"
+    assert main_text(page, {}) == f"{first.strip()}\n{last.strip()}"
+
+
 def test_best_run_is_the_largest_sum():
     scores = [1, -3, 4, -1, 2, -6, 5, 0, -1]
     runs = {(a, b): sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)}
