@@ -22,7 +22,7 @@ from panelprep.llm.tables import bounded_sample
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 RAW = re.compile(r"(?i)<(script|style|noscript|template|svg|textarea|title|iframe|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)", re.S)
-NAMES = re.compile(r"(?i)\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
+NAMES = re.compile(r"(?i)\b(class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 SPACE = re.compile(r"\s+")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math meter nobr q rp rt ruby s samp "
@@ -34,28 +34,49 @@ CONTENT = frozenset("article main".split())
 ASIDE_COST = 1.0
 #: Elements that hold no article text.
 ASIDE = frozenset("nav footer aside form button select dialog menu head script style noscript template iframe".split())
-#: Words of class, id and role values that mark page furniture.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Names in class, id and role values that mark page furniture. The first group counts as part of a name too; the
+#: second holds ordinary words, which ids made from headings contain as well, and counts only as a whole name.
 FURNITURE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|"
-    r"comments?|replies|reply|respond|disqus|discussion|sidebar|side|widget|related|recommend\w*|share|sharing|social|nav\w*|menu|"
-    r"breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|login|signup|search|complementary|contentinfo|navigation)(?:$|[\s_-])"
+    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|cookies?|gdpr|popup|newsletter|disqus|sidebar|widget|breadcrumbs?|pagination|pager|"
+    r"footer|masthead|toolbar|navbar|contentinfo)(?:$|[\s_-])|"
+    r"(?:^|\s)(?:(?:site|main|page|post|top|user)[_-])?(?:promo\w*|banner|consent|notice|alert|modal|subscribe|comments?|replies|reply|respond|"
+    r"side|related|recommend\w*|share|sharing|social|nav|navigation|menu|header|login|signup|search|complementary)"
+    r"(?:[_-](?:area|articles?|bar|box|buttons?|container|content|form|icons?|items?|links?|list|menu|news|posts?|section|stories|wrapper))*(?:$|\s)"
 )
+#: An element marked by its name or as a form is no furniture if it holds at least this share of the page's words.
+WHOLE_PAGE = 0.8
+
+
+def _furniture(name: str, attributes: str) -> bool:
+    """Whether names mark an element as furniture; a label of several words is one name."""
+    if name in ("html", "body", *CONTENT, *HEADINGS):
+        return False
+    values = ((kind.lower(), "".join(value)) for kind, *value in NAMES.findall(attributes))
+    return bool(FURNITURE.search(" ".join("-".join(value.split()) if kind == "aria-label" else value for kind, value in values)))
 
 
 def blocks(html: str) -> list[tuple[str, tuple[str, ...], bool, int, bool]]:
     """Blocks of a page in order: text, features, part of page furniture, tags before it, in a marked article."""
     html = RAW.sub(" ", html)
     found, open_tags, parts, at, tags = [], [], [], 0, 0
-    linked = 0
+    linked, number = 0, 0
+    # Words in each element that only its name or a form tag marks, and in the page without its other furniture.
+    inside, total = Counter(), 0
 
     def close() -> None:
-        nonlocal linked, tags
+        nonlocal linked, tags, total
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
             article = max((i for i, tag in enumerate(open_tags) if tag[0] in CONTENT), default=-1)
-            aside = any(bad and not (name == "header" and article >= 0) for name, bad in open_tags)
+            aside = any(name in ASIDE and name != "form" or name == "header" and article < 0 for name, _ in open_tags)
+            named = [] if aside else [mark for _, mark in open_tags if mark]
+            if not aside:
+                words = len(text.split())
+                total += words
+                inside.update(dict.fromkeys(named, words))
             near = tuple(dict.fromkeys(name for name, _ in open_tags[-3:])) + (("linked",) if 2 * linked > len(text) else ())
-            found.append((text, near, aside, tags, article >= 0))
+            found.append((text, near, aside, named, tags, article >= 0))
             tags = 0
         parts.clear()
         linked = 0
@@ -82,11 +103,14 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], bool, int, bool]]:
                 depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] not in INLINE), None)
                 if depth is not None and open_tags[depth][0] == name:
                     del open_tags[depth:]
-            values = " ".join("".join(match) for match in NAMES.findall(token[2]))
-            open_tags.append((name, name in ASIDE or name == "header" or bool(FURNITURE.search(values)) and name not in ("html", "body", *CONTENT)))
+            number += 1
+            open_tags.append((name, number if name == "form" or _furniture(name, token[2]) else 0))
     parts.append(html[at:])
     close()
-    return found
+    return [
+        (text, near, aside or any(inside[mark] < WHOLE_PAGE * total for mark in named), tags, article)
+        for text, near, aside, named, tags, article in found
+    ]
 
 
 def learn_weights(pages: DataFrame, key: str, html_col: str = "html", rows: int = 2000) -> dict[str, float]:

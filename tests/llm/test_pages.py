@@ -30,6 +30,21 @@ def test_long_furniture_does_not_end_the_article():
     assert main_text(page, {}) == f"{first.strip()}\n{last.strip()}"
 
 
+@pytest.mark.parametrize("html", [
+    "<article><h2 id='related-work'>Related work</h2><p>Some plain words.</p></article>",
+    "<article><h2 id='search'>Related work</h2><section id='discussion'><p>Some plain words.</p></section></article>",
+    "<body><form id=page><nav>Home</nav><h2>Related work</h2><p>Some plain words.</p><div class=ad>Buy</div></form></body>",
+    "<div class='comments'><h2>Related work</h2><p>Some plain words.</p></div>",
+])
+def test_names_and_forms_do_not_hide_the_article(html):
+    assert main_text(html, {}) == "Related work\nSome plain words."
+
+
+@pytest.mark.parametrize("name", ["comments-area", "related-posts", "site-header", "cookie-notice", "search", "top-ads"])
+def test_furniture_names(name):
+    assert main_text(f"<div>{BODY}<div class='{name}'>Left out</div></div>", {}) == WANTED
+
+
 def test_best_run_is_the_largest_sum():
     scores = [1, -3, 4, -1, 2, -6, 5, 0, -1]
     runs = {(a, b): sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)}
