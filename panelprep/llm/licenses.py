@@ -1,7 +1,9 @@
 """License notices found by matching texts against license templates.
 
 A template is the wording of a license with marked regions: ``<<optional>> ... <</optional>>`` may be
-left out, and ``<<any 0-12>>`` stands for up to twelve words of any kind, such as a holder's name. All
+left out, and ``<<any 0-12>>`` stands for up to twelve words of any kind, such as a holder's name. At
+``<<end label>>`` a text may stop and has that label, unless it goes on with the next word of the template:
+then the rest must follow too, so that a license with changed terms isn't taken for the original. All
 templates are compiled into one automaton over words; a text matches where every mandatory word
 follows in order. Case, punctuation and white space don't count.
 """
@@ -23,51 +25,84 @@ MENTIONS = {
     "cc-by-nc": ["cc by nc"],
 }
 
+AS_IS = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES '
+    "OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS <<optional>>OR COPYRIGHT "
+    "HOLDERS<</optional>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+    "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"
+)
+BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met <<end bsd>>: <<optional>>1<</optional>> Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer. <<optional>>2<</optional>> Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
+)
+BSD_NAMES = (
+    "<<optional>>3<</optional>> Neither the name of <<any 1-12>> nor the names of <<any 1-2>> contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission. "
+)
+BSD_AS_IS = (
+    'THIS SOFTWARE IS PROVIDED BY <<any 1-12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED '
+    "WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<any 1-12>> BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN "
+    "CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF "
+    "ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"
+)
+
 #: Notices and license texts in their published wording.
 TEMPLATES = {
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "<<optional>>and associated documentation files<</optional>> <<optional>>(the \"Software\")<</optional>>, to deal in "
         "<<any 1-2>> without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
-        "distribute, sublicense, and/or sell copies",
+        "distribute, sublicense, and/or sell copies <<end mit>> of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions: The above copyright notice and this permission notice "
+        "<<optional>>(including the next paragraph)<</optional>> shall be included in all copies or substantial portions of the Software. " + AS_IS,
     ],
     "isc": [
         "Permission to use, copy, modify, and<<optional>>/or<</optional>> distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-    ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
+        "without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies "
+        '<<end isc>>. THE SOFTWARE IS PROVIDED "AS IS" AND <<any 1-6>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL '
+        "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<any 1-6>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+        "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
+        "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE",
     ],
+    "bsd-2": [BSD_TERMS + BSD_AS_IS],
+    "bsd-3": [BSD_TERMS + BSD_NAMES + BSD_AS_IS],
     "apache-2": [
         "Licensed under the Apache License, Version 2<<optional>>.0<</optional>>",
         "Licensed to <<any 1-12>> under one or more contributor license agreements",
     ],
     "gpl-2": [
         "<<optional>>licensed<</optional>> under the <<optional>>terms of the<</optional>> GNU General Public License "
-        "<<optional>>as published by the Free Software Foundation; either<</optional>> version 2",
+        "<<optional>>as published by the Free Software Foundation<</optional>>; <<optional>>either<</optional>> version 2",
     ],
     "gpl-3": [
         "<<optional>>licensed<</optional>> under the <<optional>>terms of the<</optional>> GNU General Public License "
-        "<<optional>>as published by the Free Software Foundation, either<</optional>> version 3",
+        "<<optional>>as published by the Free Software Foundation<</optional>>, <<optional>>either<</optional>> version 3",
     ],
     "lgpl": ["under the <<optional>>terms of the<</optional>> GNU <<any 1-1>> General Public License"],
     "mpl-2": ["subject to the terms of the Mozilla Public License, v. 2.0", "under the Mozilla Public License <<optional>>version<</optional>> 2"],
-    "cc-by": ["licensed under a Creative Commons Attribution <<any 0-1>> International License", "licensed under CC BY 4.0"],
+    "cc-by": [
+        "licensed under <<any 1-1>> Creative Commons Attribution <<optional>>4<</optional>><<optional>>.0<</optional>> International License", "licensed under CC BY 4.0",
+    ],
     "cc-by-sa": ["licensed under a Creative Commons Attribution-ShareAlike", "licensed under CC BY-SA"],
     "cc-by-nc": ["licensed under a Creative Commons Attribution-NonCommercial", "licensed under CC BY-NC"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-REGION = re.compile(r"<<(optional|/optional|any (\d+)-(\d+))>>")
+REGION = re.compile(r"<<(optional|/optional|any \d+-\d+|end [^>]+)>>")
 ANY = -1
 
 
 class Automaton:
     """States reached word by word; sets of template positions become states when first met.
 
-    ``accepts[state]`` lists the templates that end there as (label, mention, mandatory words).
+    ``accepts[state]`` lists the templates that end there as (label, mention, mandatory words), each with the
+    words that would go on with it.
     """
 
     def __init__(self, mentions: dict[str, list[str]], templates: dict[str, list[str]]):
@@ -81,7 +116,7 @@ class Automaton:
                     self._compile(text, label, mention)
         self.sets: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
-        self.accepts: list[list[tuple[str, bool, int]]] = []
+        self.accepts: list[list[tuple[tuple[str, bool, int], set[int]]]] = []
         self.moves: list[dict[int, int]] = []
         self.start = self._state({0})
         self.first = np.zeros(len(self.words) + 1, bool)
@@ -95,18 +130,20 @@ class Automaton:
     def _compile(self, text: str, label: str, mention: bool) -> None:
         at, open_at, mandatory = 0, None, 0
         for number, part in enumerate(REGION.split(text)):
-            if number % 4 == 0:
+            if number % 2 == 0:
                 for word in WORD.findall(part.encode().lower()):
                     after = self._node()
                     self.edges[at].append((self.words.setdefault(word, len(self.words)), after))
                     at = after
                     mandatory += open_at is None
-            elif number % 4 == 1:
+            else:
                 if part == "optional":
                     open_at = at
                 elif part == "/optional":
                     self.free[open_at].append(at)
                     open_at = None
+                elif part.startswith("end "):
+                    self.ends[at] = (part[4:], mention, mandatory)
                 else:
                     least, most = map(int, re.findall(r"\d+", part))
                     passed = [at]
@@ -118,19 +155,26 @@ class Automaton:
                         self.free[early].append(at)
         self.ends[at] = (label, mention, mandatory)
 
-    def _state(self, nodes: set[int]) -> int:
+    def _reach(self, nodes: set[int]) -> frozenset:
+        """The nodes and all that can be reached from them without a word."""
         todo = list(nodes)
         while todo:
             for after in self.free[todo.pop()]:
                 if after not in nodes:
                     nodes.add(after)
                     todo.append(after)
-        key = frozenset(nodes)
+        return frozenset(nodes)
+
+    def _state(self, nodes: set[int]) -> int:
+        key = self._reach(nodes)
         if key not in self.sets:
             self.sets[key] = len(self.members)
             self.members.append(key)
             self.moves.append({})
-            self.accepts.append([self.ends[node] for node in sorted(key) if node in self.ends])
+            self.accepts.append([
+                (self.ends[node], {code for near in self._reach({node}) for code, _ in self.edges[near]})
+                for node in sorted(key) if node in self.ends
+            ])
         return self.sets[key]
 
     def step(self, state: int, word: int) -> int:
@@ -167,7 +211,9 @@ def license_scanner(mentions: dict[str, list[str]] = MENTIONS, templates: dict[s
             while at < end and machine.members[state]:
                 state = machine.step(state, int(words[at]))
                 at += 1
-                for hit in machine.accepts[state]:
+                for hit, onward in machine.accepts[state]:
+                    if at < end and int(words[at]) in onward:
+                        continue
                     found.setdefault(text, []).append((start, hit))
         rows = []
         for text, count in enumerate(counts.tolist()):

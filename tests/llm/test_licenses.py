@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelprep.llm.licenses import license_scanner
+from panelprep.llm.licenses import REGION, TEMPLATES, license_scanner
 
 CASES = [
     (None, (0, 0, None, None, "", "")),
@@ -30,3 +30,20 @@ def test_optional_regions(docs, left_out, fits):
         "sublicense, and/or sell copies"
     ).replace(left_out, "")
     assert (docs([text]).select(license_scanner()("text")["labels"]).first()[0] == "mit") == fits
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation; version 2", "gpl-2"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3", "gpl-3"),
+])
+def test_published_notices(docs, text, labels):
+    assert docs([text]).select(license_scanner()("text")["labels"]).first()[0] == labels
+
+
+def test_whole_licenses_with_changed_terms(docs):
+    """The changed licenses are made up for the test."""
+    whole = {label: REGION.sub(lambda m: "x" if m[1].startswith("any") else "", TEMPLATES[label][0]) for label in ("mit", "isc", "bsd-2", "bsd-3")}
+    changed = [text.replace("LIABLE FOR ANY", "LIABLE, EXCEPT ON MONDAYS, FOR ANY") for text in whole.values()]
+    found = docs([*whole.values(), *changed]).orderBy("doc_id").select(license_scanner()("text")["labels"]).collect()
+    assert [row[0] for row in found] == [*whole, "", "", "", ""]
