@@ -36,6 +36,12 @@ def test_optional_regions(docs, left_out, fits):
     ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
     ("under the terms of the GNU General Public License as published by the Free Software Foundation; version 2", "gpl-2"),
     ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3", "gpl-3"),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; version 2.1", "lgpl"),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file', "apache-2"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
 ])
 def test_published_notices(docs, text, labels):
     assert docs([text]).select(license_scanner()("text")["labels"]).first()[0] == labels
