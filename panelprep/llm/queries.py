@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.llm import decontaminate, embeddings, language, licenses, pages, pieces, quality, simhash, token_store, toxicity
+from panelprep.llm import decontaminate, embeddings, language, licenses, pages, pieces, quality, repetition, simhash, token_store, toxicity
 from panelprep.llm.tables import fold, saved, table
 
 
@@ -89,3 +89,23 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     return drawn.select(
         "doc_id", "draw", "ids", "log_prob", "inclusion", (F.xxhash64(pieces.decoder(model)("ids")) == F.col("mark")).alias("exact")
     )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs in every text of ``docs`` (doc_id, text): their number, the longest, and checksums of all runs and of the text without repeats.
+
+    Of equally long runs the first counts, then the one with the smaller period.
+    """
+    found = docs.select("doc_id", repetition.run_finder()("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
