@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.llm import decontaminate, embeddings, language, licenses, pages, pieces, quality, repetition, simhash, token_store, toxicity
+from panelprep.llm import decontaminate, divergence, embeddings, language, licenses, pages, pieces, quality, repetition, simhash, token_store, toxicity
 from panelprep.llm.tables import fold, saved, table
 
 
@@ -109,3 +109,8 @@ def repetition_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each source apart."""
+    return divergence.source_divergence(table(spark, base_dir, "documents"))
