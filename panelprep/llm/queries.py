@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.llm import decontaminate, divergence, embeddings, language, licenses, pages, pieces, quality, repetition, simhash, token_store, toxicity
+from panelprep.llm import decontaminate, divergence, embeddings, language, licenses, pages, pieces, quality, repetition, secret_scan, simhash, token_store, toxicity
 from panelprep.llm.tables import fold, saved, table
 
 
@@ -114,3 +114,15 @@ def repetition_report(docs: DataFrame) -> DataFrame:
 def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the sources of each language differ, and the terms that set each source apart."""
     return divergence.source_divergence(table(spark, base_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: how many each pattern finds, and all places as ``kind:start:end``."""
+    docs = table(spark, base_dir, "documents")
+    find = secret_scan.secret_finder(secret_scan.learn_secrets(docs, "doc_id"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+    return docs.select("doc_id", find("text").alias("spans")).select(
+        "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"), number("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != "tagged")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
