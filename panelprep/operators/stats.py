@@ -7,6 +7,8 @@ subqueries: computed once by Spark and inlined, never joined to the rows or coll
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -234,49 +236,59 @@ def approx_quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75), ac
     return stats.select(F.inline(F.array(*rows)))
 
 
-def pair_values(df: DataFrame, cols: list[str], by: list[str] | None = None, pairs=None) -> DataFrame:
-    """One row per input row and pair of columns: ``(by..., col_a, col_b, x, y)``.
+def _moments(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
+    """Sums per group and set of non-null columns: ``n``, and for the columns ``s``, ``lo``, ``hi`` and products ``p``.
 
-    The long form keeps the correlation aggregate to three stable moments per group whatever the
-    number of pairs, so it stays inside whole-stage code generation (a wide aggregate of all pairs
-    at once exceeds Spark's field limit for generated code).
+    Values are taken relative to the mean of a few rows, so large values with a small spread keep
+    their digits. A null counts as 0; ``present`` has a bit for each column that is not null.
     """
-    by = by or []
-    values = {c: _value(df, c).cast("double") for c in cols}
-    pairs = pairs or [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                values[cols[i]].alias("x"), values[cols[j]].alias("y"),
-            )
-            for i, j in pairs
-        ]
+    places = range(len(cols))
+    values = df.select(*by, *[_value(df, c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    near = values.limit(1000).agg(F.struct(*[F.coalesce(F.avg(f"v{i}"), F.lit(0.0)).alias(f"v{i}") for i in places])).scalar()
+    present = sum((F.when(F.col(f"v{i}").isNotNull(), 1 << i).otherwise(0) for i in places), F.lit(0))
+    shifted = values.select(
+        *by, present.alias("present"), *[F.coalesce(F.col(f"v{i}") - near.getField(f"v{i}"), F.lit(0.0)).alias(f"v{i}") for i in places]
+    )
+    return shifted.groupBy(*by, "present").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[fold(f"v{i}").alias(f"{name}{i}") for name, fold in (("s", F.sum), ("lo", F.min), ("hi", F.max)) for i in places],
+        *[F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"p{i}_{j}") for i in places for j in places if i <= j],
     )
-    return df.select(*by, F.inline(entries))
 
 
 def corr_matrix(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """``([by...], col_a, col_b, corr)`` for every ordered pair of ``cols``.
 
     Each pair uses its own rows where both are non-null; a constant input or fewer than two rows
-    gives NULL. The upper triangle is aggregated per (group, pair) and then mirrored, so the
-    matrix is symmetric by construction.
+    gives NULL. All pairs come from one narrow aggregate with a row per group and set of non-null
+    columns; the few resulting rows are then combined for each pair, so no input row is multiplied.
     """
     by = by or []
-    rows = df
-    if by:
-        cond = F.lit(True)
-        for b in by:
-            cond = cond & F.col(b).isNotNull()
-        rows = df.where(cond)
-    upper = pair_values(rows, cols, by).groupBy(*by, "col_a", "col_b").agg(pearson("x", "y").alias("corr"))
+    rows = df.where(reduce(lambda a, b: a & b, [F.col(b).isNotNull() for b in by], F.lit(True)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    names = [F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b")) for i, j in pairs]
+    entries = F.array(*[
+        F.struct(
+            F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.lit(1 << i | 1 << j).alias("needed"),
+            *[F.col(source).alias(name) for source, name in (
+                (f"s{i}", "sx"), (f"s{j}", "sy"), (f"p{i}_{i}", "sxx"), (f"p{j}_{j}", "syy"), (f"p{i}_{j}", "sxy"),
+                (f"lo{i}", "lo_x"), (f"hi{i}", "hi_x"), (f"lo{j}", "lo_y"), (f"hi{j}", "hi_y"),
+            )],
+        )
+        for i, j in pairs
+    ])
+    sums = _moments(rows, cols, by).select(*by, "present", "n", F.inline(entries)).where(F.col("present").bitwiseAND(F.col("needed")) == F.col("needed"))
+    sums = sums.groupBy(*by, "col_a", "col_b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+        ((F.min("lo_x") < F.max("hi_x")) & (F.min("lo_y") < F.max("hi_y"))).alias("varies"),
+    )
+    around_mean = lambda product, x, y: F.col(product) - F.col(x) * F.col(y) / F.col("n")
+    corr = F.try_divide(around_mean("sxy", "sx", "sy"), F.sqrt(around_mean("sxx", "sx", "sx")) * F.sqrt(around_mean("syy", "sy", "sy")))
+    corr = F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+    upper = sums.select(*by, "col_a", "col_b", F.when(F.col("varies"), corr).alias("corr"))
     if not by:
         # every pair appears even when the input is empty: NULL, like too few rows
-        names = df.sparkSession.createDataFrame(
-            [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))], "col_a string, col_b string"
-        )
-        upper = names.join(upper, ["col_a", "col_b"], "left")
+        upper = df.sparkSession.range(1).select(F.inline(F.array(*names))).join(upper, ["col_a", "col_b"], "left")
     both = F.array(
         F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")),
         F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b")),
@@ -287,6 +299,37 @@ def corr_matrix(df: DataFrame, cols: list[str], by: list[str] | None = None) ->
     return mirrored.select(*by, F.col("p.a").alias("col_a"), F.col("p.b").alias("col_b"), "corr")
 
 
+def profile_by_each(df: DataFrame, keys: dict[str, Column], value: str, where: Column, complete: dict[str, int] | None = None) -> DataFrame:
+    """Totals and means of ``value`` for every value of each key, all from one scan of the rows.
+
+    One row per key and non-null value: ``key``, ``item`` (its value as text), ``n_rows``, ``open_rows``
+    (rows where ``where`` holds), ``n_all`` and ``n_open`` (those with a value), ``total``, ``mean_all``
+    and ``mean_open``. The rows are first reduced to one row per combination of the keys; the grouping
+    sets, one per key, then work on that small table. ``complete`` names keys numbered from 1 to n of
+    which every number must appear.
+    """
+    cond = F.coalesce(where, F.lit(False))
+    rows = df.select(*[column.alias(name) for name, column in keys.items()], _value(df, value).alias("_value"), cond.alias("_open"))
+    measures = {
+        "n_rows": F.count(F.lit(1)), "open_rows": F.count_if("_open"), "n_all": F.count("_value"),
+        "n_open": F.count(F.when(F.col("_open"), F.col("_value"))), "total": F.sum("_value"), "total_open": F.sum(F.when(F.col("_open"), F.col("_value"))),
+    }
+    cells = rows.groupBy(*keys).agg(*[column.alias(name) for name, column in measures.items()])
+    for name, count in (complete or {}).items():
+        blank = {c.name: F.lit(None).cast(c.dataType) for c in cells.schema} | {c: F.lit(0) for c in ("n_rows", "open_rows", "n_all", "n_open")}
+        numbers = df.sparkSession.range(1, count + 1)
+        cells = cells.union(numbers.select(*[(F.col("id").cast(rows.schema[name].dataType) if c == name else blank[c]).alias(c) for c in cells.columns]))
+    sets = cells.groupingSets([[F.col(name)] for name in keys], *[F.col(name) for name in keys]).agg(
+        *[F.grouping(name).alias(f"_without_{name}") for name in keys], *[F.sum(name).alias(name) for name in measures]
+    )
+    key = F.coalesce(*[F.when(F.col(f"_without_{name}") == 0, F.lit(name)) for name in keys])
+    return sets.select(
+        key.alias("key"), F.coalesce(*[F.col(name).cast("string") for name in keys]).alias("item"), "n_rows", "open_rows", "n_all", "n_open", "total",
+        F.try_divide(F.col("total").cast("double"), F.col("n_all")).alias("mean_all"),
+        F.try_divide(F.col("total_open").cast("double"), F.col("n_open")).alias("mean_open"),
+    ).where(F.col("item").isNotNull())
+
+
 def corr_with_target(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
     """``(column_name, corr, rank)``: correlation of each column with ``target``.
 
@@ -347,6 +390,6 @@ __all__ = [
     "effect_summary",
     "grouped_stats",
     "histogram",
-    "pair_values",
+    "profile_by_each",
     "weekday_profile",
 ]

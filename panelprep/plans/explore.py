@@ -8,12 +8,14 @@ store id, a store listed twice counting twice).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelprep.functions.columns import WEEKDAYS, weekday_position
 from panelprep.operators import stats
 from panelprep.operators.clean import filter_equal, label_values
 from panelprep.operators.join import enrich
+from panelprep.operators.profile import union_all
 from panelprep.operators.rows import preview, recent_history, sample_n
 from panelprep.operators.timeseries import rolling_mean
 from panelprep.plans.common import (
@@ -215,30 +217,51 @@ def _long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
     return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(entries))
 
 
+def _sections(df: DataFrame, item, sections: dict[str, tuple]) -> DataFrame:
+    """Chart data of several sections from the same rows: ``{section: (rows, {metric: column})}``."""
+    entries = F.array(*[
+        F.struct(F.lit(section).alias("section"), item.cast("string").alias("item"), F.lit(metric).alias("metric"), value.cast("double").alias("value"), rows.alias("_in"))
+        for section, (rows, metrics) in sections.items()
+        for metric, value in metrics.items()
+    ])
+    return df.select(F.inline(entries)).where("_in").drop("_in")
+
+
 def explore_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The data behind every chart of the sales exploration, as one long table.
 
     Sections: sales histogram, box plot, correlations with sales, correlation matrix, customers
     against sales, daily trend with its rolling mean, weekday profiles (all and open days), promotion
-    effect, promotion means and holiday means (all and open days). Each section is one of the jobs above, reshaped to
-    ``(section, item, metric, value)`` so the report is a single small table.
+    effect, promotion means and holiday means (all and open days). Rows are ``(section, item, metric, value)``,
+    with the values of the single jobs above. The trend and all means by weekday, promotion and holiday
+    share one scan of the history, and both correlation sections share another.
     """
-    parts = [
+    history = store_days(spark, base_dir)
+    keys = {DATE: F.col(DATE), "weekday": weekday_position(DATE), "promo": F.col("promo"), "state_holiday": F.col("state_holiday")}
+    means = stats.profile_by_each(history, keys, "sales", _is_open(), complete={"weekday": 7})
+    means = rolling_mean(means.withColumn("total", F.coalesce("total", F.lit(0))), "item", "total", 7, partition_by=["key"])
+    of = lambda key: F.col("key") == key
+    weekday = F.element_at(F.array(*[F.lit(day) for day in WEEKDAYS]), F.when(of("weekday"), F.col("item").try_cast("int")))
+    both = {"mean_all": F.col("mean_all"), "mean_open": F.col("mean_open")}
+    by_key = _sections(means, F.coalesce(weekday, F.col("item")), {
+        "daily_trend": (of(DATE), {"total_sales": F.col("total"), "rolling_mean": F.col("rolling_mean")}),
+        "weekday_all_days": (of("weekday"), {"n_values": F.col("n_all"), "mean_sales": F.col("mean_all")}),
+        "weekday_open_days": (of("weekday"), {"n_values": F.col("n_open"), "mean_sales": F.col("mean_open")}),
+        "promo_means": (of("promo"), both),
+        "holiday_means": (of("state_holiday"), {"n_rows": F.col("n_rows"), "open_rows": F.col("open_rows")} | both),
+    })
+    strongest = Window.partitionBy("col_a").orderBy(F.desc_nulls_last("corr"), "col_b")
+    matrix = corr_matrix(spark, base_dir).withColumn("rank", F.row_number().over(strongest))
+    pairs = _sections(matrix, F.concat_ws(" ", "col_a", "col_b"), {"corr_matrix": (F.lit(True), {"corr": F.col("corr")})} | {
+        "corr_with_sales": (F.col("col_a") == "sales", {"corr": F.col("corr"), "rank": F.col("rank")})
+    })
+    pairs = pairs.withColumn("item", F.when(F.col("section") == "corr_with_sales", F.substring_index("item", " ", -1)).otherwise(F.col("item")))
+    return union_all([
+        by_key,
+        pairs,
         _long(sales_histogram(spark, base_dir), "histogram", F.col("bin"), ["lower", "upper", "count"]),
         _long(sales_box_stats(spark, base_dir), "box_plot", F.lit("sales"),
               ["q1", "median", "q3", "lower_whisker", "upper_whisker", "n_low", "n_high"]),
-        _long(corr_with_sales(spark, base_dir), "corr_with_sales", F.col("column_name"), ["corr", "rank"]),
-        _long(corr_matrix(spark, base_dir), "corr_matrix", F.concat_ws(" ", "col_a", "col_b"), ["corr"]),
         _long(corr_customers_sales(spark, base_dir), "customers_vs_sales", F.lit("customers"), ["corr", "n_pairs"]),
-        _long(rolling_mean_daily_totals(spark, base_dir), "daily_trend", F.col(DATE), ["total_sales", "rolling_mean"]),
-        _long(weekday_profile_all_days(spark, base_dir), "weekday_all_days", F.col("weekday"), ["n_values", "mean_sales"]),
-        _long(weekday_profile_open_days(spark, base_dir), "weekday_open_days", F.col("weekday"), ["n_values", "mean_sales"]),
         _long(promo_effect(spark, base_dir), "promo_effect", F.col("label"), ["n_sales", "mean_sales", "median_sales", "std_sales"]),
-        _long(promo_conditional_means(spark, base_dir), "promo_means", F.col("promo"), ["mean_all", "mean_open"]),
-        _long(holiday_conditional_means(spark, base_dir), "holiday_means", F.col("state_holiday"),
-              ["n_rows", "open_rows", "mean_all", "mean_open"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])
