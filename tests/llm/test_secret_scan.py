@@ -72,7 +72,7 @@ def test_best_tags_equal_listing_all():
 def test_blocks_agree_with_one_block():
     rng = np.random.default_rng(6)
     scores, steps = rng.normal(size=(1000, 3)), np.array([[0.5, -1, scan.NEVER], [-1, 0, 0.5], [-1, 0, 0.5]])
-    assert (scan.decode(scores, steps, 16)[:1000] == scan.decode(scores, steps, 1000)).all()
+    assert (scan.decode(scores, steps, 16)[:1000] == scan.decode(scores, steps, 2000)[:1000]).all()
 
 
 def test_learning_from_a_table(spark, docs):
