@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from panelprep.functions.columns import WEEKDAYS, as_col, nan_to_null
 from panelprep.operators.profile import long_values
+from panelprep.operators.ranking import running_total
 
 
 def fill_where(df: DataFrame, col: str, value, where: Column) -> DataFrame:
@@ -76,8 +76,7 @@ def category_levels(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame
     """``(table_name, column_name, level, code)``: sorted distinct non-null values and 0-based codes.
 
     Levels sort in binary text order, so 'store_10' precedes 'store_2'; values are not trimmed.
-    Codes are numbered by a window over one column's distinct values, so one task holds the
-    levels of one column (a few thousand store ids, not the rows).
+    Codes are counted over sorted ranges of the levels, so a column may have any number of them.
     """
     levels = (
         long_values(tables)
@@ -86,8 +85,8 @@ def category_levels(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame
         .agg(F.lit(1).alias("_one"))
         .drop("_one")
     )
-    w = Window.partitionBy("table_name", "column_name").orderBy("level")
-    return levels.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    codes = running_total(levels, ["table_name", "column_name"], [F.asc("level")], F.lit(1), "code")
+    return codes.withColumn("code", F.col("code").cast("int"))
 
 
 def as_category(df: DataFrame, cols: list[str]) -> DataFrame:

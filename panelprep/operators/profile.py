@@ -15,13 +15,15 @@ from pyspark.sql import Window
 from pyspark.sql.types import DoubleType, FloatType
 
 from panelprep.functions.columns import nan_to_null
+from panelprep.operators.ranking import running_total
+from panelprep.session import stored
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _is_missing(df: DataFrame, name: str) -> Column:
+def is_missing(df: DataFrame, name: str) -> Column:
     c = F.col(f"`{name}`")
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
         return c.isNull() | F.isnan(c)
@@ -49,7 +51,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, position, column_name, data_type, non_null)``; NaN counts as missing."""
     parts = []
     for name, df in tables.items():
-        counts = df.agg(*[F.count_if(~_is_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
+        counts = df.agg(*[F.count_if(~is_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
         rows = [
             F.struct(
                 F.lit(name).alias("table_name"),
@@ -68,7 +70,7 @@ def null_counts(tables: dict[str, DataFrame], only_missing: bool = False) -> Dat
     """``(table_name, column_name, null_count)``, zero counts included unless ``only_missing``."""
     parts = []
     for name, df in tables.items():
-        counts = df.agg(*[F.count_if(_is_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
+        counts = df.agg(*[F.count_if(is_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
         rows = [
             F.struct(
                 F.lit(name).alias("table_name"),
@@ -85,7 +87,7 @@ def null_counts(tables: dict[str, DataFrame], only_missing: bool = False) -> Dat
 def column_availability(df: DataFrame, col: str) -> DataFrame:
     """``(missing, total, missing_share)`` for one column."""
     return df.agg(
-        F.count_if(_is_missing(df, col)).cast("bigint").alias("missing"),
+        F.count_if(is_missing(df, col)).cast("bigint").alias("missing"),
         F.count(F.lit(1)).alias("total"),
     ).withColumn("missing_share", F.try_divide(F.col("missing").cast("double"), F.col("total")))
 
@@ -100,9 +102,21 @@ def row_groups(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("n"))
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows that occur more than once, with their multiplicity ``n``; nulls compare equal.
+
+    Rows are first counted by a 64-bit fingerprint, so a table without repeats shuffles 16 bytes a row.
+    Only rows whose fingerprint repeats are then compared in full, which keeps the result exact.
+    """
+    mark = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    seen = df.groupBy(mark.alias("_mark")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_mark")
+    return row_groups(df.join(stored(seen, "fingerprints"), mark == F.col("_mark"), "left_semi")).where(F.col("n") > 1)
+
+
 def duplicate_count(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row ``duplicates``: rows minus distinct rows (or keys); 0 for an empty table."""
-    return row_groups(df, cols).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicates"))
+    groups = row_groups(df, cols) if cols else repeated_rows(df)
+    return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicates"))
 
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -130,18 +144,12 @@ def duplicate_keys(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
 
 
 def table_health(df: DataFrame, key: str) -> DataFrame:
-    """One row: ``distinct_keys`` (distinct non-null keys), ``null_cells``, ``duplicate_rows``.
-
-    Built on one grouping of whole rows: null cells and keys are counted from the distinct rows
-    weighted by their multiplicity.
-    """
-    groups = row_groups(df)
-    nulls_in_row = reduce(lambda a, b: a + b, [_is_missing(df, c).cast("bigint") for c in df.columns])
-    return groups.agg(
+    """One row: ``distinct_keys`` (distinct non-null keys), ``null_cells``, ``duplicate_rows``."""
+    nulls_in_row = reduce(lambda a, b: a + b, [is_missing(df, c).cast("bigint") for c in df.columns])
+    return df.agg(
         F.count_distinct(F.col(key)).alias("distinct_keys"),
-        F.coalesce(F.sum(nulls_in_row * F.col("n")), F.lit(0)).cast("bigint").alias("null_cells"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-    )
+        F.coalesce(F.sum(nulls_in_row), F.lit(0)).cast("bigint").alias("null_cells"),
+    ).withColumn("duplicate_rows", duplicate_count(df).scalar())
 
 
 def describe_numeric(df: DataFrame, cols: list[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
@@ -241,15 +249,17 @@ def value_counts(
     """``(table_name, column_name, value, n_rows, rank)``, most frequent first.
 
     Nulls are left out except for the (table, column) pairs in ``keep_null``, where they form one
-    row with a NULL value. Ties rank by value, NULL last.
+    row with a NULL value. Ties rank by value, NULL last. Ranks are counted over sorted ranges, so a
+    column may have any number of distinct values.
     """
     freq = value_frequencies(tables)
     keep = F.lit(False)
     for t, c in keep_null:
         keep = keep | ((F.col("table_name") == t) & (F.col("column_name") == c))
     freq = freq.where(F.col("value").isNotNull() | keep)
-    w = Window.partitionBy("table_name", "column_name").orderBy(F.desc("n_rows"), F.asc_nulls_last("value"))
-    return freq.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.desc("n_rows"), F.asc_nulls_last("value")]
+    ranked = running_total(freq, ["table_name", "column_name"], order, F.lit(1), "rank")
+    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def value_shares(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
@@ -285,6 +295,7 @@ __all__ = [
     "duplicate_rows",
     "long_values",
     "null_counts",
+    "repeated_rows",
     "row_groups",
     "table_health",
     "table_shape",

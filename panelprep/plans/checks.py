@@ -7,6 +7,8 @@ and a per-store quality scorecard. Every check is one or two aggregate passes pe
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -267,77 +269,52 @@ def store_quality_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _table_checks(name: str, df: DataFrame, keys: list[str], others: list[tuple[DataFrame, str]]) -> DataFrame:
-    """One wide row of checks for one table, from a single grouping of its whole rows.
+def _table_checks(name: str, df: DataFrame, keys: list[str], other: DataFrame, absent: str) -> DataFrame:
+    """Rows ``(table_name, check_name, value)`` of one table, all from one grouping of its rows.
 
-    ``groups`` (distinct rows with multiplicity) gives rows, null cells and repeated rows; its
-    regrouping by key gives repeated keys, distinct stores and, per store, the date gaps; the
-    distinct store ids are compared with each ``(other table, check name)``. Each later step
-    reads the smaller result of the one before, so the table is scanned and shuffled once; the
-    one-row results are scalar subqueries assembled into the report row.
+    Distinct rows with their multiplicity are reduced to keys, the keys to stores and the stores to one
+    row of totals, so the table is read once and each step works on the smaller result of the one
+    before. ``absent`` counts the stores that the table ``other`` lacks.
     """
-    groups = profile.row_groups(df)
-    nulls = None
-    for c in df.columns:
-        m = F.col(c).isNull()
-        if df.schema[c].dataType.simpleString() in ("double", "float"):
-            m = m | F.isnan(c)
-        nulls = m.cast("bigint") if nulls is None else nulls + m.cast("bigint")
-    values = {}
-    whole = groups.agg(
-        F.struct(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
-            F.coalesce(F.sum(nulls * F.col("n")), F.lit(0)).cast("bigint").alias("null_cells"),
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        )
-    ).scalar()
-    keyed = groups.groupBy(*keys).agg(F.sum("n").alias("n"))
-    by_key = keyed.agg(
-        F.struct(
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_keys"),
-            F.count_distinct(F.col(KEY)).alias("distinct_stores"),
-        )
-    ).scalar()
-    for c in ("n_rows", "null_cells", "duplicate_rows"):
-        values[c] = whole.getField(c)
-    for c in ("duplicate_keys", "distinct_stores"):
-        values[c] = by_key.getField(c)
-    if "date" in keys:
-        per_store = (
-            keyed.where(F.col(KEY).isNotNull() & F.col("date").isNotNull())
-            .groupBy(KEY)
-            .agg((F.datediff(F.max("date"), F.min("date")) + 1 - F.count(F.lit(1))).alias("m"))
-        )
-        gaps = per_store.agg(
-            F.struct(
-                F.count_if(F.col("m") > 0).cast("bigint").alias("stores_with_gaps"),
-                F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("missing_days"),
-            )
-        ).scalar()
-        values["stores_with_gaps"] = gaps.getField("stores_with_gaps")
-        values["missing_days"] = gaps.getField("missing_days")
-    ids = keyed.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-    for other, check in others:
-        values[check] = ids.join(other.select(KEY), KEY, "left_anti").agg(F.count(F.lit(1))).scalar()
-    values["n_cols"] = F.lit(len(df.columns)).cast("bigint")
-    # one row assembled from scalar subqueries, each computed once
-    return df.sparkSession.range(1).select(F.lit(name).alias("table_name"), *[v.alias(k) for k, v in values.items()])
+    nulls = reduce(lambda a, b: a + b, [profile.is_missing(df, c).cast("bigint") for c in df.columns])
+    per_key = profile.row_groups(df).groupBy(*keys).agg(
+        F.sum("n").alias("n_rows"), F.sum(nulls * F.col("n")).alias("null_cells"), F.count(F.lit(1)).alias("rows")
+    )
+    dated = "date" in keys
+    span = [F.min("date").alias("first"), F.max("date").alias("last"), F.count("date").alias("days")] if dated else []
+    per_store = per_key.groupBy(KEY).agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "null_cells", "rows")], F.count(F.lit(1)).alias("keys"), *span
+    )
+    listed = other.select(F.col(KEY).alias("_listed")).where(F.col(KEY).isNotNull()).distinct()
+    per_store = per_store.join(listed, F.col(KEY) == F.col("_listed"), "left")
+    known = F.col(KEY).isNotNull()
+    missing = F.when(known, F.datediff("last", "first") + 1 - F.col("days")) if dated else None
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    measures = {
+        "n_rows": total("n_rows"),
+        "n_cols": F.lit(len(df.columns)),
+        "null_cells": total("null_cells"),
+        "duplicate_rows": total(F.col("n_rows") - F.col("rows")),
+        "duplicate_keys": total(F.col("n_rows") - F.col("keys")),
+        "distinct_stores": F.count_if(known),
+    } | ({"stores_with_gaps": F.count_if(missing > 0), "missing_days": total(missing)} if dated else {}) | {
+        absent: F.count_if(known & F.col("_listed").isNull())
+    }
+    return _to_long(per_store.agg(*[F.coalesce(v, F.lit(0)).alias(k) for k, v in measures.items()]).withColumn("table_name", F.lit(name)), list(measures))
 
 
 def check_inputs_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One report of the input check: shape, nulls, duplicates, gaps and key agreement per table.
 
-    Rows ``(table_name, check_name, value)``; every check is a small aggregate over the table.
+    Rows ``(table_name, check_name, value)``.
     """
     t = panel(spark, base_dir)
     sd, hd, sm = t["store_days"], t["horizon_days"], t["store_meta"]
-    base = ["n_rows", "n_cols", "null_cells", "duplicate_rows", "duplicate_keys", "distinct_stores"]
-    facts = base + ["stores_with_gaps", "missing_days", "stores_not_in_meta"]
     return profile.union_all(
         [
-            _to_long(_table_checks("store_days", sd, [KEY, "date"], [(sm, "stores_not_in_meta")]), facts),
-            _to_long(_table_checks("horizon_days", hd, [KEY, "date"], [(sm, "stores_not_in_meta")]), facts),
-            _to_long(_table_checks("store_meta", sm, [KEY], [(sd, "stores_without_history")]), base + ["stores_without_history"]),
+            _table_checks("store_days", sd, [KEY, "date"], sm, "stores_not_in_meta"),
+            _table_checks("horizon_days", hd, [KEY, "date"], sm, "stores_not_in_meta"),
+            _table_checks("store_meta", sm, [KEY], sd, "stores_without_history"),
         ]
     )
 

@@ -13,8 +13,9 @@ import hashlib
 import os
 import posixpath
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,6 +40,17 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_dir(spark), *parts)
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table below the shared folder and read it back.
+
+    Later steps start from the files: a lost executor costs a re-read, and Spark plans joins by the
+    table's real size.
+    """
+    path = shared_path(frame.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def job_path(spark: SparkSession, area: str, job: str, source: str) -> str:
     """Output folder of a job, one per job and input folder (``area`` is tables, exports, ...).
 
