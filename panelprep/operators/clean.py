@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelprep.functions.columns import WEEKDAYS, as_col, nan_to_null
 from panelprep.operators.profile import long_values
-from panelprep.operators.ranking import running_total
+from panelprep.operators.ranking import exact_quantiles, many_valued, running_total
 
 
 def fill_where(df: DataFrame, col: str, value, where: Column) -> DataFrame:
@@ -40,7 +40,10 @@ def fill_median(df: DataFrame, col: str, approx: bool = False, accuracy: int = 1
     """
     v = nan_to_null(F.col(col), df.schema[col].dataType)
     stat = F.percentile_approx(v, 0.5, accuracy).cast("double") if approx else F.median(v)
-    fill = df.agg(stat).scalar()
+    if many_valued(df, col) and not approx:
+        fill = exact_quantiles(df, [col], [0.5]).agg(F.first("quantiles")[0]).scalar()
+    else:
+        fill = df.agg(stat).scalar()
     return df.withColumn(col, F.coalesce(v, fill))
 
 

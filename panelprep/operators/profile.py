@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql.types import DoubleType, FloatType
 
 from panelprep.functions.columns import nan_to_null
-from panelprep.operators.ranking import running_total
+from panelprep.operators.ranking import exact_quantiles, many_valued, running_total
 from panelprep.session import stored
 
 
@@ -157,15 +157,16 @@ def describe_numeric(df: DataFrame, cols: list[str], approx: bool = False, accur
 
     Quantiles are exact and interpolated linearly (1, 2, 4, 10 gives 1.75, 3, 5.5); ``std`` is the
     sample deviation. NaN counts as missing. With ``approx`` the quartiles come from
-    ``percentile_approx`` (rank error below ``1 / accuracy`` of the count) for columns with too
-    many distinct values for an exact answer.
+    ``percentile_approx`` (rank error below ``1 / accuracy`` of the count), in one scan and less time.
     """
+    ranged = [] if approx else [c for c in cols if many_valued(df, c)]
     aggs = []
     for i, c in enumerate(cols):
         v = nan_to_null(F.col(c), df.schema[c].dataType).cast("double")
         q = (
             F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
             if approx
+            else F.lit(None).cast("array<double>") if c in ranged
             else F.percentile(v, [0.25, 0.5, 0.75])
         )
         aggs += [
@@ -173,10 +174,13 @@ def describe_numeric(df: DataFrame, cols: list[str], approx: bool = False, accur
             F.avg(v).alias(f"mean{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
-            q.alias(f"q{i}"),
+            (F.first(q) if c in ranged else q).alias(f"q{i}"),
             F.max(v).alias(f"max{i}"),
         ]
     stats = df.agg(*aggs)
+    if ranged:
+        found = exact_quantiles(df, ranged, [0.25, 0.5, 0.75]).agg(F.map_from_entries(F.collect_list(F.struct("column_name", "quantiles")))).scalar()
+        stats = stats.withColumns({f"q{i}": found.getItem(c) for i, c in enumerate(cols) if c in ranged})
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from panelprep.functions.columns import nan_to_null
 from panelprep.session import stored
@@ -34,6 +35,11 @@ def running_total(df: DataFrame, group: list[str], order: list[Column], amount:
     return within.join(sums, same).select(*df.columns, (F.col("_offset") + F.col("_within")).alias(name))
 
 
+def many_valued(df: DataFrame, col: str) -> bool:
+    """Whether nearly every row may hold a value of its own: true for fractions, not for whole numbers such as daily sales."""
+    return isinstance(df.schema[col].dataType, (DoubleType, FloatType))
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], by: list[str] | None = None) -> DataFrame:
     """``([by...], column_name, count, quantiles)``: exact quantiles, interpolated linearly between neighbours.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import WEEKDAYS, nan_to_null, pearson, weekday_position
+from panelprep.operators.ranking import exact_quantiles, many_valued
 
 
 def _value(df: DataFrame, col: str) -> Column:
@@ -47,17 +48,19 @@ def effect_summary(
     for b in by:
         not_null = not_null & F.col(b).isNotNull()
     v = _value(df, value).cast("double")
+    rows = rows.where(not_null)
+    ranged = many_valued(df, value) and not approx
     median = F.percentile_approx(v, 0.5, accuracy).cast("double") if approx else F.median(v)
-    return (
-        rows.where(not_null)
-        .groupBy(*by)
-        .agg(
-            F.count(v).alias(f"n_{value}"),
-            F.avg(v).alias(f"mean_{value}"),
-            median.alias(f"median_{value}"),
-            F.stddev_samp(v).alias(f"std_{value}"),
-        )
+    out = rows.groupBy(*by).agg(
+        F.count(v).alias(f"n_{value}"),
+        F.avg(v).alias(f"mean_{value}"),
+        *([] if ranged else [median.alias(f"median_{value}")]),
+        F.stddev_samp(v).alias(f"std_{value}"),
     )
+    if ranged:
+        medians = exact_quantiles(rows, [value], [0.5], by).select(*by, F.col("quantiles")[0].alias(f"median_{value}"))
+        out = out.join(medians, by, "left").select(*by, f"n_{value}", f"mean_{value}", f"median_{value}", f"std_{value}")
+    return out
 
 
 def conditional_means(df: DataFrame, by: list[str], value: str, where: Column, counts: bool = False) -> DataFrame:
@@ -168,6 +171,8 @@ def box_fences(df: DataFrame, col: str, whis: float = 1.5, approx: bool = False,
     """
     v = _value(df, col).cast("double")
     q = _quartiles(v, approx, accuracy)
+    if many_valued(df, col) and not approx:
+        df, q = exact_quantiles(df, [col], [0.25, 0.5, 0.75]), F.first("quantiles")
     q1, med, q3 = q[0], q[1], q[2]
     return df.agg(
         F.struct(

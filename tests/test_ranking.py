@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelprep.operators.profile import duplicate_count, repeated_rows
+from panelprep.operators.clean import fill_median
+from panelprep.operators.profile import describe_numeric, duplicate_count, repeated_rows
 from panelprep.operators.ranking import exact_quantiles, running_total
+from panelprep.operators.stats import box_stats, effect_summary
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
 
@@ -65,3 +67,17 @@ def test_only_fingerprints_are_shuffled(spark):
     assert result.first().duplicates == 0
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_summaries_of_fractions(spark, values):
+    """Description, effect, box plot and fill of a column of distinct doubles."""
+    rows, x = rows_of(spark, values), values.x
+    q1, median, q3 = x.quantile([0.25, 0.5, 0.75])
+    summary = describe_numeric(rows, ["x", "y"]).where("column_name = 'x'").first()
+    assert (summary["count"], summary.q25, summary.q50, summary.q75) == (x.count(), pytest.approx(q1), pytest.approx(median), pytest.approx(q3))
+    by_kind = {r.kind: r.median_x for r in effect_summary(rows, ["kind"], "x").collect()}
+    assert by_kind == pytest.approx(values.groupby("kind").x.median().to_dict())
+    box = box_stats(rows, "x").first()
+    assert (box.q1, box.n_low + box.n_high) == (pytest.approx(q1), ((x < q1 - 1.5 * (q3 - q1)) | (x > q3 + 1.5 * (q3 - q1))).sum())
+    assert fill_median(rows, "x").where("isnan(x) or x is null").count() == 0
+    assert box_stats(rows.limit(0), "x").first().q1 is None
