@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, TimestampType
 
 from panelprep.functions.columns import nan_to_null
 from panelprep.operators.ranking import exact_quantiles, many_valued, running_total
@@ -152,6 +152,30 @@ def table_health(df: DataFrame, key: str) -> DataFrame:
     ).withColumn("duplicate_rows", duplicate_count(df).scalar())
 
 
+def column_measures(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, position, column_name, n_rows, n_nulls, n_distinct, total)`` for every column.
+
+    ``total`` is the sum of a numeric column, NULL for other types and without values. Equal values of a
+    column are counted before the shuffle; all measures follow from those counts.
+    """
+    parts = []
+    for name, df in tables.items():
+        numeric = [isinstance(f.dataType, NumericType) for f in df.schema]
+        text = [F.unix_micros(c).cast("string") if isinstance(df.schema[c].dataType, TimestampType) else F.col(f"`{c}`").cast("string") for c in df.columns]
+        cells = df.select(F.posexplode(F.array(*text)).alias("i", "value")).groupBy("i", "value").agg(F.count(F.lit(1)).alias("n"))
+        amount = F.when(F.element_at(F.array(*[F.lit(x) for x in numeric]), F.col("i") + 1), F.col("value").try_cast("double"))
+        found = cells.groupBy("i").agg(
+            F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_nulls"),
+            F.count("value").alias("n_distinct"), F.sum(amount * F.col("n")).alias("total"),
+        )
+        listed = df.sparkSession.range(1).select(F.posexplode(F.array(*[F.lit(c) for c in df.columns])).alias("place", "column_name"))
+        counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_nulls", "n_distinct")]
+        parts.append(listed.join(found, F.col("place") == F.col("i"), "left").select(
+            F.lit(name).alias("table_name"), (F.col("place") + 1).alias("position"), "column_name", *counts, "total"
+        ))
+    return union_all(parts)
+
+
 def describe_numeric(df: DataFrame, cols: list[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """``(column_name, count, mean, std, min, q25, q50, q75, max)`` per column.
 
@@ -291,6 +315,7 @@ def value_shares(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
 
 __all__ = [
     "column_availability",
+    "column_measures",
     "column_profile",
     "describe_categorical",
     "describe_numeric",

@@ -123,6 +123,16 @@ def export_future_meta(spark: SparkSession, base_dir: str, fill_stores: list[str
     return read_written_csv(spark, path, out.schema)
 
 
+def export_readback_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write both exports as CSV and describe every column of what the files give back.
+
+    Comparing the measures with those of the tables before writing proves that the delivery lost and
+    changed nothing.
+    """
+    written = {"sales-meta": export_sales_meta(spark, base_dir), "future-meta": export_future_meta(spark, base_dir)}
+    return profile.column_measures(written).withColumnRenamed("table_name", "dataset")
+
+
 def store_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per store: span, open days and sales of the latest history, with filled attributes.
 

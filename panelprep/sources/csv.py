@@ -7,8 +7,6 @@ name (never by position), the usual missing-value tokens become NULL, and an int
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,11 +16,13 @@ from pyspark.sql.types import (
     LongType,
     ShortType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
 
 from panelprep.functions.columns import NULL_TOKENS
+from panelprep.session import stored
 
 DATE_FORMAT = "yyyy-MM-dd"
 # Microsecond timestamps with their offset, so a written file reads back to the same instant.
@@ -34,6 +34,8 @@ _TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": DATE_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
+    # a quote inside a quoted field is doubled, so backslashes are ordinary characters
+    "escape": '"',
 }
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
@@ -58,46 +60,49 @@ def _cast_text(c: Column, dtype) -> Column:
     return trimmed.try_cast(dtype)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Files of a folder, together where their header lines are equal."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value")
-    lines = lines.withColumn("order", F.monotonically_increasing_id()).where("at = 0")
-    first = lines.groupBy("file").agg(F.min_by("value", "order").alias("header"))
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [row.files for row in groups.orderBy("header").collect()]
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """The first line of each file, as ``(header_file, header)``."""
+    numbered = lines.where(F.col("at") == 0).withColumn("order", F.monotonically_increasing_id())
+    return numbered.groupBy(F.col("file").alias("header_file")).agg(F.min_by("value", "order").alias("header"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them, each with a header.
 
     With a schema, each schema column is taken by its name in the header of its own file, so files may
-    order their columns differently. Missing-value tokens become NULL and the text is cast to the
-    declared type; a value that does not parse, such as an impossible date, fails the read and is
-    named in the error. A schema column absent from a header comes back as NULL. Without a schema,
-    types are inferred over the whole input.
+    order their columns differently: every line meets the header of the file it comes from. Missing-value
+    tokens become NULL and the text is cast to the declared type; a value that does not parse, such as an
+    impossible date, fails the read and is named in the error. A schema column absent from a header comes
+    back as NULL. Blank lines and repeated header lines are skipped; a field may hold commas and quotes, but no
+    line break. Without a schema, types are inferred over the whole input.
     """
-    reader = spark.read.options(**_TEXT_OPTIONS)
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    raw = reader.option("inferSchema", "false").csv(path)
-    if len(raw.inputFiles()) < 2:
-        return _typed(raw, schema)
-    parts = [_typed(reader.option("inferSchema", "false").csv(files), schema) for files in _files_by_header(spark, path)]
-    return reduce(DataFrame.unionAll, parts) if parts else _typed(raw, schema)
+        return spark.read.options(**_TEXT_OPTIONS).option("inferSchema", "true").csv(path)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value"
+    )
+    headers = stored(_file_headers(lines), "headers")
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    fields = StructType([StructField(f"f{i}", StringType()) for i in range(width)])
+
+    def split(text: Column) -> Column:
+        parts = F.from_csv(text, fields.simpleString()[7:-1].replace(":", " "), {k: v for k, v in _TEXT_OPTIONS.items() if k != "header"})
+        return F.array(*[parts[name] for name in fields.names])
+
+    headers = headers.select("header_file", "header", split(F.regexp_replace("header", "^\ufeff", "")).alias("names"))
+    rows = lines.join(headers, F.col("file") == F.col("header_file")).where((F.col("value") != F.col("header")) & (F.trim("value") != ""))
+    return _typed(rows.select("names", split(F.col("value")).alias("values")), schema)
 
 
-def _typed(raw: DataFrame, schema: StructType) -> DataFrame:
-    present = set(raw.columns)
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns from arrays of header ``names`` and field ``values``."""
     cols = []
     for field in schema.fields:
-        if field.name in present:
-            text = _null_tokens(F.col(f"`{field.name}`"))
-            wrong = F.raise_error(F.concat(F.lit(f"{field.name}: not a {field.dataType.simpleString()}: "), text))
-            value = F.coalesce(_cast_text(text, field.dataType), F.when(text.isNotNull(), wrong).cast(field.dataType))
-            cols.append(value.alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(cols)
+        text = _null_tokens(F.get("values", F.array_position("names", F.lit(field.name)).cast("int") - 1))
+        wrong = F.raise_error(F.concat(F.lit(f"{field.name}: not a {field.dataType.simpleString()}: "), text))
+        value = F.coalesce(_cast_text(text, field.dataType), F.when(text.isNotNull(), wrong).cast(field.dataType))
+        cols.append(value.alias(field.name))
+    return rows.select(cols)
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
@@ -112,5 +117,10 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> No
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a folder written by ``write_csv`` with the schema it was written with."""
-    return spark.read.options(**_TEXT_OPTIONS).schema(schema).csv(path)
+    """Read back a folder written by ``write_csv`` with the schema it was written with.
+
+    Text comes back exactly, line breaks and quotes included, and empty text stays apart from NULL.
+    """
+    # NULL is written as nothing at all; naming another mark for it here keeps "" an empty text
+    exact = {"multiLine": "true", "nullValue": "\0"}
+    return spark.read.options(**_TEXT_OPTIONS, **exact).schema(schema).csv(path)
