@@ -11,6 +11,8 @@ folder only after all its tasks succeed, so a rerun after a stop neither loses n
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -19,7 +21,6 @@ from panelprep.operators.versions import upsert_versions
 from panelprep.plans.common import DATE, KEY, feed_lines, latest_store_days, store_days
 from panelprep.session import job_path
 from panelprep.sources.feed import ACCEPTED_SCHEMA, FEED_COLUMNS, REJECT_COLUMNS, parse_feed
-from panelprep.streaming.sinks import newest_committed
 
 TIE_ORDER = ["sales", "customers", "open", "promo", "state_holiday", "school_holiday"]
 
@@ -109,11 +110,35 @@ def history_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 VERSION = "version"
+MONTH = "month"
+
+
+def _month_folders(spark: SparkSession, root: str) -> tuple[int | None, dict[str, str]]:
+    """The newest committed version under ``root`` and, for each month, the folder of its newest rows.
+
+    Spark puts a ``_SUCCESS`` file into a version when all tasks of its write are done, so the months
+    that a stopped merge left behind are passed over.
+    """
+    def folders(*pattern: str) -> list[list[str]]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(root, *pattern))
+        found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+        return [status.getPath().toString() for status in found or []]
+
+    number = lambda path: int(path.rsplit(f"/{VERSION}=", 1)[1].split("/")[0])
+    done = {number(path) for path in folders(f"{VERSION}=*", "_SUCCESS")}
+    months = sorted((number(path), path) for path in folders(f"{VERSION}=*", f"{MONTH}=*") if number(path) in done)
+    return max(done, default=None), {path.rsplit("=", 1)[1]: path for _, path in months}
+
+
+def _read_months(spark: SparkSession, folders: list[str]) -> DataFrame:
+    schema = merge_feed_schema()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def current_history(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None]:
-    """``(version, table)`` of the newest committed version under ``root`` (``root/version=<n>``)."""
-    return newest_committed(spark, root, merge_feed_schema(), VERSION)
+    """``(version, table)`` of the newest committed history under ``root``, or ``(None, None)``."""
+    version, months = _month_folders(spark, root)
+    return (None, None) if version is None else (version, _read_months(spark, list(months.values())))
 
 
 def merge_feed_schema() -> StructType:
@@ -123,19 +148,27 @@ def merge_feed_schema() -> StructType:
 
 
 def merge_deliveries(spark: SparkSession, root: str, lines: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """Merge newly delivered lines into the current history version and write the next version.
+    """Merge newly delivered lines into the current history and return it.
 
-    The current version is ``root/version=<n>``; the first run starts from ``initial`` (for example
-    the raw history). Rejected lines go to ``root/_quarantine/version=<n+1>``. Re-applying lines
-    that were already merged writes a version with the same rows. Returns the new version.
+    The history is kept by month: a merge reads and writes only the months that the delivered rows fall
+    into, as ``root/version=<n>/month=<yyyy-MM>``, and all other months keep their files. The first run starts
+    from ``initial`` (for example the raw history). Rejected lines go to ``root/_quarantine/version=<n>``.
+    Merging the same lines again leaves the rows as they are, and a merge that stops half-way leaves the version
+    before it readable. Old folders stay until an operator removes them.
     """
-    version, current = current_history(spark, root)
-    if current is None:
-        if initial is None:
-            raise ValueError("no history version yet: pass the initial history")
-        current, version = initial, -1
-    nxt = version + 1
+    version, months = _month_folders(spark, root)
+    if version is None and initial is None:
+        raise ValueError("no history version yet: pass the initial history")
+    nxt = 0 if version is None else version + 1
     loaded = load_feed(lines, f"{root}/_staging/version={nxt}")
     loaded["rejected"].write.mode("overwrite").parquet(f"{root}/_quarantine/version={nxt}")
-    merged = merge_feed(current, loaded["accepted"])
-    return write_keyed(merged.select([f.name for f in merge_feed_schema().fields]), f"{root}/version={nxt}", [KEY, DATE])
+    month = F.coalesce(F.date_format(DATE, "yyyy-MM"), F.lit("none"))
+    if version is None:
+        current = initial
+    else:
+        touched = {row[0] for row in loaded["accepted"].select(month).distinct().collect()}
+        current = _read_months(spark, [folder for name, folder in months.items() if name in touched])
+    merged = merge_feed(current, loaded["accepted"]).select([f.name for f in merge_feed_schema().fields])
+    dealt = merged.withColumn(MONTH, month).hint("rebalance", MONTH).sortWithinPartitions(MONTH, KEY, DATE)
+    dealt.write.mode("overwrite").partitionBy(MONTH).parquet(f"{root}/{VERSION}={nxt}")
+    return current_history(spark, root)[1]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelprep.plans import deliveries, forecast
-from panelprep.plans.history import upsert_history
+from panelprep.plans.history import current_history, merge_deliveries, upsert_history
 from panelprep.sources.tables import FEED_LINES_SCHEMA, STORE_DAYS_SCHEMA
 
 HEADER = "store_id,date,sales,customers,open,promo,state_holiday,school_holiday"
@@ -34,6 +34,25 @@ def test_account_of_made_up_deliveries(spark, tmp_path):
     assert [tuple(r) for r in merged] == [("s1", 10, "feed"), ("s9", 9, "history")]
 
 
+def test_merges_touch_only_their_months(spark, tmp_path):
+    """The deliveries are made up for the test. A version without its _SUCCESS file is what a stopped merge leaves."""
+    root = str(tmp_path / "history")
+    day = lambda month: dt.date(2015, month, 1)
+    history = spark.createDataFrame([(f"s{m}", day(m), m, 1, 1, 0, "0", 0, at(0)) for m in (3, 4, 5)], STORE_DAYS_SCHEMA)
+    lines = lambda *rows: spark.createDataFrame([(i, "a", i + 1, row, at(1)) for i, row in enumerate([HEADER, *rows])], FEED_LINES_SCHEMA)
+    merge_deliveries(spark, root, lines(), history)
+    sales = lambda frame: sorted((r.store_id, r.sales, r.source) for r in frame.collect())
+    correction = lines("s4,2015-04-01,40,1,1,0,0,0", "s6,2015-06-01,60,1,1,0,0,0", "bad")
+    merged = [("s3", 3, "history"), ("s4", 40, "feed"), ("s5", 5, "history"), ("s6", 60, "feed")]
+    assert sales(merge_deliveries(spark, root, correction)) == merged
+    assert sorted(p.name for p in (tmp_path / "history" / "version=1").glob("month=*")) == ["month=2015-04", "month=2015-06"]
+    assert sales(merge_deliveries(spark, root, correction)) == merged
+    merge_deliveries(spark, root, lines("s3,2015-03-01,30,1,1,0,0,0"))
+    (tmp_path / "history" / "version=3" / "_SUCCESS").rename(tmp_path / "taken-away")
+    version, rows = current_history(spark, root)
+    assert version == 2 and sales(rows) == merged
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_ledger_adds_up(spark, request, which):
     base_dir = request.getfixturevalue(which)
