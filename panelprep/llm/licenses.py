@@ -83,16 +83,23 @@ TEMPLATES = {
         "<<optional>>licensed<</optional>> under the <<optional>>terms of the<</optional>> GNU General Public License "
         "<<optional>>as published by the Free Software Foundation<</optional>>, <<optional>>either<</optional>> version 3",
     ],
-    "lgpl": ["under the <<optional>>terms of the<</optional>> GNU <<any 1-1>> General Public License"],
+    "lgpl": ["under the <<optional>>terms of the<</optional>> GNU Lesser General Public License", "under the <<optional>>terms of the<</optional>> GNU Library General Public License"],
+    "agpl": ["under the <<optional>>terms of the<</optional>> GNU Affero General Public License"],
     "mpl-2": ["subject to the terms of the Mozilla Public License, v. 2.0", "under the Mozilla Public License <<optional>>version<</optional>> 2"],
-    "cc-by": [
-        "licensed under <<any 1-1>> Creative Commons Attribution <<optional>>4<</optional>><<optional>>.0<</optional>> International License", "licensed under CC BY 4.0",
-    ],
-    "cc-by-sa": ["licensed under a Creative Commons Attribution-ShareAlike", "licensed under CC BY-SA"],
-    "cc-by-nc": ["licensed under a Creative Commons Attribution-NonCommercial", "licensed under CC BY-NC"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
+#: Creative Commons licenses by their short name, and how a notice goes on after it.
+CREATIVE_COMMONS = {
+    "by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+AFTER_NAME = ["1.0", "2.0", "2.5", "3.0", "4.0", "International", "License", "Public License"]
+TEMPLATES |= {
+    f"cc-{short}": [f"licensed under <<any 0-1>> {name} {after}" for name in (f"Creative Commons {full}", f"CC {short}") for after in AFTER_NAME]
+    for short, full in CREATIVE_COMMONS.items()
+}
+
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 REGION = re.compile(r"<<(optional|/optional|any \d+-\d+|end [^>]+)>>")
 ANY = -1
@@ -195,19 +202,17 @@ def license_scanner(mentions: dict[str, list[str]] = MENTIONS, templates: dict[s
     """
     is_word = np.zeros(256, bool)
     is_word[48:58] = is_word[97:123] = is_word[128:] = True
-    machine = Automaton(mentions, templates)
-    vocabulary = pa.array(list(machine.words), pa.large_binary())
+    machines = Automaton(mentions, {}), Automaton({}, templates)
+    vocabularies = [pa.array(list(machine.words), pa.large_binary()) for machine in machines]
 
-    def run(texts: pa.Array) -> pa.Array:
-        owner, codes, names = word_runs(texts, is_word)
+    def search(number: int, owner: np.ndarray, codes: np.ndarray, names: pa.Array, found: dict) -> None:
+        """Add (start, hit) of one automaton to ``found``, by text."""
+        machine, vocabulary = machines[number], vocabularies[number]
         known = pc.index_in(names, vocabulary).fill_null(len(vocabulary)).to_numpy(zero_copy_only=False)
         words = known[codes] if len(codes) else codes
-        counts = np.bincount(owner, minlength=len(texts))
-        ends = np.cumsum(counts)
-        found: dict[int, list[tuple[int, tuple[str, bool, int]]]] = {}
         for start in np.flatnonzero(machine.first[words]).tolist():
             text = int(owner[start])
-            state, at, end = machine.start, start, int(ends[text])
+            state, at, end = machine.start, start, int(np.searchsorted(owner, text, "right"))
             while at < end and machine.members[state]:
                 state = machine.step(state, int(words[at]))
                 at += 1
@@ -215,6 +220,17 @@ def license_scanner(mentions: dict[str, list[str]] = MENTIONS, templates: dict[s
                     if at < end and int(words[at]) in onward:
                         continue
                     found.setdefault(text, []).append((start, hit))
+
+    def run(texts: pa.Array) -> pa.Array:
+        owner, codes, names = word_runs(texts, is_word)
+        counts = np.bincount(owner, minlength=len(texts))
+        ends = np.cumsum(counts)
+        found: dict[int, list[tuple[int, tuple[str, bool, int]]]] = {}
+        search(0, owner, codes, names, found)
+        # typographic quotes belong to the words that mentions are made of, but not to those of a license text
+        bare = pc.replace_substring_regex(names.cast(pa.large_string()), "^[“”‘’«»]+|[“”‘’«»]+$", "").cast(pa.large_binary())
+        real = (pc.binary_length(bare).to_numpy(zero_copy_only=False) > 0)[codes] if len(codes) else codes
+        search(1, owner[real], codes[real], bare, found)
         rows = []
         for text, count in enumerate(counts.tolist()):
             hits = found.get(text, [])

@@ -53,3 +53,35 @@ def test_whole_licenses_with_changed_terms(docs):
     changed = [text.replace("LIABLE FOR ANY", "LIABLE, EXCEPT ON MONDAYS, FOR ANY") for text in whole.values()]
     found = docs([*whole.values(), *changed]).orderBy("doc_id").select(license_scanner()("text")["labels"]).collect()
     assert [row[0] for row in found] == [*whole, "", "", "", ""]
+
+
+MIT = """Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the “Software”), to
+deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED “AS IS”, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE."""
+
+
+@pytest.mark.parametrize("text, label", [
+    (MIT, "mit"),
+    ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation", "agpl"),
+    ("under the terms of the GNU Lesser General Public License as published by", "lgpl"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("licensed under the Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("licensed under the Creative Commons Attribution 3.0 Unported License", "cc-by"),
+    ("licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "cc-by-nc-sa"),
+    ("licensed under a Creative Commons Attribution-NonCommercial 2.5 License", "cc-by-nc"),
+    ("licensed under “CC BY-SA 4.0”", "cc-by-sa"),
+    ("licensed under CC BY-NC-ND 4.0", "cc-by-nc,cc-by-nc-nd"),
+])
+def test_published_notices(docs, text, label):
+    found = docs([text]).select(license_scanner()("text").alias("found")).first().found
+    assert found.labels == label
+    assert found.n_base == text.lower().replace("-", " ").count("cc by nc")
