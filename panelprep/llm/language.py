@@ -175,8 +175,9 @@ def predictor(net: Network):
                 np.add.at(votes[:, k], owner[part], ((best == k) * counted).sum(0))
         total = pooled[:, -1]
         raw = data.tobytes()
-        for row in np.flatnonzero(total):
-            if total[row] < 40 and not any(map(str.isalpha, raw[offsets[row] : offsets[row + 1]].decode("utf-8", "ignore"))):
+        plain = np.append(0, np.cumsum(letters[data] & (data < 128)))[offsets]
+        for row in np.flatnonzero((total > 0) & (plain[1:] == plain[:-1])):
+            if not any(map(str.isalpha, raw[offsets[row] : offsets[row + 1]].decode("utf-8", "ignore"))):
                 total[row] = 0
         known = (total > 0) & bool(net.languages)
         best = np.where(known, pooled[:, :-1].argmax(1) if net.languages else 0, len(names) - 1)
@@ -191,13 +192,18 @@ def predictor(net: Network):
     return text_function(run, "lang_pred string, score double, share double")
 
 
-def learn_languages(labelled: DataFrame, key: str, text_col: str = "text", lang_col: str = "lang", rows: int = 6000) -> Network:
-    """Train on at most ``rows`` labelled texts, one snippet of 400 characters at a drawn place of each."""
-    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & (F.length(text_col) >= 20))
+def learn_languages(
+    labelled: DataFrame, key: str, text_col: str = "text", lang_col: str = "lang", rows: int = 6000, snippet: int = 400, least: int = 20
+) -> Network:
+    """Train on at most ``rows`` labelled texts, one snippet of ``snippet`` characters at a drawn place of each.
+
+    Texts of fewer than ``least`` characters say too little about their language to learn from.
+    """
+    usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & (F.length(text_col) >= least))
     chosen = bounded_sample(usable.select(F.col(key).alias("key")), "key", rows)
-    place = F.pmod(F.xxhash64(key), F.greatest(F.length(text_col) - 399, F.lit(1))).cast("int") + 1
+    place = F.pmod(F.xxhash64(key), F.greatest(F.length(text_col) - (snippet - 1), F.lit(1))).cast("int") + 1
     taken = usable.join(chosen, usable[key] == chosen.key, "left_semi").select(
-        F.col(key).alias("key"), F.col(lang_col).alias("lang"), F.substring(F.col(text_col), place, F.lit(400)).alias("part")
+        F.col(key).alias("key"), F.col(lang_col).alias("lang"), F.substring(F.col(text_col), place, F.lit(snippet)).alias("part")
     )
     found = sorted(taken.collect(), key=lambda row: (row.key, row.part))
     return train([row.part.encode() for row in found], [row.lang for row in found])

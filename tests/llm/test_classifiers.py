@@ -90,3 +90,9 @@ def test_odd_texts_and_missing_labels(spark, docs):
     assert all(0 <= row.a <= 1 and 0 <= row.b <= 1 for row in scores)
     two = language.train([b"the cat and the dog"] * 3, ["en"] * 3, steps=2)
     assert [row[0] for row in rows.select(language.predictor(two)("text")["lang_pred"]).collect()] == ["und"] * 4 + ["en"] * 2
+
+
+def test_texts_without_letters_of_any_length(docs):
+    net = language.train([b"the cat and the dog"] * 3, ["en"] * 3, steps=2)
+    texts = ["\U0001f600" * 9, "\U0001f600" * 10, "\U0001f600 12!" * 5000, "\U0001f600" * 50 + "é", "猫" * 50]
+    assert [row[0] for row in docs(texts).select(language.predictor(net)("text")["lang_pred"]).collect()] == ["und"] * 3 + ["en"] * 2
