@@ -4,13 +4,14 @@ Benchmark items are cut into overlapping windows. A region of a document within
 of length n shares at least n + 1 - q (e + 1) of its q-grams on neighbouring diagonals (the q-gram
 lemma). Shared q-grams are counted in overlapping diagonal bands, bands that reach the count are kept,
 and a banded alignment settles them. Case, punctuation and white space don't count; edits are counted
-in UTF-8 bytes.
+in UTF-8 bytes. Items too short to allow edits are looked up as whole words, all at once, in a word automaton.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,21 +61,26 @@ class Windows:
     owners: np.ndarray
     places: np.ndarray
     present: np.ndarray
+    short: dict[str, list[int]]
 
 
-def benchmark_windows(items: list[int], texts: list[str], length: int = 80, rate: float = 0.075, least: int = 40) -> Windows:
+def benchmark_windows(items: list[int], texts: list[str], length: int = 80, rate: float = 0.075, least: int = 40, shortest: int = 12) -> Windows:
     """Windows of ``length`` bytes at every half length, the last one flush with the end.
 
-    Items of fewer than ``least`` bytes are too short to tell a copy from chance and are not searched.
+    Items of fewer than ``least`` bytes must occur exactly. Those of fewer than ``shortest`` are everyday phrases that
+    any text may hold; they are not searched.
     """
     data, offsets = normalised(pa.array(texts, pa.large_string()))
     owner, start, size = [], [], []
+    short: dict[str, list[int]] = {}
     for item, a, b in zip(items, offsets[:-1].tolist(), offsets[1:].tolist()):
         if b - a >= least:
             for at in sorted({*range(a, max(a + 1, b - length), length // 2), max(a, b - length)}):
                 owner.append(item)
                 start.append(at)
                 size.append(min(length, b - at))
+        elif b - a >= shortest:
+            short.setdefault(f" {data[a:b].tobytes().decode('latin-1').strip()} ", []).append(item)
     lengths, start = np.array(size, np.int64), np.array(start, np.int64)
     letters = np.zeros((len(lengths), length), np.uint8)
     letters[np.arange(length) < lengths[:, None]] = data[ragged(start, lengths)]
@@ -84,7 +90,7 @@ def benchmark_windows(items: list[int], texts: list[str], length: int = 80, rate
     order = np.argsort(grams, kind="stable")
     present = np.zeros(1 << TABLE_BITS, bool)
     present[_slots(grams)] = True
-    return Windows(np.array(owner, np.int64), letters, lengths, (lengths * rate).astype(np.int64), grams[order], owners[order], places[order], present)
+    return Windows(np.array(owner, np.int64), letters, lengths, (lengths * rate).astype(np.int64), grams[order], owners[order], places[order], present, short)
 
 
 def _edits(windows: np.ndarray, lengths: np.ndarray, data: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> np.ndarray:
@@ -146,19 +152,44 @@ def matches(windows: Windows, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs[:, 0], pairs[:, 1]
 
 
+def _short_matches(automaton: ahocorasick.Automaton, texts: pa.Array) -> list[tuple[int, int]]:
+    """(text, item) pairs of short items that stand in a text as whole words."""
+    data, offsets = normalised(texts)
+    found = set()
+    for text, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
+        for _, items in automaton.iter(f" {data[start:end].tobytes().decode('latin-1')} "):
+            found.update((text, item) for item in items)
+    return list(found)
+
+
 def finder(windows: Windows):
     """Column function: text to the ascending ids of the benchmark items it holds a passage of; null counts as empty."""
+    built = []
+
+    def automaton() -> ahocorasick.Automaton:
+        """Built where it is used: once for each task."""
+        if not built:
+            built.append(ahocorasick.Automaton())
+            for words, items in windows.short.items():
+                built[0].add_word(words, items)
+            built[0].make_automaton()
+        return built[0]
 
     def run(texts: pa.Array) -> pa.Array:
         text, items = matches(windows, texts)
+        if windows.short and len(texts):
+            pairs = np.array([*zip(text.tolist(), items.tolist()), *_short_matches(automaton(), texts)], np.int64).reshape(-1, 2)
+            text, items = np.unique(pairs, axis=0).T
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), pa.array(items))
 
     return text_function(run, "array<long>")
 
 
-def benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text: str = "text"):
+def benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text: str = "text", **options):
     """Column expression over ``docs[text_col]`` with the benchmark items found in each text.
 
+    ``options`` are those of :func:`benchmark_windows`, such as the edit rate and the shortest item.
+
     The benchmark is read in parts of bounded size; each part is one more scan of the texts. Items
     without id or text are skipped.
     """
@@ -169,5 +200,5 @@ def benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
     for part in range(parts):
         rows = usable.where(F.pmod(F.xxhash64(item_col, item_text), F.lit(parts)) == part).select(item_col, item_text).collect()
         rows.sort(key=tuple)
-        found.append(finder(benchmark_windows([row[0] for row in rows], [row[1] for row in rows]))(docs[text_col]))
+        found.append(finder(benchmark_windows([row[0] for row in rows], [row[1] for row in rows], **options))(docs[text_col]))
     return found[0] if parts == 1 else F.array_sort(F.array_distinct(F.flatten(F.array(*found))))

@@ -22,3 +22,12 @@ def test_passages(spark, docs):
 def test_no_benchmark(spark, docs):
     table = docs(["some text that is long enough to hold grams", None])
     assert table.select(benchmark_items(table, spark.createDataFrame([], "item_id long, text string"))).collect() == [([],), ([],)]
+
+
+def test_short_items_must_occur_exactly(spark, docs):
+    items = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "Is it art, sir?"), (3, "yes"), (4, "What is the capital of Peru?")], "item_id long, text string")
+    texts = ["So what is the CAPITAL of Peru", "what is the capital of Persia", "this is it art sirs", "Is it - art, sir", "yes", None, "x " * 100_000 + "is it art sir"]
+    table = docs(texts)
+    find = lambda **options: [row[0] for row in table.orderBy("doc_id").select(benchmark_items(table, items, **options)).collect()]
+    assert find() == [[1, 4], [], [], [2], [], [], [2]]
+    assert find(shortest=3)[4] == [3]
