@@ -185,17 +185,19 @@ def _search_lots(node, code, lot, bits, distance):
 def simhash_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
-    """Return (id, fingerprint, component_id) for every row; component_id is the smallest id reachable.
+    """Return (id, fingerprint, component_id, group_code) for every row; component_id is the smallest id reachable.
 
+    ``group_code`` tells groups apart even where one id stands on rows with unlike texts.
     Null and blank texts have fingerprint 0 and link like any other. Repeated rows stay repeated. An
     empty table gives an empty result; other columns of ``docs`` are not looked at.
     """
     marked = saved(
         docs.select(F.col(id_col).alias("id"), fingerprints(shingle)(F.col(text_col)).alias("code")), "fingerprints"
     )
-    codes = saved(marked.groupBy("code").agg(F.min("id").alias("node")), "codes")
-    groups = components(linked_codes(codes, distance))
-    codes = codes.join(groups, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(codes, "code").select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id"
+    codes = saved(marked.groupBy("code").agg(F.min("id").alias("least")).withColumn("node", F.col("code")), "codes")
+    groups = components(linked_codes(codes.select("code", "node"), distance))
+    codes = codes.join(groups, "node", "left").select("code", "least", F.coalesce("component", "node").alias("group_code"))
+    least = codes.groupBy("group_code").agg(F.min("least").alias("component_id"))
+    return marked.join(codes.join(least, "group_code").drop("least"), "code").select(
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id", "group_code"
     )
