@@ -26,17 +26,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a language; texts that are null or without a letter have none and go."""
+    """Documents in one of the learned languages.
+
+    Texts that are null or without a letter go, and so do those whose best language has less than half of
+    the pooled probability: they are in another language, or in none.
+    """
     labelled = table(spark, sf_dir, "documents").where(fold(F.col("doc_id"), 3) != 1)
     predict = language.predictor(language.learn_languages(labelled, "doc_id"))
-    return docs.withColumn(FOUND, predict(docs["text"])).where(F.col(f"{FOUND}.lang_pred") != language.UNDETERMINED).drop(FOUND)
+    sure = (F.col(f"{FOUND}.lang_pred") != language.UNDETERMINED) & (F.col(f"{FOUND}.score") >= 0.5)
+    return docs.withColumn(FOUND, predict(docs["text"])).where(sure).drop(FOUND)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each SimHash group: the one with the smallest id, and one row of it if rows repeat."""
+    """One document of each SimHash group: the one with the smallest id, and one row of it if rows repeat.
+
+    Rows with the same id but unlike texts belong to different groups, so each of these texts stays.
+    """
     groups = simhash.simhash_groups(docs, shingle=3, distance=3)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(FOUND)).distinct()
-    return docs.join(kept, docs["doc_id"] == kept[FOUND], "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.groupBy("group_code").agg(F.min(F.struct(F.col("doc_id").alias("id"), "fingerprint")).alias(FOUND)).select(f"{FOUND}.*")
+    code = F.lpad(F.lower(F.hex(simhash.fingerprints(3)(docs["text"]))), 16, "0")
+    marked = docs.withColumn(FOUND, code)
+    same = marked["doc_id"].eqNullSafe(kept["id"]) & (marked[FOUND] == kept["fingerprint"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", FOUND]).drop(FOUND)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
