@@ -27,7 +27,11 @@ from panelprep.llm.tables import saved
 from panelprep.session import shared_path
 
 MAGIC = b"WAVELET1"
-SHARD_BYTES = 4 << 20
+#: Ids of a shard, but for its last document; texts are encoded in slices of so many bytes.
+SHARD_IDS = 1 << 20
+TEXT_BYTES = 4 << 20
+#: Stands for a null key in the files.
+NO_KEY = np.iinfo(np.int64).min
 KNOWN_WORDS = 1 << 19
 WORD_BITS = 64
 
@@ -107,17 +111,17 @@ class WaveletMatrix:
         return values
 
 
-def pack(ids: np.ndarray, keys: np.ndarray, ends: np.ndarray) -> bytes:
-    """A shard file: header, document keys, their end places, and the planes."""
+def pack(ids: np.ndarray, keys: np.ndarray, ends: np.ndarray, before: int = 0) -> bytes:
+    """A shard file: header with the number of ids ``before`` it in its part, document keys, their end places, and the planes."""
     matrix = WaveletMatrix.build(ids)
     press = zstandard.ZstdCompressor(level=1)
     parts = [press.compress(np.ascontiguousarray(part).tobytes()) for part in (keys.astype("<i8"), ends.astype("<i8"), *matrix.planes)]
-    header = json.dumps({"size": matrix.size, "parts": [len(part) for part in parts]}).encode()
+    header = json.dumps({"size": matrix.size, "before": before, "parts": [len(part) for part in parts]}).encode()
     return b"".join([MAGIC, len(header).to_bytes(4, "little"), header, *parts])
 
 
-def unpack(content: bytes) -> tuple[WaveletMatrix, np.ndarray, np.ndarray]:
-    """The wavelet matrix of a shard file, the keys of its documents and their end places."""
+def unpack(content: bytes) -> tuple[WaveletMatrix, np.ndarray, np.ndarray, int]:
+    """The wavelet matrix of a shard file, the keys of its documents, their end places, and the ids before it in its part."""
     if content[:8] != MAGIC:
         raise ValueError("not a token shard")
     at = 12 + int.from_bytes(content[8:12], "little")
@@ -127,7 +131,7 @@ def unpack(content: bytes) -> tuple[WaveletMatrix, np.ndarray, np.ndarray]:
         parts.append(zstandard.ZstdDecompressor().decompress(content[at : at + size]))
         at += size
     keys, ends = np.frombuffer(parts[0], "<i8"), np.frombuffer(parts[1], "<i8")
-    return WaveletMatrix(header["size"], [np.frombuffer(part, "<u8") for part in parts[2:]]), keys, ends
+    return WaveletMatrix(header["size"], [np.frombuffer(part, "<u8") for part in parts[2:]]), keys, ends, header["before"]
 
 
 @lru_cache(maxsize=2)
@@ -135,6 +139,12 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+@lru_cache(maxsize=2)
+def known_words(path: str) -> dict[str, bytes]:
+    """Ids of words met before; kept for as long as the Python worker lives, over all its tasks."""
+    return {}
+
+
 def _splits(data: np.ndarray) -> np.ndarray:
     """Places before which byte-level pre-tokenization always cuts: a space after a visible character.
 
@@ -187,57 +197,70 @@ def _store(path: str):
 
 
 def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 2) -> DataFrame:
-    """Write the texts in ascending id order as shard files below ``folder``; return (part, shard, path).
+    """Write the texts in ascending id order as shard files below ``folder``; return (part, path).
 
-    A null text counts as empty. A repeated task writes the same files again under the same names.
+    A null text counts as empty; null ids come first. Repeated rows are all written. Every task writes one part in shards of
+    about ``SHARD_IDS`` ids; a repeated task writes the same files again under the same names.
     """
     ordered = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).repartitionByRange("key").sortWithinPartitions("key", "text")
 
     def write(batches):
-        part, shard = TaskContext.get().partitionId(), 0
-        model, known = tokenizer(tokenizer_file), {}
+        part = TaskContext.get().partitionId()
+        model, known = tokenizer(tokenizer_file), known_words(tokenizer_file)
         store, root = _store(folder)
         store.create_dir(root)
+        waiting, shard, before = [], 0, 0
+
+        def flush() -> pa.RecordBatch:
+            nonlocal shard, before
+            keys, ids, sizes = (np.concatenate(column) for column in zip(*waiting))
+            name = posixpath.join(root, f"{part:06d}-{shard:06d}.tokens")
+            fresh = f"{name}.{uuid.uuid4().hex}"
+            with store.open_output_stream(fresh) as file:
+                file.write(pack(ids, keys, np.cumsum(sizes), before))
+            store.move(fresh, name)
+            waiting.clear()
+            shard, before = shard + 1, before + len(ids)
+            return pa.RecordBatch.from_pydict({"part": [part], "path": [name]})
+
         for batch in batches:
             at = 0
-            for texts in slices(batch.column("text"), SHARD_BYTES):
-                keys = batch.column("key").slice(at, len(texts)).to_numpy(zero_copy_only=False)
+            for texts in slices(batch.column("text"), TEXT_BYTES):
+                keys = batch.column("key").slice(at, len(texts)).cast(pa.int64()).fill_null(NO_KEY).to_numpy(zero_copy_only=False)
                 at += len(texts)
                 ids, ends = encode(model, texts, end_id, known)
-                name = posixpath.join(root, f"{part:06d}-{shard:06d}.tokens")
-                fresh = f"{name}.{uuid.uuid4().hex}"
-                with store.open_output_stream(fresh) as file:
-                    file.write(pack(ids, keys, ends))
-                store.move(fresh, name)
-                yield pa.RecordBatch.from_pydict({"part": [part], "shard": [shard], "path": [name]})
-                shard += 1
+                waiting.append((keys, ids, np.diff(ends, prepend=0)))
+                if sum(len(ids) for _, ids, _ in waiting) >= SHARD_IDS:
+                    yield flush()
+        if waiting:
+            yield flush()
 
-    return saved(ordered.mapInArrow(write, "part long, shard long, path string"), "shards")
+    return saved(ordered.mapInArrow(write, "part long, path string"), "shards")
 
 
-def read_shards(shards: DataFrame, folder: str) -> DataFrame:
+def read_shards(shards: DataFrame, folder: str, files_per_task: int = 4) -> DataFrame:
     """Return (doc_id, start, n_tokens, ids_crc32) of every document from the shard files, ``start`` counted over all shards."""
 
     def read(batches):
         store, _ = _store(folder)
         for batch in batches:
-            for part, shard, path in zip(*(batch.column(c).to_pylist() for c in ("part", "shard", "path"))):
+            for part, path in zip(*(batch.column(c).to_pylist() for c in ("part", "path"))):
                 with store.open_input_stream(path) as file:
-                    matrix, keys, ends = unpack(file.read())
+                    matrix, keys, ends, before = unpack(file.read())
                 raw = memoryview(matrix.ids().astype("<u4").tobytes())
                 starts = np.concatenate([[0], ends[:-1]])
                 sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_pydict({
-                    "part": np.full(len(keys), part), "shard": np.full(len(keys), shard), "doc_id": keys,
-                    "place": starts, "n_tokens": ends - starts, "ids_crc32": np.array(sums, np.int64),
+                    "part": np.full(len(keys), part), "doc_id": pa.array(keys, mask=keys == NO_KEY),
+                    "place": before + starts, "n_tokens": ends - starts, "ids_crc32": np.array(sums, np.int64),
                 })
 
-    files = shards.repartition(F.col("path"))
-    found = saved(files.mapInArrow(read, "part long, shard long, doc_id long, place long, n_tokens long, ids_crc32 long"), "tokens")
-    sizes = found.groupBy("part", "shard").agg(F.sum("n_tokens").alias("size"))
-    before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    return found.join(F.broadcast(sizes), ["part", "shard"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+    files = shards.repartition(1 + shards.count() // files_per_task, F.col("path"))
+    found = saved(files.mapInArrow(read, "part long, doc_id long, place long, n_tokens long, ids_crc32 long"), "tokens")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = found.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    parts = saved(parts.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")), "parts")
+    return found.join(parts, "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def token_digest(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

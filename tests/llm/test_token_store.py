@@ -6,12 +6,14 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from panelprep.llm import token_store
 from panelprep.llm.token_store import WaveletMatrix, pack, token_digest, unpack
 
 
 def test_matrix():
     ids = np.random.default_rng(5).integers(0, 40, 1000).astype(np.uint32)
-    matrix, keys, ends = unpack(pack(ids, np.array([3, 9]), np.array([400, 1000])))
+    matrix, keys, ends, before = unpack(pack(ids, np.array([3, 9]), np.array([400, 1000]), 17))
+    assert before == 17
     assert (matrix.ids() == ids).all() and keys.tolist() == [3, 9] and ends.tolist() == [400, 1000]
     assert [matrix.token(i) for i in range(0, 1000, 37)] == ids[::37].tolist()
     for token in (0, 7, 39, 40, 5000):
@@ -33,3 +35,13 @@ def test_documents(docs, tokenizer_dir):
 
 def test_empty_table(docs, tokenizer_dir):
     assert token_digest(docs(["a"]).limit(0), os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count() == 0
+
+
+def test_null_ids_and_many_shards(spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(token_store, "SHARD_IDS", 50)
+    rows = [(None, "first " * 9)] + [(i, f"text {i} " * (i % 7)) for i in range(200)] + [(5, "text 5 " * 5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    found = sorted(token_digest(table, os.path.join(tokenizer_dir, "byte_bpe_50k.json")).collect(), key=lambda row: row.start)
+    assert [row.doc_id for row in found] == [None, *sorted(row[0] for row in rows[1:])]
+    ends = [0, *np.cumsum([row.n_tokens for row in found]).tolist()]
+    assert [row.start for row in found] == ends[:-1]
