@@ -11,6 +11,7 @@ import json
 import posixpath
 import uuid
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -47,6 +48,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         digits = max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16) if digits <= 16 else ids
         planes = []
         for digit in range(digits - 1, -1, -1):
             ones = (ids & ids.dtype.type(1 << digit)) != 0
@@ -145,15 +147,33 @@ def known_words(path: str) -> dict[str, bytes]:
     return {}
 
 
+def _character_kinds() -> np.ndarray:
+    """Kind of each ASCII byte: letter, digit or mark; 0 for white space, for parts of characters and for bytes next to which nothing is cut."""
+    table = np.zeros(256, np.uint8)
+    table[33:127] = 3
+    table[48:58], table[65:91], table[97:123] = 2, 1, 1
+    # an apostrophe may start a contraction, and the others stand inside the names of special tokens
+    table[list(b"'|_<>[]")] = 0
+    return table
+
+
+KINDS = _character_kinds()
+
+
 def _splits(data: np.ndarray) -> np.ndarray:
-    """Places before which byte-level pre-tokenization always cuts: a space after a visible character.
+    """Places before which byte-level pre-tokenization always cuts: a space after a visible character, and a change between
+    letters, digits and marks.
 
-    Only ASCII characters and Latin letters with marks are taken as visible; a missed cut does no harm.
+    Only ASCII characters and Latin letters with marks (two bytes from 0xC3 on, but for the signs for times and divided by) are
+    looked at; a missed cut does no harm.
     """
-    before, space = data[:-1], data[1:] == 32
-    latin = np.zeros(len(before), bool)
-    latin[1:] = data[:-2] == 0xC3
-    return np.flatnonzero(space & ((before > 32) & (before < 127) | latin)) + 1
+    kinds = KINDS[data]
+    lead = np.flatnonzero(data[:-1] == 0xC3)
+    lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
+    kinds[lead] = kinds[lead + 1] = 1
+    visible = (kinds > 0) | (data > 32) & (data < 127)
+    change = (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
+    return np.flatnonzero(change | (data[1:] == 32) & visible[:-1]) + 1
 
 
 def _word_ids(model: Tokenizer, words: list[str], known: dict[str, bytes]) -> list[bytes]:
@@ -164,7 +184,7 @@ def _word_ids(model: Tokenizer, words: list[str], known: dict[str, bytes]) -> li
         fresh = words
     for start in range(0, len(fresh), 4096):
         lot = fresh[start : start + 4096]
-        known.update(zip(lot, (np.array(code.ids, np.uint32).tobytes() for code in model.encode_batch_fast(lot, add_special_tokens=False))))
+        known.update(zip(lot, (array("I", code.ids).tobytes() for code in model.encode_batch_fast(lot, add_special_tokens=False))))
     return [known[word] for word in words]
 
 
