@@ -34,11 +34,11 @@ def span_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     )
 
 
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Positions of all elements of the ranges ``start .. start + length``, range after range."""
+def ragged(starts: np.ndarray, lengths: np.ndarray, kind: type = np.int64) -> np.ndarray:
+    """Positions of all elements of the ranges ``start .. start + length``, range after range, as numbers of this kind."""
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
-    return np.arange(total) + np.repeat(starts - before, lengths)
+    return np.arange(total, dtype=kind) + np.repeat((starts - before).astype(kind), lengths)
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES):

@@ -104,12 +104,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        values = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        values = np.zeros(self.size, kind)
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").astype(bool)
             below, values = values, np.empty_like(values)
             values[~ones] = below[: self.zeros[level]]
-            values[ones] = below[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            values[ones] = below[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
         return values
 
 
@@ -204,7 +205,7 @@ def encode(model: Tokenizer, texts: pa.Array, end_id: int, known: dict[str, byte
         sizes //= 4
         codes = words.indices.to_numpy(zero_copy_only=False)
         counts = sizes[codes]
-        ids = flat[ragged((np.cumsum(sizes) - sizes)[codes], counts)]
+        ids = flat[ragged((np.cumsum(sizes) - sizes)[codes], counts, np.int32)]
     ends = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(bounds, offsets[1:])]
     return np.insert(ids, ends, end_id), ends + np.arange(1, len(texts) + 1)
 
