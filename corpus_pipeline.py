@@ -43,11 +43,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows with the same id but unlike texts belong to different groups, so each of these texts stays.
     """
     groups = simhash.simhash_groups(docs, shingle=3, distance=3)
-    kept = groups.groupBy("group_code").agg(F.min(F.struct(F.col("doc_id").alias("id"), "fingerprint")).alias(FOUND)).select(f"{FOUND}.*")
+    row = lambda doc_id, fingerprint: F.concat_ws(" ", fingerprint, doc_id.cast("string")).alias(FOUND)
+    kept = groups.groupBy("group_code").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
+    kept = kept.select(row(F.col("first.doc_id"), F.col("first.fingerprint")))
     code = F.lpad(F.lower(F.hex(simhash.fingerprints(3)(docs["text"]))), 16, "0")
-    marked = docs.withColumn(FOUND, code)
-    same = marked["doc_id"].eqNullSafe(kept["id"]) & (marked[FOUND] == kept["fingerprint"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", FOUND]).drop(FOUND)
+    return docs.withColumn(FOUND, row(docs["doc_id"], code)).join(kept, FOUND, "left_semi").dropDuplicates([FOUND]).drop(FOUND)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
