@@ -26,7 +26,7 @@ from panelprep.llm.spans import ragged, slices, span_strings, text_bytes
 #: A run without spaces is cut after this many bytes, at a character; no piece reaches over the cut.
 LONGEST_RUN = 96
 #: Bytes of text sampled, and ids decoded, at a time.
-SAMPLE_BYTES = 1 << 20
+SAMPLE_BYTES = 1 << 19
 DECODE_LOT = 1 << 18
 SAMPLE = "ids:array<int>,log_prob:double,inclusion:double"
 
