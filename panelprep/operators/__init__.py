@@ -9,5 +9,6 @@ Modules:
 * ``stats``      group statistics, effects, histograms, box plots, correlations
 * ``timeseries`` date spans, continuity and gaps, daily totals, rolling means, gap-free panels
 * ``versions``   latest version per key and upserts of newer versions
+* ``ranking``    positions, running totals and exact quantiles over sorted ranges
 * ``rows``       previews, latest rows of one entity, repeatable samples
 """
