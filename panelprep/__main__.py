@@ -29,6 +29,8 @@ JOB_MODULES = (
     "panelprep.plans.history",
     "panelprep.plans.forecast",
     "panelprep.plans.trading",
+    "panelprep.plans.review",
+    "panelprep.plans.modelling",
     "panelprep.plans.deliveries",
     "panelprep.streaming.daily_totals",
     "panelprep.streaming.latest_history",

@@ -10,7 +10,7 @@ from panelprep.plans.sql import expected_names
 MODULES = [
     importlib.import_module(f"panelprep.{m}")
     for m in (
-        "plans.checks", "plans.gaps", "plans.explore", "plans.prepare", "plans.history", "plans.trading", "plans.review",
+        "plans.checks", "plans.gaps", "plans.explore", "plans.prepare", "plans.history", "plans.trading", "plans.review", "plans.modelling",
         "streaming.daily_totals", "streaming.latest_history", "streaming.feed_load",
     )
 ]
