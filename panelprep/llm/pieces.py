@@ -5,7 +5,8 @@ largest Gumbel-perturbed log-probabilities gives a sample without replacement. T
 first: every drawn path splits what is left of its region at each of its pieces, each part gets the
 largest perturbed value inside it as its bound, and the part with the highest bound is opened next.
 No piece of the vocabulary crosses from a word to the following space, so the lattice of a text is a
-chain of word lattices and each distinct word is prepared once.
+chain of word lattices and each distinct word is prepared once. Text without spaces, such as Chinese, is
+cut in the same way at every place that no piece reaches over; what has no such place stays one lattice, however long.
 
 All random numbers are hashes of the row key, the draw and the place in the text: a row gives the same
 segmentations in any batch, partition or retry.
@@ -23,8 +24,8 @@ from sentencepiece import SentencePieceProcessor
 
 from panelprep.llm.spans import ragged, slices, span_strings, text_bytes
 
-#: A run without spaces is cut after this many bytes, at a character; no piece reaches over the cut.
-LONGEST_RUN = 96
+#: Runs without spaces above this many bytes are also cut wherever no piece of the vocabulary could reach over the cut.
+LONG_RUN = 96
 #: Bytes of text sampled, and ids decoded, at a time.
 SAMPLE_BYTES = 1 << 19
 DECODE_LOT = 1 << 18
@@ -75,6 +76,35 @@ class Vocabulary:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(self.spelling), np.uint8)
 
+    def matches(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in the text as (first byte, length, piece), none of them reaching over ``stop`` of its first byte."""
+        place = np.flatnonzero((data & 0xC0) != 0x80)
+        node = np.zeros(len(place), np.int32)
+        first, size, piece = [], [], []
+        depth = 0
+        while len(place):
+            inside = place + depth < stop[place]
+            place, node = place[inside], node[inside]
+            node = self.next[self.row[node], data[place + depth]]
+            alive = node > 0
+            place, node, depth = place[alive], node[alive], depth + 1
+            hit = self.ends[node] >= 0
+            first.append(place[hit])
+            size.append(np.full(int(hit.sum()), depth))
+            piece.append(self.ends[node[hit]])
+        if not first:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        return np.concatenate(first), np.concatenate(size), np.concatenate(piece)
+
+    def joints(self, data: np.ndarray) -> np.ndarray:
+        """Places between two characters of the text that no piece reaches over."""
+        first, size, _ = self.matches(data, np.full(len(data), len(data)))
+        reach = np.arange(len(data))
+        np.maximum.at(reach, first, first + size)
+        reach = np.maximum.accumulate(reach)
+        spots = np.arange(1, len(data))
+        return spots[(reach[:-1] <= spots) & ((data[1:] & 0xC0) != 0x80)]
+
 
 @lru_cache(maxsize=2)
 def vocabulary(model_file: str) -> Vocabulary:
@@ -90,47 +120,47 @@ class Lattice:
     def __init__(self, vocab: Vocabulary, data: np.ndarray, bounds: np.ndarray):
         stop = np.repeat(bounds[1:], np.diff(bounds))
         whole = (data & 0xC0) != 0x80
-        first, size, piece = [], [], []
-        place = np.flatnonzero(whole)
-        node = np.zeros(len(place), np.int32)
+        first, size, piece = vocab.matches(data, stop)
+        width = np.diff(np.flatnonzero(whole), append=len(data))
         known = np.zeros(len(data), bool)
-        width = np.zeros(len(data), np.int8)
-        width[place] = np.diff(place, append=len(data))
-        depth = 0
-        while len(place):
-            inside = place + depth < stop[place]
-            place, node = place[inside], node[inside]
-            node = vocab.next[vocab.row[node], data[place + depth]]
-            alive = node > 0
-            place, node, depth = place[alive], node[alive], depth + 1
-            hit = vocab.ends[node] >= 0
-            first.append(place[hit])
-            size.append(np.full(int(hit.sum()), depth))
-            piece.append(vocab.ends[node[hit]])
-            known[place[hit & (width[place] == depth)]] = True
+        known[first[size == width[(np.cumsum(whole) - 1)[first]]]] = True
         owner = np.maximum.accumulate(np.where(whole, np.arange(len(data)), 0))
         spare = np.flatnonzero(~known[owner])
-        first.append(spare)
-        size.append(np.ones(len(spare), np.int64))
-        piece.append(vocab.byte_ids[data[spare]])
-        first, size, piece = map(np.concatenate, (first, size, piece))
+        first = np.concatenate([first, spare])
+        size = np.concatenate([size, np.ones(len(spare), np.int64)])
+        piece = np.concatenate([piece, vocab.byte_ids[data[spare]]])
         order = np.argsort(first, kind="stable")
         self.first, self.piece = first[order], piece[order]
         self.end = self.first + size[order]
         weight = np.exp(vocab.log_prob[self.piece] + 3.0 * size[order])
         self.from_place = np.searchsorted(self.first, np.arange(len(data) + 1))
         total = np.zeros(len(data) + 1)
-        left = (stop[self.first] - self.first).astype(np.uint8)
+        left = stop[self.first] - self.first
+        left = left.astype(np.min_scalar_type(int(left.max(initial=0))))
         level = np.argsort(left, kind="stable")
         cuts = np.searchsorted(left[level], np.arange(1, int(left.max(initial=0)) + 2))
         at_end = self.end == stop[self.first]
         value = np.zeros(len(weight))
-        for a, b in zip(cuts[:-1], cuts[1:]):
+        logs = None
+        for step, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             own = level[a:b]
-            if len(own):
+            if not len(own):
+                continue
+            starts = np.flatnonzero(np.diff(self.first[own], prepend=-1))
+            heads = self.first[own[starts]]
+            if step < LONG_RUN:
                 value[own] = weight[own] * np.where(at_end[own], 1.0, total[self.end[own]])
-                starts = np.flatnonzero(np.diff(self.first[own], prepend=-1))
-                total[self.first[own][starts]] = np.add.reduceat(value[own], starts)
+                total[heads] = np.add.reduceat(value[own], starts)
+                continue
+            # the sums of a long run would leave the range of doubles, so they are carried on as logarithms
+            if logs is None:
+                with np.errstate(divide="ignore"):
+                    logs = np.log(total)
+            sums = np.log(weight[own]) + np.where(at_end[own], 0.0, logs[self.end[own]])
+            most = np.maximum.reduceat(sums, starts)
+            value[own] = np.exp(sums - np.repeat(most, np.diff(starts, append=len(own))))
+            total[heads] = np.add.reduceat(value[own], starts)
+            logs[heads] = most + np.log(total[heads])
         self.chance = value / total[self.first]
         self.at_end = at_end
 
@@ -186,7 +216,7 @@ def _below(mass: np.ndarray, limit: np.ndarray, chance: np.ndarray) -> np.ndarra
         return np.where(np.isneginf(mass), -np.inf, mass - np.log(np.exp(np.minimum(mass - limit, 700)) - np.log(chance)))
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _words(vocab: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of all texts, each with the spaces before it: text, spelling number, and the distinct spellings end to end."""
     data, offsets = text_bytes(texts)
     filled = np.flatnonzero(np.diff(offsets))
@@ -196,13 +226,9 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
     cut[starts] = cut[-1:] = True
     bounds = np.flatnonzero(cut)
-    long = np.flatnonzero(np.diff(bounds) > LONGEST_RUN)
-    if len(long):
-        spots = np.concatenate([np.arange(bounds[i] + LONGEST_RUN, bounds[i + 1], LONGEST_RUN) for i in long])
-        while len(inner := np.flatnonzero((data[spots] & 0xC0) == 0x80)):
-            spots[inner] -= 1
-        cut[spots] = True
-        bounds = np.flatnonzero(cut)
+    for run in np.flatnonzero(np.diff(bounds) > LONG_RUN):
+        cut[bounds[run] + vocab.joints(data[bounds[run] : bounds[run + 1]])] = True
+    bounds = np.flatnonzero(cut)
     if len(bounds) < 2:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), data, np.zeros(1, np.int64)
     spelled = span_strings(data, bounds).dictionary_encode()
@@ -220,7 +246,7 @@ def text_bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def sample(vocab: Vocabulary, texts: pa.Array, keys: np.ndarray, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """The ``k`` segmentations of every text as (ids, log-probability, inclusion probability), best first."""
-    owner, codes, data, bounds = _words(texts)
+    owner, codes, data, bounds = _words(vocab, texts)
     lattice = Lattice(vocab, data, bounds)
     place = bounds[codes] if len(codes) else codes
     first_word = np.searchsorted(owner, np.arange(len(texts) + 1))

@@ -42,3 +42,31 @@ def test_samples_depend_on_the_key_only(model):
     ids = lambda rows: [[drawn[0].tolist() for drawn in row] for row in rows]
     whole = ids(sample(vocabulary(model), texts, np.array([5, 6, 7]), 2))
     assert whole[1:2] == ids(sample(vocabulary(model), texts.slice(1, 1), np.array([6]), 2))
+
+
+def log_chances(vocab, text):
+    """Log of the summed weights of all segmentations of a text, by a plain recursion from its end."""
+    spelled = {spelling: vocab.log_prob[i] + 3.0 * len(spelling) for i, spelling in enumerate(vocab.spelling) if len(spelling) > 0 and i not in set(vocab.byte_ids)}
+    data = text.encode()
+    sums = [-np.inf] * len(data) + [0.0]
+    for at in range(len(data) - 1, -1, -1):
+        sums[at] = np.logaddexp.reduce([spelled[data[at:end]] + sums[end] for end in range(at + 1, min(len(data), at + 64) + 1) if data[at:end] in spelled])
+    return spelled, sums
+
+
+@pytest.mark.parametrize("text", ["internationalisation" * 40, "a" * 900, "one,two;three" * 60])
+def test_long_runs_are_sampled_like_one_lattice(model, text):
+    vocab = vocabulary(model)
+    spelled, sums = log_chances(vocab, " " + text)
+    (drawn,) = sample(vocab, pa.array([text]), np.array([3]), 3)
+    assert len({tuple(ids) for ids, _, _ in drawn}) == 3
+    for ids, score, _ in drawn:
+        assert b"".join(vocab.spelling[i] for i in ids).decode() == " " + text
+        assert score == pytest.approx(sum(spelled.get(vocab.spelling[i], np.nan) for i in ids) - sums[0], rel=1e-9)
+
+
+def test_text_without_spaces(model):
+    vocab = vocabulary(model)
+    text = "".join(chr(0x4E00 + i * 37 % 20000) for i in range(30000)) + "日本語のテキスト" * 500
+    (drawn,) = sample(vocab, pa.array([text]), np.array([8]), 2)
+    assert all(b"".join(vocab.spelling[i] for i in ids).decode() == " " + text for ids, _, _ in drawn)
