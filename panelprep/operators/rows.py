@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from panelprep.session import stored
+
 _HASH_SPAN = 2.0**64
 
 
@@ -36,7 +38,7 @@ def recent_history(df: DataFrame, date_col: str, n: int = 30, cols: list[str] |
     return with_position(latest.select(*cols), [F.asc(date_col)])
 
 
-def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42, min_fraction: float = 0.0) -> DataFrame:
+def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     """A repeatable sample of exactly ``min(n, rows)`` rows without replacement.
 
     Every row gets a 64-bit hash of the seed and all its values; the sample is the ``n`` rows with
@@ -44,24 +46,20 @@ def sample_n(df: DataFrame, n: int = 10_000, seed: int = 42, min_fraction: float
     same rows whatever the partitioning or cluster size. Copies of a row share a hash and are
     drawn together, each at most once.
 
-    To keep the final top-n small on a large table, rows are first filtered to a hash range
-    expected to hold about 1.5 n rows (the hash is uniform), widening the range until it holds at
-    least n; only those rows meet in the final ordering. The row count and the range check are two
-    small actions on the driver.
+    The values are read in one scan. It stores the rows of a hash range that holds slightly more than ``n`` rows, as the
+    hash is uniform and the row count comes from the file footers. Only a table with very many copies
+    can need a wider range and another scan.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    h = F.xxhash64(F.lit(seed), *cols)
-    hashed = df.select("*", h.alias("_h"))
+    hashed = df.select("*", F.xxhash64(F.lit(seed), *cols).alias("_h"))
     total = df.count()
     if total <= n:
         return df
-    fraction = max(min_fraction, 1.5 * n / total)
-    while fraction < 1.0:
-        bound = -(2.0**63) + fraction * _HASH_SPAN
-        candidates = hashed.where(F.col("_h") < F.lit(int(bound)))
-        if candidates.count() >= n:
+    fraction = (n + 6 * n**0.5 + 20) / total
+    while fraction < 1:
+        near = stored(hashed.where(F.col("_h") < int(fraction * _HASH_SPAN - _HASH_SPAN / 2)), "sample")
+        if near.count() >= n:
+            hashed = near
             break
         fraction *= 2
-    else:
-        candidates = hashed
-    return candidates.orderBy("_h", *cols).limit(n).drop("_h")
+    return hashed.orderBy("_h", *cols).limit(n).drop("_h")
