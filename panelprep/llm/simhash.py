@@ -7,7 +7,8 @@ Search: two fingerprints within three bits agree on at least two of five bit blo
 blocks the fingerprints are dealt out by those blocks, and each lot is searched with an index in Gray
 order: sorted by Gray rank, neighbours share most bits; every node of the index keeps the bits all
 its members share, and two nodes are dropped together once the differences of their shared bits,
-added up from the root, exceed the distance.
+added up from the root, exceed the distance. A lot with very many fingerprints is dealt out once more, by pairs
+of blocks of its other bits, before any task gathers it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from panelprep.llm.tables import saved
 BLOCKS = 5
 FANOUT = 8
 CHUNK = 1 << 20
+#: Lots with more fingerprints than this are dealt out further. Within three bits, what a lot can then hold is 2^23.
+LOT_ROWS = 1 << 20
 
 
 def fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
@@ -109,12 +112,16 @@ def close_pairs(codes: np.ndarray, distance: int):
             stack.append((depth + 1, a[fits], b[fits], found[part][spread], shared[part][spread]))
 
 
-def _block_masks(distance: int) -> list[int]:
-    """Bit masks of which at least one covers only equal bits for any two codes within ``distance``."""
+def _block_masks(distance: int, taken: int = 0) -> list[int]:
+    """Bit masks of which at least one covers only equal bits for any two codes within ``distance``.
+
+    With ``taken``, the masks divide the other bits, for codes that are known to agree on those.
+    """
     blocks = max(BLOCKS, distance + 1)
-    cuts = [64 * i // blocks for i in range(blocks + 1)]
-    whole = [sum(1 << bit for bit in range(a, b)) for a, b in zip(cuts, cuts[1:])]
-    return [sum(chosen) for chosen in combinations(whole, blocks - distance)]
+    free = [1 << bit for bit in range(64) if not taken >> bit & 1]
+    cuts = [len(free) * i // blocks for i in range(blocks + 1)]
+    whole = [sum(free[a:b]) for a, b in zip(cuts, cuts[1:])]
+    return [taken | sum(chosen) for chosen in combinations(whole, blocks - distance)]
 
 
 def _signed(value: int) -> int:
@@ -127,10 +134,16 @@ def linked_codes(codes: DataFrame, distance: int = 3) -> DataFrame:
     Codes must be distinct. Each lot returns a spanning star instead of its pairs, so a large group of
     near copies gives one link per member and lot.
     """
-    masks = F.array(*[F.lit(_signed(mask)) for mask in _block_masks(distance)])
-    dealt = codes.select("node", "code", F.posexplode(masks).alias("lot", "mask")).select(
-        "node", "code", "lot", F.col("code").bitwiseAND(F.col("mask")).alias("bits")
-    )
+    masks = _block_masks(distance)
+    column = lambda values: F.array(*[F.lit(_signed(mask)) for mask in values])
+    bits = F.col("code").bitwiseAND(F.col("mask")).alias("bits")
+    dealt = codes.select("node", "code", F.posexplode(column(masks)).alias("lot", "mask")).select("node", "code", "lot", bits)
+    large = saved(dealt.groupBy("lot", "bits").agg(F.count("*").alias("n")).where(F.col("n") > LOT_ROWS).drop("n"), "large-lots")
+    if not large.isEmpty():
+        finer = F.array(*[column(_block_masks(distance, mask)) for mask in masks])
+        again = dealt.join(large, ["lot", "bits"], "left_semi").select("node", "code", "lot", F.posexplode(finer[F.col("lot")]).alias("part", "mask"))
+        again = again.select("node", "code", ((F.col("lot") + 1) * 1000 + F.col("part")).alias("lot"), bits)
+        dealt = dealt.join(large, ["lot", "bits"], "left_anti").select("node", "code", "lot", "bits").union(again)
     dealt = dealt.repartition(F.col("lot"), F.col("bits")).sortWithinPartitions("lot", "bits")
 
     def search(batches):

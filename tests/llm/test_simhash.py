@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 import xxhash
 
+from panelprep.llm import simhash
+from panelprep.llm.components import components
 from panelprep.llm.simhash import close_pairs, fingerprint, gray_rank, simhash_groups
 
 
@@ -58,3 +60,16 @@ def test_groups(docs):
 
 def test_empty_table(docs):
     assert simhash_groups(docs(["a"]).limit(0)).count() == 0
+
+
+def test_large_lots_lose_no_link(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    flips = np.uint64(1) << rng.integers(0, 64, (3000, 4), dtype=np.uint64)
+    codes = np.unique(np.concatenate([near_codes(rng, 200, 100), np.uint64(12345) ^ np.bitwise_xor.reduce(flips, axis=1)]))
+    rows = spark.createDataFrame([(int(code),) * 2 for code in codes.view(np.int64)], "node long, code long")
+    groups = lambda: {r.node: r.component for r in components(simhash.linked_codes(rows)).collect()}
+    plain = groups()
+    monkeypatch.setattr(simhash, "LOT_ROWS", 50)
+    assert groups() == plain
+    near = (np.bitwise_count(codes[:, None] ^ codes[None]) <= 3).sum(1) > 1
+    assert set(plain) == set(codes[near].view(np.int64).tolist())
