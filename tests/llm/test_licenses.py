@@ -1,4 +1,7 @@
-"""License templates: exact mandatory wording, optional and free regions."""
+"""License templates: exact mandatory wording, optional and free regions; mentions against a plain search."""
+
+import random
+import re
 
 import pytest
 
@@ -43,7 +46,7 @@ def test_optional_regions(docs, left_out, fits):
     ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
     ("This is free and unencumbered software released into the public domain.", "unlicense"),
 ])
-def test_published_notices(docs, text, labels):
+def test_short_notices(docs, text, labels):
     assert docs([text]).select(license_scanner()("text")["labels"]).first()[0] == labels
 
 
@@ -85,3 +88,19 @@ def test_published_notices(docs, text, label):
     found = docs([text]).select(license_scanner()("text").alias("found")).first().found
     assert found.labels == label
     assert found.n_base == text.lower().replace("-", " ").count("cc by nc")
+
+
+PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+
+
+def test_mentions_equal_a_plain_search(docs):
+    draw = random.Random(6)
+    words = "under the mit license apache License VERSION 2 cc by NC ünder x".split()
+    texts = ["".join(draw.choice([*words, *PHRASES.values()]) + draw.choice([" ", "-", ", ", "\n"]) for _ in range(draw.randrange(60))) for _ in range(300)]
+    texts += texts[:20] + ["cc by nc " * 30_000]
+    found = docs(texts).select("doc_id", license_scanner()("text").alias("r")).orderBy("doc_id").collect()
+    for text, row in zip(texts, found):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(at, label) for label, phrase in PHRASES.items() for at in range(len(own)) if own[at : at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        assert tuple(row.r)[:5] == (len(own), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
