@@ -259,47 +259,56 @@ def sample(vocab: Vocabulary, texts: pa.Array, keys: np.ndarray, k: int) -> list
     with np.errstate(divide="ignore"):
         chance = np.log(lattice.chance)
         rest = np.where(lattice.chance < 1 - 1e-12, np.log1p(-np.minimum(lattice.chance, 1)), -np.inf)
-    result = []
-    for text in range(len(texts)):
-        own = slice(cuts[text], cuts[text + 1])
-        rng = seeds[text] ^ np.uint64(0x5851F42D4C957F2D)
-        top = -np.log(-np.log(uniform(np.array([rng]))))[0]
-        drawn, agenda = [], []
-        edges, words, fixed, barred = path[own], word[own], 0, frozenset()
-        while True:
+    seeds = seeds ^ np.uint64(0x5851F42D4C957F2D)
+    tops = -np.log(-np.log(uniform(seeds)))
+    # of each text: the next path, its words, how many of its edges are fixed, the edges barred after those, its perturbed value
+    paths = {text: (path[a:b], word[a:b], 0, frozenset(), tops[text]) for text, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))}
+    drawn, agendas = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
+    while paths:
+        tails = []
+        for text, (edges, words, fixed, barred, top) in paths.items():
+            rng, agenda = seeds[text], agendas[text]
             steps = chance[edges]
             before = np.cumsum(steps) - steps
-            drawn.append((edges, float(steps.sum()), top))
+            drawn[text].append((edges, float(steps.sum()), top))
             if len(edges):
                 mass = before[fixed:] + rest[edges[fixed:]]
                 if barred:
                     left = 1 - sum(lattice.chance[edge] for edge in barred) - lattice.chance[edges[fixed]]
                     spare = lattice.from_place[lattice.first[edges[fixed]] + 1] - lattice.from_place[lattice.first[edges[fixed]]] - len(barred) - 1
                     mass[0] = before[fixed] + np.log(max(left, 1e-300)) if spare > 0 else -np.inf
-                turn = rng + (np.uint64(len(drawn)) << np.uint64(40))
+                turn = rng + (np.uint64(len(drawn[text])) << np.uint64(40))
                 bounds_of = _below(mass, top, uniform(turn + np.arange(len(mass), dtype=np.uint64)))
                 best = np.argpartition(-bounds_of, k)[: k + 1] if len(mass) > k + 1 else np.arange(len(mass))
                 for at in best[np.isfinite(bounds_of[best])].tolist():
                     shut = barred if at == 0 else frozenset()
                     agenda.append((float(bounds_of[at]), edges, words, fixed + at, shut | {int(edges[fixed + at])}))
                 agenda.sort(key=lambda region: -region[0])
-            if len(drawn) == k or not agenda:
-                break
+            if len(drawn[text]) == k or not agenda:
+                continue
             top, edges, words, fixed, barred = agenda.pop(0)
             start = int(lattice.first[edges[fixed]])
             open_edges = np.array([e for e in range(lattice.from_place[start], lattice.from_place[start + 1]) if e not in barred])
             weights = np.cumsum(lattice.chance[open_edges])
-            turn = mixed(np.array([rng + np.uint64(len(drawn))]))
+            turn = mixed(np.array([rng + np.uint64(len(drawn[text]))]))
             edge = int(open_edges[min(np.searchsorted(weights, uniform(turn)[0] * weights[-1], "right"), len(open_edges) - 1)])
             later = np.arange(words[fixed] + 1, first_word[text + 1])
             again = place[later]
             if not lattice.at_end[edge]:
                 later, again = np.append(words[fixed], later), np.append(lattice.end[edge], again)
-            tail, sizes = lattice.walk(again, mixed(spot[later] + turn))
-            edges = np.concatenate([edges[:fixed], [edge], tail])
-            words = np.concatenate([words[: fixed + 1], np.repeat(later, sizes)])
+            tails.append((text, (edges, words, fixed, barred, top), edge, later, again, spot[later] + turn))
+        paths = {}
+        if tails:
+            # the rest of every text's next path is drawn at once
+            tail, sizes = lattice.walk(np.concatenate([t[4] for t in tails]), mixed(np.concatenate([t[5] for t in tails])))
+            owners = np.repeat(np.concatenate([t[3] for t in tails]), sizes)
+            ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *(len(t[3]) for t in tails)])]
+            for (text, (edges, words, fixed, barred, top), edge, *_), a, b in zip(tails, ends[:-1], ends[1:]):
+                paths[text] = np.concatenate([edges[:fixed], [edge], tail[a:b]]), np.concatenate([words[: fixed + 1], owners[a:b]]), fixed, barred, top
+    result = []
+    for rows, agenda in zip(drawn, agendas):
         limit = agenda[0][0] if agenda else -np.inf
-        result.append([(lattice.piece[edges], score, float(-np.expm1(-np.exp(min(score - limit, 700))))) for edges, score, _ in drawn])
+        result.append([(lattice.piece[edges], score, float(-np.expm1(-np.exp(min(score - limit, 700))))) for edges, score, _ in rows])
     return result
 
 
