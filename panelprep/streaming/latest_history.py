@@ -1,9 +1,10 @@
 """Streaming upsert of the history: the latest version of each store and day as rows arrive.
 
-The state store keeps, per (store_id, date), the greatest version seen so far (the maximum of a
-struct of the version columns, NULL lowest) and the number of rows of that key. Because a maximum
-and a count do not depend on arrival order or batch boundaries, the final table equals the batch
-deduplication whatever order the rows arrive in. Each micro-batch writes the keys it changed.
+The history table itself is the state. Each micro-batch adds, per (store_id, date) it touches, the greatest
+version among its rows (the maximum of a struct of the version columns, NULL lowest) and their number;
+readers take the maximum and the sum over all batches. Neither depends on arrival order or batch
+boundaries, so the table equals the batch deduplication whatever order the rows arrive in. Memory and time
+follow the rows that arrive, not all the days ever seen.
 """
 
 from __future__ import annotations
@@ -16,35 +17,36 @@ from panelprep.functions.columns import latest_first
 from panelprep.plans.common import DATE, KEY, VERSION_ORDER
 from panelprep.session import stream_root
 from panelprep.sources.tables import STORE_DAYS_SCHEMA, read_stream
-from panelprep.streaming.sinks import keyed_upsert_writer, read_keyed, run_available
+from panelprep.streaming.sinks import read_keyed, run_available, write_batch
 
 LATEST_SCHEMA = StructType([*STORE_DAYS_SCHEMA.fields, StructField("n_versions", LongType())])
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """Streaming aggregate: per store and day, the latest version and the version count."""
-    columns = [f.name for f in STORE_DAYS_SCHEMA.fields]
-    rest = [c for c in columns if c not in (KEY, DATE) and c not in VERSION_ORDER]
-    grouped = rows.groupBy(KEY, DATE).agg(
-        F.max(latest_first(VERSION_ORDER + rest)).alias("_best"), F.count(F.lit(1)).alias("n_versions")
-    )
-    return grouped.select(
-        *[F.col(c) if c in (KEY, DATE) else F.col(f"_best.{c}").alias(c) for c in columns], "n_versions"
+def merge_versions(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the latest version among ``parts`` and the number of rows that they stand for."""
+    grouped = parts.repartition(*keys).groupBy(*keys).agg(
+        F.max(latest_first(VERSION_ORDER)).alias("_best"), F.sum("n_versions").alias("n_versions")
     )
+    return grouped.select(*keys, "_best.*", "n_versions")
 
 
 def run_latest_history(rows: DataFrame, table: str, checkpoint: str) -> None:
-    run_available(latest_versions(rows), keyed_upsert_writer(table), checkpoint, output_mode="update")
+    """Add every available row of the ``rows`` stream to the history table, then stop."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(merge_versions(batch.withColumn("n_versions", F.lit(1).cast("bigint")), [KEY, DATE]), table, batch_id)
+
+    run_available(rows, write, checkpoint, output_mode="append")
 
 
 def read_latest_history(spark: SparkSession, table: str) -> DataFrame:
-    return read_keyed(spark, table, LATEST_SCHEMA, [KEY, DATE]).select([f.name for f in LATEST_SCHEMA.fields])
+    return read_keyed(spark, table, LATEST_SCHEMA, [KEY, DATE], merge_versions).select([f.name for f in LATEST_SCHEMA.fields])
 
 
 def stream_latest_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the history as a stream and keep the latest version of each store and day."""
     rows = read_stream(spark, base_dir, "store_days")
-    root = stream_root(spark, "latest_history", base_dir)
+    root = stream_root(spark, "history_versions", base_dir)
     table = f"{root}/table"
     run_latest_history(rows, table, f"{root}/checkpoint")
     return read_latest_history(spark, table)

@@ -81,18 +81,21 @@ def read_partitioned(spark: SparkSession, root: str, schema: StructType, column:
         raise
 
 
-def read_keyed(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The current keyed table: the newest snapshot updated by the batches written after it."""
+def read_keyed(spark: SparkSession, table: str, schema: StructType, keys: list[str], merge=latest_per_key) -> DataFrame:
+    """The current keyed table: the newest snapshot updated by the batches written after it.
+
+    ``merge`` turns the rows of several batches into one per key; by default the greatest batch's row counts.
+    """
     upto, snapshot = _latest_snapshot(spark, table, schema)
     batches = read_batches(spark, table, schema)
     if upto is None:
-        return latest_per_key(batches, keys)
+        return merge(batches, keys)
     newer = batches.where(F.col(BATCH) > upto)
     base = snapshot.withColumn(BATCH, F.lit(upto).cast("bigint"))
-    return latest_per_key(base.unionByName(newer), keys)
+    return merge(base.unionByName(newer), keys)
 
 
-def compact_keyed(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> int | None:
+def compact_keyed(spark: SparkSession, table: str, schema: StructType, keys: list[str], merge=latest_per_key) -> int | None:
     """Fold all batches written so far into a new snapshot; return its batch id (None if empty).
 
     Safe to rerun: a snapshot is written under its own batch id and Spark commits its files only
@@ -103,7 +106,7 @@ def compact_keyed(spark: SparkSession, table: str, schema: StructType, keys: lis
         return None
     if _latest_snapshot(spark, table, schema)[0] == upto:
         return upto
-    current = read_keyed(spark, table, schema, keys)
+    current = read_keyed(spark, table, schema, keys, merge)
     current.write.mode("overwrite").parquet(posixpath.join(_snapshots(table), f"{SNAPSHOT}={upto}"))
     return upto
 

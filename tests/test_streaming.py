@@ -11,8 +11,8 @@ from panelprep.plans import explore, history
 from panelprep.plans.common import latest_store_days
 from panelprep.streaming.daily_totals import read_daily_totals, run_daily_totals
 from panelprep.streaming.feed_load import FeedTables, read_accepted, read_rejected, read_waiting, run_feed_load
-from panelprep.streaming.latest_history import read_latest_history, run_latest_history
-from panelprep.streaming.sinks import newest_committed
+from panelprep.streaming.latest_history import LATEST_SCHEMA, merge_versions, read_latest_history, run_latest_history
+from panelprep.streaming.sinks import compact_keyed, newest_committed
 from panelprep.streaming.watermarked import read_closed_daily_totals, run_closed_daily_totals
 from panelprep.sources.tables import FEED_LINES_SCHEMA, STORE_DAYS_SCHEMA
 
@@ -114,3 +114,18 @@ def test_half_written_snapshot_is_passed_over(spark, tmp_path):
     version, rows = newest_committed(spark, str(tmp_path), schema, "version")
     assert version == 0 and rows.count() == 5
     assert newest_committed(spark, str(tmp_path / "none"), schema, "version") == (None, None)
+
+
+def test_latest_history_keeps_no_state_per_day_in_the_checkpoint(spark, tmp_path):
+    src, table, checkpoint = (str(tmp_path / name) for name in ("arrivals", "latest", "cp"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORE_DAYS_SCHEMA.fields)
+    rows = [("a", 5), ("a", 7), (None, 1)], [("a", 6), ("b", None), (None, None)]
+    for number, part in enumerate(rows):
+        days = spark.createDataFrame(part, "store_id string, sales long").selectExpr("*", "DATE'2015-01-01' AS date")
+        days.select(*[(F.col(f.name) if f.name in days.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in STORE_DAYS_SCHEMA.fields]).write.parquet(f"{src}/part={number}")
+        run_latest_history(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src), table, checkpoint)
+        if not number:
+            assert compact_keyed(spark, table, LATEST_SCHEMA, ["store_id", "date"], merge_versions) == 0
+    found = {row.store_id: (row.sales, row.n_versions) for row in read_latest_history(spark, table).collect()}
+    assert found == {"a": (7, 3), "b": (None, 1), None: (1, 2)}
+    assert not os.path.exists(f"{checkpoint}/state")
