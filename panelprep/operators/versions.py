@@ -1,12 +1,10 @@
 """Versioned rows: keep the latest version per key, merge newer versions in.
 
 The latest version is the maximum of a struct of the version columns, compared field by field
-with NULL lowest. That is an ordinary ``max`` aggregate: partial maxima are taken on the map side,
-so a key re-sent thousands of times (one hot store may hold a third of all rows) shuffles one
-row per task, and no group is ever collected into memory. Spark runs it as a sort-based aggregate
-(the struct buffer is variable-width), which spills. A ``row_number`` window measured faster on
-small groups, but its version count needs each key's whole group in one task, which a hot key
-would turn into one huge task.
+with NULL lowest. Spark finds such a maximum by sorting the rows by key. The rows are therefore first
+dealt out by key, so that each task sorts one small share, and only once: sorting the input as it is
+read would take memory for a whole split, which columnar files pack very tightly, and would save
+little, as most keys have one or two rows. The sort spills, so no group has to fit into memory.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ def latest_version(
     ordered = order + rest
     best = F.max(latest_first(ordered)).alias("_best")
     aggs = [best] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
-    grouped = df.groupBy(*keys).agg(*aggs)
+    grouped = df.repartition(*keys).groupBy(*keys).agg(*aggs)
     cols = [F.col(k) if k in keys else F.col(f"_best.{k}").alias(k) for k in df.columns]
     return grouped.select(*cols, *([F.col(count_name)] if count_name else []))
 
@@ -65,7 +63,7 @@ def upsert_versions(
     both = current.select(*cols, current_rank.alias(rank)).unionByName(incoming.select(*cols, F.lit(1).alias(rank)))
     order = [version_col, rank, *tie_order]
     rest = [c for c in cols if c not in keys and c not in order]
-    grouped = both.groupBy(*keys).agg(F.max(latest_first(order + rest)).alias("_best"))
+    grouped = both.repartition(*keys).groupBy(*keys).agg(F.max(latest_first(order + rest)).alias("_best"))
     source = F.when(F.col(f"_best.{rank}") == 1, F.lit(incoming_source)).otherwise(F.lit(current_source))
     return grouped.select(
         *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in cols], source.alias(source_col)
