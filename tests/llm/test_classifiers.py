@@ -23,6 +23,18 @@ def test_quality(spark, medium_dir):
     assert accuracy(queries.document_quality(spark, medium_dir), "predicted", spark, medium_dir, "labels", "quality") > 0.95
 
 
+def test_every_labelled_text_counts_for_quality(spark):
+    """One bad text among thousands of good ones, and pairs that leave no text out."""
+    rows = spark.range(13_000).selectExpr("id AS doc_id", "if(id = 12345, '#### 11 ####', concat('Good words ', id, ' here.')) AS text", "int(id <> 12345) AS quality")
+    ranking = quality.learn_quality(rows.drop("quality"), rows.drop("text"), "doc_id")
+    found = rows.select("quality", quality.scorer(ranking)("text").alias("score")).groupBy("quality").agg(F.min("score"), F.max("score"))
+    (bad, good) = sorted(map(tuple, found.collect()))
+    assert bad[2] < 0.5 < good[1]
+    table = spark.range(1000).selectExpr("id AS key", "id % 9 > 0 AS good", "array(double(id)) AS x")
+    pairs = quality.preference_pairs(table, 112)
+    assert pairs.count() == 1000 and pairs.where("good").count() == table.where("good").count()
+
+
 def test_toxicity(spark, medium_dir):
     assert accuracy(queries.document_toxicity(spark, medium_dir), "predicted", spark, medium_dir, "labels", "toxic") > 0.93
 
