@@ -9,7 +9,7 @@ little, as most keys have one or two rows. The sort spills, so no group has to f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.columns import latest_first
@@ -20,20 +20,22 @@ def latest_version(
     keys: list[str],
     order: list[str],
     count_name: str | None = "n_versions",
+    more: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per distinct key: the row greatest by ``order`` (NULL lowest), columns unchanged.
 
     ``order`` lists the version columns, most significant first; rows tied on all of them are
     identical in those columns, so exact repeats collapse to one. With ``count_name`` the number
-    of input rows per key is added.
+    of input rows per key is added, and with ``more`` further aggregates over them, by name.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     ordered = order + rest
     best = F.max(latest_first(ordered)).alias("_best")
-    aggs = [best] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
+    added = ({count_name: F.count(F.lit(1))} if count_name else {}) | (more or {})
+    aggs = [best] + [total.alias(name) for name, total in added.items()]
     grouped = df.repartition(*keys).groupBy(*keys).agg(*aggs)
     cols = [F.col(k) if k in keys else F.col(f"_best.{k}").alias(k) for k in df.columns]
-    return grouped.select(*cols, *([F.col(count_name)] if count_name else []))
+    return grouped.select(*cols, *added)
 
 
 def upsert_versions(

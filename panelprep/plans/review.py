@@ -73,16 +73,19 @@ def repair_store_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = rows.select(F.coalesce("right_id", "typed_id").alias(KEY), *[c for c in history.columns if c != KEY], "typed_id", (~moved).alias("typed_right"))
     # of equal rows the one typed right wins, then the smallest typed id: the greatest after turning its characters round
     reverse = F.transform(F.split("typed_id", ""), lambda c: -F.ascii(c))
-    best = latest_version(rows.withColumn("typed_order", F.concat(reverse, F.array(F.lit(1)))), [KEY, DATE], [*VERSION_ORDER, "typed_right", "typed_order"], None)
+    best = latest_version(
+        rows.withColumn("typed_order", F.concat(reverse, F.array(F.lit(1)))), [KEY, DATE], [*VERSION_ORDER, "typed_right", "typed_order"], None,
+        {"known": F.bool_or("typed_right")},
+    )
     best = write_keyed(best.drop("typed_order"), job_path(spark, "tables", "history_repaired", base_dir), [KEY, DATE])
-    days = rows.groupBy(KEY, DATE).agg(F.bool_or("typed_right").alias("known"))
-    per_day = rows.groupBy("typed_id", KEY, DATE).agg(F.count("*").alias("n"))
-    kept = best.select(KEY, DATE, F.col("typed_id").alias("kept_id"))
-    same_day = lambda other: [per_day[KEY].eqNullSafe(other[KEY]), per_day[DATE].eqNullSafe(other[DATE])]
-    counted = per_day.join(ids, "typed_id").join(days, same_day(days)).join(kept, same_day(kept)).groupBy("typed_id", "right_id").agg(
+    # only rows under unlisted ids are counted; whether their day was known already stands in the repaired history
+    unlisted = history.select(F.col(KEY).alias("typed_id"), DATE).join(ids, "typed_id")
+    per_day = unlisted.groupBy("typed_id", "right_id", DATE).agg(F.count("*").alias("n")).withColumn(KEY, F.coalesce("right_id", "typed_id"))
+    kept = best.select(KEY, DATE, F.col("typed_id").alias("kept_id"), "known")
+    counted = per_day.join(kept, [per_day[KEY] == kept[KEY], per_day[DATE].eqNullSafe(kept[DATE])]).groupBy("typed_id", "right_id").agg(
         F.sum("n").alias("n_rows"), F.count_if(~F.col("known")).alias("n_new_days"), F.count_if(F.col("kept_id") == F.col("typed_id")).alias("n_current")
     )
-    only_moved = [F.when(moved, F.col(c)).alias(c) for c in ("n_new_days", "n_current")]
+    only_moved = [F.when(F.col("right_id").isNotNull(), F.col(c)).alias(c) for c in ("n_new_days", "n_current")]
     return counted.select("typed_id", F.col("right_id").alias(KEY), "n_rows", *only_moved)
 
 
