@@ -94,9 +94,13 @@ def with_model_inputs(days: DataFrame, levels: DataFrame, types: DataFrame) -> D
     cells = levels.join(stores.select(KEY, "own_mean"), KEY)
     beyond = F.sum(F.col("total") - F.col("days") * F.col("own_mean"))
     common = cells.groupBy("weekday", "promo_flag").agg((beyond / F.sum("days")).alias("common_habit"))
-    own = cells.groupBy(KEY, "weekday", "promo_flag").agg(beyond.alias("own_beyond"), F.sum("days").alias("own_days"))
+    own = cells.where("weekday IS NOT NULL").groupBy(KEY, "weekday", "promo_flag").agg(beyond.alias("own_beyond"), F.sum("days").alias("own_days"))
+    # one row per store, so that the days are dealt out once, by store
+    kind = F.struct("weekday", "promo_flag")
+    habits = own.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct(kind, F.struct("own_beyond", "own_days")))).alias("habits"))
     rows = days.withColumns({"weekday": F.weekday(DATE), "promo_flag": F.coalesce("promo", F.lit(0))}).join(types, KEY, "left")
-    rows = rows.join(kinds, "store_type", "left").join(stores, KEY, "left").join(common, ["weekday", "promo_flag"], "left").join(own, [KEY, "weekday", "promo_flag"], "left")
+    rows = rows.join(stores, KEY, "left").join(habits, KEY, "left").join(kinds, "store_type", "left").join(common, ["weekday", "promo_flag"], "left")
+    rows = rows.withColumn("own", F.try_element_at("habits", kind)).select("*", "own.*")
     zero = lambda name: F.coalesce(F.col(name), F.lit(0.0))
     angle = F.dayofyear(DATE) * (2 * 3.141592653589793 / 365.25)
     return rows.withColumns({
@@ -121,7 +125,7 @@ def forecast_ranges(history: DataFrame, days: DataFrame, meta: DataFrame) -> Dat
     if levels.isEmpty():
         return days.withColumns({name: F.lit(0.0) for name in ("low", "mid", "high")})
     gather = VectorAssembler(inputCols=LEVELS + FLAGS, outputCol="inputs")
-    known = stored(with_model_inputs(used, levels, types), "model-inputs")
+    known = stored(with_model_inputs(used, levels, types).select("y", "weekday", *LEVELS, *FLAGS), "model-inputs")
     model = LinearRegression(featuresCol="inputs", labelCol="y", regParam=1e-6, solver="normal").fit(gather.transform(known))
 
     def predicted(rows: DataFrame) -> Column:
