@@ -5,6 +5,6 @@
 * ``feed_load``      parse, validate and quarantine CSV delivery lines as they arrive
 * ``watermarked``    daily totals that close each day after a lateness limit
 
-State lives in the streaming checkpoint; sinks write one folder per micro-batch id, overwritten
+Running totals live in the streaming checkpoint, latest versions in their table; sinks write one folder per micro-batch id, overwritten
 when Spark replays a batch after a failure, so a restart neither loses nor double-counts a row.
 """
