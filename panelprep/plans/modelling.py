@@ -22,6 +22,8 @@ from panelprep.session import job_path, stored
 
 PLAN = ["open", "promo", "state_holiday", "school_holiday"]
 HORIZON_DAYS = 42
+#: History rows for each task that works on whole stores; more history makes more tasks, not larger ones.
+TASK_ROWS = 500_000
 
 
 def planned_days(horizon: DataFrame) -> DataFrame:
@@ -33,25 +35,28 @@ def with_known_features(days: DataFrame, ahead: int = HORIZON_DAYS, weeks: int =
     """Add features that are known ``ahead`` days before: earlier sales, the run of promotion days, the next holiday.
 
     ``days`` holds one row per store and day, with NULL ``sales`` where they are still to come. The weekday mean covers
-    open days of the same weekday from ``ahead`` days back, over ``weeks`` further weeks.
+    open days of the same weekday from ``ahead`` days back, over ``weeks`` further weeks. Rows are sorted twice: by
+    weekday for that mean, then by store and day for all else, and they leave in that order.
     """
     day = F.unix_date(DATE)
-    store = Window.partitionBy(KEY)
-    by_day = store.orderBy(day)
+    by_day = Window.partitionBy(KEY).orderBy(DATE)
     so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
     same_weekday = Window.partitionBy(KEY, F.weekday(DATE)).orderBy(day).rangeBetween(-ahead - 7 * weeks, -ahead)
-    # walking back in time, the last holiday passed is the next one to come
-    later = store.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
     promoted = F.coalesce(F.col("promo") == 1, F.lit(False))
     goes_on = F.coalesce((F.lag("promo").over(by_day) == 1) & (F.lag(day).over(by_day) == day - 1), F.lit(False))
-    rows = days.withColumns({
-        f"sales_{ahead}": F.max("sales").over(by_day.rangeBetween(-ahead, -ahead)),
+    holiday = F.when(F.col("state_holiday") != "0", day)
+    rows = days.withColumn("weekday_mean", F.avg(F.when(F.col("open") == 1, F.col("sales"))).over(same_weekday))
+    rows = rows.withColumns({
+        # only SQL takes a range of days over a date
+        f"sales_{ahead}": F.expr(f"max(sales) OVER (PARTITION BY {KEY} ORDER BY {DATE} RANGE BETWEEN {ahead} PRECEDING AND {ahead} PRECEDING)"),
         "_start": F.when(promoted & ~goes_on, day),
+        "_holidays": F.collect_list(holiday).over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "_passed": F.count(holiday).over(so_far),
     })
-    rows = rows.withColumn("promo_run", F.when(promoted, day - F.max("_start").over(so_far) + 1).otherwise(0).cast("int"))
-    rows = rows.withColumn("weekday_mean", F.avg(F.when(F.col("open") == 1, F.col("sales"))).over(same_weekday))
-    next_holiday = F.min(F.when(F.col("state_holiday") != "0", day)).over(later)
-    return rows.withColumn("days_to_holiday", (next_holiday - day).cast("int")).drop("_start")
+    # the store's holidays are in order, so the number of those passed is the place of the next one
+    rows = rows.withColumn("days_to_holiday", (F.get("_holidays", F.col("_passed").cast("int")) - day).cast("int")).drop("_holidays", "_passed")
+    run = F.when(promoted, day - F.max("_start").over(so_far) + 1).otherwise(0).cast("int")
+    return rows.withColumn("promo_run", run).drop("_start")
 
 
 def model_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +67,8 @@ def model_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     # "history" is the greater word: a day that has its history is not to be forecast any more
     both = latest_version(history.unionByName(future, allowMissingColumns=True), [KEY, DATE], ["dataset", *VERSION_ORDER], count_name=None)
     attributes = one_row_per_store(filled_meta(store_meta(spark, base_dir)))
-    table = with_known_features(both.select("dataset", *own)).join(attributes, KEY, "left").select(
+    days = both.select("dataset", *own).repartition(1 + history.count() // TASK_ROWS, KEY)
+    table = with_known_features(days).join(attributes, KEY, "left").select(
         "dataset", *own, "store_type", "assortment", "competition_distance", "sales_42", "weekday_mean", "promo_run", "days_to_holiday"
     )
     return write_keyed(table, job_path(spark, "tables", "model_features", base_dir), [KEY, DATE])
