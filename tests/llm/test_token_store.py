@@ -1,13 +1,15 @@
 """Shard files against the tokenizer itself, and the wavelet matrix against plain arrays."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from panelprep.llm import token_store
-from panelprep.llm.token_store import WaveletMatrix, pack, token_digest, unpack
+from panelprep.llm.token_store import KnownWords, WaveletMatrix, encode, pack, token_digest, tokenizer, unpack
 
 
 def test_matrix():
@@ -45,3 +47,29 @@ def test_null_ids_and_many_shards(spark, tokenizer_dir, monkeypatch):
     assert [row.doc_id for row in found] == [None, *sorted(row[0] for row in rows[1:])]
     ends = [0, *np.cumsum([row.n_tokens for row in found]).tolist()]
     assert [row.start for row in found] == ends[:-1]
+
+
+def test_words_are_forgotten_and_joined(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(token_store, "KNOWN_WORDS", 40)
+    monkeypatch.setattr(token_store, "WORDS_AT_ONCE", 7)
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    known, model, random = KnownWords(tokenizer(path)), Tokenizer.from_file(path), np.random.default_rng(3)
+    parts = ["it's", "'s", " ", "  ", "\n", "12", "été", "×", "语言", "<|endoftext|>", "<|endo", "ftext|>", "don't", ".", "!?", " word", " Words", "x", "\t", " 'll"]
+    for _ in range(60):
+        texts = ["".join(random.choice(parts, random.integers(0, 30))) + f" new{random.integers(1000)}" for _ in range(4)]
+        ids, ends = encode(known, pa.array(texts), 2)
+        own = [[*model.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+        assert ids.tolist() == sum(own, []) and ends.tolist() == np.cumsum([len(one) for one in own]).tolist()
+
+
+def test_known_words_take_little_memory(tokenizer_dir):
+    known = KnownWords(tokenizer(os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+    letters = np.random.default_rng(1).integers(97, 123, (60000, 8), np.uint8)
+    texts = pa.array([" ".join(row.tobytes().decode() for row in letters)])
+    tracemalloc.start()
+    try:
+        encode(known, texts, 2)
+        held = tracemalloc.get_traced_memory()[0] + known.words.nbytes
+    finally:
+        tracemalloc.stop()
+    assert len(known.words) > 59000 and held / len(known.words) < 80
