@@ -1,6 +1,7 @@
 """Sampled segmentations: exact round trips, distinct draws, and frequencies against exact probabilities."""
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelprep.llm.pieces import decoder, sample, sampler, vocabulary
+from panelprep.llm.pieces import Lattice, decoder, sample, sampler, vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,15 @@ def test_text_without_spaces(model):
     text = "".join(chr(0x4E00 + i * 37 % 20000) for i in range(30000)) + "日本語のテキスト" * 500
     (drawn,) = sample(vocab, pa.array([text]), np.array([8]), 2)
     assert all(b"".join(vocab.spelling[i] for i in ids).decode() == " " + text for ids, _, _ in drawn)
+
+
+def test_a_lattice_moves_little_data(model):
+    vocab = vocabulary(model)
+    words = np.insert(np.random.default_rng(4).integers(97, 123, (20000, 8), np.uint8), 0, 32, axis=1)
+    tracemalloc.start()
+    try:
+        lattice = Lattice(vocab, words.ravel(), np.arange(len(words) + 1) * 9)
+        held, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 30 * len(lattice.piece) and most < 95 * len(lattice.piece)
