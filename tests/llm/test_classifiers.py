@@ -67,6 +67,28 @@ def test_nearest_examples_are_exact():
         assert np.allclose(scores, expected) and np.allclose((dense @ query)[near], scores)
 
 
+def test_texts_searched_together_find_their_own_nearest():
+    """Terms of all frequencies, copies in distant blocks, a text without known terms, and more texts than one group holds."""
+    rng = np.random.default_rng(9)
+    dense = np.where(rng.random((2000, 90)) < np.linspace(0.005, 0.5, 90), rng.random((2000, 90)), 0).astype(np.float32).astype(float)
+    dense[[700, 1300, 1999]] = dense[5]
+    rows, terms = np.nonzero(dense)
+    index = toxicity.Index(rows, terms, dense[rows, terms], np.zeros(2000), np.arange(2000), 90)
+    assert np.diff(index.rare.starts).max() <= 2000 / 16
+    queries = dense[:300].copy()
+    queries[7] = 0
+    text, term = np.nonzero(queries)
+    together = list(index.nearest_to_each(np.searchsorted(text, np.arange(301)), term, queries[text, term], 15))
+    assert len(together) == 300 and not len(together[7][0])
+    for query, (near, scores) in zip(queries, together):
+        cosines = dense @ query
+        assert np.allclose(scores, np.sort(cosines[cosines > 0])[::-1][:15]) and np.allclose(cosines[near], scores)
+        alone = index.nearest(np.flatnonzero(query), query[query > 0], 15)
+        assert np.array_equal(alone[0], near) and np.array_equal(alone[1], scores)
+    copies = [row for row in together[5][0] if row in (5, 700, 1300, 1999)]
+    assert copies == sorted(copies) and len(copies) == 4
+
+
 def toxic_scores(spark, labelled, texts):
     """Scores of texts after learning from (text, toxic) pairs."""
     rows = spark.createDataFrame([(i, text, toxic) for i, (text, toxic) in enumerate(labelled)], "doc_id long, text string, toxic int")
